@@ -76,10 +76,13 @@ def _series_terms(p: BgNbdParams, z: Column) -> Column:
     return (F.ceil((F.lit(39.2 + extra)) / (-F.log(z))) + 20).cast("int")
 
 
-def expected_purchases(p: BgNbdParams, t: float, x: Column, tx: Column, T: Column) -> Column:
-    """E[purchases in the next t weeks | x, tx, T]; null outside the input domain."""
+def unconditional_purchases(p: BgNbdParams, t: float, x: Column, T: Column) -> Column:
+    """Expected purchases in the next t weeks before weighting by P(alive).
+
+    It depends on the frequency and the age only, not on the recency.
+    """
     if t <= 0:
-        return F.when(valid_inputs(x, tx, T), F.lit(0.0))
+        return F.lit(0.0)
     a1 = p.a - 1.0
     A = p.a + p.b - 1.0 - p.r
     alpha = F.lit(float(p.alpha))
@@ -89,9 +92,7 @@ def expected_purchases(p: BgNbdParams, t: float, x: Column, tx: Column, T: Colum
     growth = F.exp(F.lit(a1) * L)
     g = (-F.expm1(F.lit(a1) * L) / F.lit(a1)) if abs(a1) > 1e-12 else -L
     n = _series_terms(p, z)
-    init = F.struct(
-        (F.lit(A) * z).alias("term"), F.lit(0.0).alias("total")
-    )
+    init = F.struct((F.lit(A) * z).alias("term"), F.lit(0.0).alias("total"))
     series = F.aggregate(
         F.sequence(F.lit(1), n),
         init,
@@ -107,10 +108,50 @@ def expected_purchases(p: BgNbdParams, t: float, x: Column, tx: Column, T: Colum
         ),
         lambda acc: acc["total"],
     )
-    y = (C * g - growth * series) * probability_alive(p, x, tx, T)
+    return C * g - growth * series
+
+
+def expected_purchases(p: BgNbdParams, t: float, x: Column, tx: Column, T: Column) -> Column:
+    """E[purchases in the next t weeks | x, tx, T]; null outside the input domain."""
+    y = unconditional_purchases(p, t, x, T) * probability_alive(p, x, tx, T)
     return F.when(valid_inputs(x, tx, T), y)
 
 
+def purchase_forecasts(
+    df: DataFrame,
+    p: BgNbdParams,
+    horizons: dict[str, float],
+    x: str = "frequency",
+    tx: str = "recency_cltv_week",
+    T: str = "T_weekly",
+) -> DataFrame:
+    """Add one expected-purchases column per named horizon (weeks).
+
+    The hypergeometric series depends only on (frequency, age), so it is
+    evaluated once per distinct pair and joined back; the number of pairs is
+    bounded by the count range and the time span, not by the number of
+    customers. Adaptive execution broadcasts the pair table when it is small
+    and splits skewed pairs otherwise.
+    """
+    pairs = df.select(F.col(x).alias("_px"), F.col(T).alias("_pT")).where(
+        F.col("_px").isNotNull() & F.col("_pT").isNotNull()
+    ).distinct()
+    names = list(horizons)
+    parts = pairs.select(
+        "_px",
+        "_pT",
+        *[unconditional_purchases(p, horizons[n], F.col("_px"), F.col("_pT")).alias(f"_u{i}") for i, n in enumerate(names)],
+    )
+    joined = df.join(parts, (F.col(x) == F.col("_px")) & (F.col(T) == F.col("_pT")), "left")
+    xc, txc, Tc = F.col(x), F.col(tx), F.col(T)
+    alive = probability_alive(p, xc, txc, Tc)
+    ok = valid_inputs(xc, txc, Tc)
+    return joined.select(
+        *[F.col(c) for c in df.columns],
+        *[F.when(ok, F.col(f"_u{i}") * alive).alias(n) for i, n in enumerate(names)],
+    )
+
+
 def period_probabilities(p: BgNbdParams, T: Column, max_n: int = 6) -> list[Column]:
     """P(n purchases in (0, T]) for a new customer, n = 0..max_n."""
     r, alpha, a, b = p.r, p.alpha, p.a, p.b
@@ -141,6 +182,35 @@ def period_probabilities(p: BgNbdParams, T: Column, max_n: int = 6) -> list[Colu
     return probs
 
 
+def fit_rows(features: DataFrame, x="frequency", tx="recency_cltv_week", T="T_weekly", weight="_w"):
+    """Model inputs with time divided by the largest age, and the weight of valid rows.
+
+    Returns the rows (columns ``x``, ``tx_s``, ``T_s`` and ``weight``) and the scale.
+    """
+    valid = F.coalesce(valid_inputs(F.col(x), F.col(tx), F.col(T)), F.lit(False))
+    scale = features.where(valid).agg(F.max(T).alias("s")).first()["s"]
+    if scale is None or scale <= 0:
+        scale = 1.0
+    rows = features.select(
+        F.col(x).alias("x"),
+        (F.col(tx) / scale).alias("tx_s"),
+        (F.col(T) / scale).alias("T_s"),
+        F.when(valid, F.lit(1.0)).otherwise(F.lit(0.0)).alias(weight),
+    )
+    return rows, scale
+
+
+def problem(penalizer: float = DEFAULT_PENALIZER, weight: str = "_w", start: float = 0.1) -> fitting.Problem:
+    return fitting.Problem(
+        ["x", "tx_s", "T_s"], batch_log_likelihood, lambda v: penalizer * float((v**2).sum()), [start] * 4, weight
+    )
+
+
+def params_from(outcome: fitting.FitOutcome, scale: float) -> BgNbdParams:
+    r, alpha, a, b = outcome.params
+    return BgNbdParams(r, alpha * scale, a, b)
+
+
 def fit(
     features: DataFrame,
     penalizer: float = DEFAULT_PENALIZER,
@@ -153,24 +223,12 @@ def fit(
 
     Time is first divided by the largest age s so the penalty sees alpha / s;
     the reported alpha is back in weeks. Rows outside the input domain are
-    left out.
+    left out. Rows are reduced to distinct inputs with weights first.
     """
-    usable = features.where(F.coalesce(valid_inputs(F.col(x), F.col(tx), F.col(T)), F.lit(False)))
-    scale = usable.agg(F.max(T).alias("s")).first()["s"]
-    if scale is None or scale <= 0:
-        scale = 1.0
-    rows = fitting.weighted_rows(
-        usable.select(
-            F.col(x).alias("x"), (F.col(tx) / scale).alias("tx"), (F.col(T) / scale).alias("T")
-        ),
-        ["x", "tx", "T"],
-    )
-
-    outcome = fitting.minimize(
-        rows, ["x", "tx", "T"], batch_log_likelihood, lambda v: penalizer * float((v**2).sum()), [start] * 4
-    )
-    r, alpha, a, b = outcome.params
-    return BgNbdParams(r, alpha * scale, a, b), outcome
+    rows, scale = fit_rows(features, x, tx, T, "_v")
+    grouped = fitting.weighted_rows(rows.where(F.col("_v") > 0).drop("_v"), ["x", "tx_s", "T_s"])
+    outcome = fitting.minimize(grouped, problem(penalizer, "_w", start))
+    return params_from(outcome, scale), outcome
 
 
 def batch_log_likelihood(arrays: dict, points):
@@ -178,8 +236,8 @@ def batch_log_likelihood(arrays: dict, points):
     import numpy as np
 
     x = arrays["x"][:, None]
-    tx = arrays["tx"][:, None]
-    T = arrays["T"][:, None]
+    tx = arrays["tx_s"][:, None]
+    T = arrays["T_s"][:, None]
     r, alpha, a, b = (points[:, i][None, :] for i in range(4))
     c = (
         log_gamma_array(r + x)

@@ -73,103 +73,144 @@ def _derivatives(f: np.ndarray, k: int, h: float):
     return g, H
 
 
-def stencil_sums(rows: DataFrame, columns: Sequence[str], batch_loglik, points: np.ndarray) -> np.ndarray:
-    """Weighted log-likelihood sums over all rows at each parameter point.
-
-    ``batch_loglik(arrays, points)`` gets the batch's input columns as NumPy
-    arrays and an (m, k) array of points, and returns an (n, m) array of
-    per-row log-likelihoods.
+@dataclass
+class Problem:
+    """One penalised likelihood to minimise over the rows of a shared table.
+
+    ``batch_loglik(arrays, points)`` gets a batch's ``columns`` as NumPy
+    arrays and an (m, k) array of points in parameter space, and returns an
+    (n, m) array of per-row log-likelihoods; rows are weighted by ``weight``
+    and rows of weight 0 are not evaluated.
     """
-    m = len(points)
-    schema = ", ".join(f"s{i} double" for i in range(m))
-    cols = list(columns)
+
+    columns: Sequence[str]
+    batch_loglik: Callable[[dict, np.ndarray], np.ndarray]
+    penalty: Callable[[np.ndarray], float]
+    theta0: Sequence[float]
+    weight: str = "_w"
+
+
+def stencil_sums(rows: DataFrame, problems: Sequence[Problem], points: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """Weighted log-likelihood sums at every point of every problem, in one Spark job."""
+    sizes = [len(p) for p in points]
+    names = [f"s{i}_{j}" for i, n in enumerate(sizes) for j in range(n)]
+    schema = ", ".join(f"{n} double" for n in names)
+    cols = sorted({c for pr in problems for c in pr.columns} | {pr.weight for pr in problems})
+    specs = [(pr.columns, pr.batch_loglik, pr.weight, pts) for pr, pts in zip(problems, points)]
 
     def partial_sums(batches):
         import pandas as pd
 
-        acc = np.zeros(m)
+        acc = [np.zeros(n) for n in sizes]
         for pdf in batches:
             if len(pdf) == 0:
                 continue
-            arrays = {c: pdf[c].to_numpy(dtype=float) for c in cols}
-            ll = batch_loglik(arrays, points)
-            acc += (pdf["_w"].to_numpy(dtype=float)[:, None] * ll).sum(axis=0)
-        yield pd.DataFrame([acc], columns=[f"s{i}" for i in range(m)])
-
-    total = rows.select(*cols, "_w").mapInPandas(partial_sums, schema).agg(
-        *[F.sum(f"s{i}").alias(f"s{i}") for i in range(m)]
-    ).first()
-    return np.array([total[f"s{i}"] if total[f"s{i}"] is not None else np.nan for i in range(m)])
-
-
-def minimize(
-    rows: DataFrame,
-    columns: Sequence[str],
-    batch_loglik: Callable[[dict, np.ndarray], np.ndarray],
-    penalty: Callable[[np.ndarray], float],
-    theta0: Sequence[float],
-    *,
-    h: float = 1e-4,
-    max_iter: int = 200,
-    tol: float = 1e-12,
-) -> FitOutcome:
-    """Minimise ``-sum(w * ll) / sum(w) + penalty(exp(theta))`` over ``theta``.
-
-    ``rows`` carries the input ``columns`` and the weight column ``_w``;
-    ``batch_loglik`` evaluates the per-row log-likelihood at points given in
-    parameter space (not log space).
+            for i, (columns, loglik, weight, pts) in enumerate(specs):
+                w = pdf[weight].to_numpy(dtype=float)
+                keep = w > 0
+                if not keep.any():
+                    continue
+                arrays = {c: pdf[c].to_numpy(dtype=float)[keep] for c in columns}
+                acc[i] += (w[keep][:, None] * loglik(arrays, pts)).sum(axis=0)
+        yield pd.DataFrame([np.concatenate(acc)], columns=names)
+
+    total = rows.select(*cols).mapInPandas(partial_sums, schema).agg(*[F.sum(n).alias(n) for n in names]).first()
+    out, k = [], 0
+    for n in sizes:
+        out.append(np.array([total[names[k + j]] if total[names[k + j]] is not None else np.nan for j in range(n)]))
+        k += n
+    return out
+
+
+class _Search:
+    """Levenberg-Marquardt state of one problem between passes."""
+
+    def __init__(self, problem: Problem, total: float, h: float, max_iter: int, tol: float):
+        self.problem, self.total, self.h, self.max_iter, self.tol = problem, total, h, max_iter, tol
+        self.theta = np.asarray(problem.theta0, dtype=float)
+        self.trial = self.theta
+        self.f0 = self.g = self.H = None
+        self.lam, self.it, self.done, self.converged = 1e-4, 0, total == 0, False
+
+    def points(self) -> np.ndarray:
+        return np.exp(np.array(_stencil(self.trial, self.h)))
+
+    def _derive(self, sums: np.ndarray):
+        pts = self.points()
+        f = -sums / self.total + np.array([self.problem.penalty(p) for p in pts])
+        f[~np.isfinite(f)] = np.inf
+        g, H = _derivatives(f, len(self.trial), self.h)
+        return f[0], g, H
+
+    def update(self, sums: np.ndarray) -> None:
+        f1, g1, H1 = self._derive(sums)
+        if self.f0 is None:
+            self.theta, self.f0, self.g, self.H = self.trial, f1, g1, H1
+        else:
+            self.it += 1
+            if np.isfinite(f1) and f1 <= self.f0:
+                small = np.max(np.abs(self.trial - self.theta)) < 1e-9 or (self.f0 - f1) <= self.tol * max(1.0, abs(self.f0))
+                self.theta, self.f0, self.g, self.H = self.trial, f1, g1, H1
+                self.lam = max(self.lam / 10, 1e-12)
+                if small and np.max(np.abs(self.g)) < 1e-6:
+                    self.done = self.converged = True
+                    return
+            else:
+                self.lam *= 10
+        if self.it >= self.max_iter or self.lam >= 1e12:
+            self.done = True
+            self.converged = bool(np.max(np.abs(self.g)) < 1e-7)
+            return
+        self._propose()
+
+    def _propose(self) -> None:
+        step = None
+        while self.lam < 1e12:
+            A = self.H + self.lam * np.eye(len(self.theta)) * max(1.0, float(np.max(np.abs(np.diag(self.H)))))
+            try:
+                np.linalg.cholesky(A)
+                step = -np.linalg.solve(A, self.g)
+                break
+            except np.linalg.LinAlgError:
+                self.lam *= 10
+        if step is None or not np.all(np.isfinite(step)):
+            self.done = True
+            self.converged = bool(np.max(np.abs(self.g)) < 1e-7)
+            return
+        norm = float(np.max(np.abs(step)))
+        if norm > 3.0:
+            step *= 3.0 / norm
+        self.trial = np.clip(self.theta + step, -LOG_BOUND, LOG_BOUND)
+
+    def outcome(self) -> FitOutcome:
+        if self.total == 0:
+            return FitOutcome(tuple(float("nan") for _ in self.theta), float("nan"), 0, 0, False)
+        return FitOutcome(tuple(np.exp(self.theta).tolist()), float(self.f0), int(round(self.total)), self.it, self.converged)
+
+
+def minimize_many(
+    rows: DataFrame, problems: Sequence[Problem], *, h: float = 1e-4, max_iter: int = 200, tol: float = 1e-12
+) -> list[FitOutcome]:
+    """Minimise ``-sum(w * ll) / sum(w) + penalty(exp(theta))`` for each problem.
+
+    All problems share each pass over ``rows``, so fitting several models
+    costs as many Spark jobs as the slowest of them needs.
     """
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        total = rows.agg(F.sum("_w").alias("w")).first()["w"] or 0.0
-        if total == 0:
-            return FitOutcome(tuple(float("nan") for _ in theta0), float("nan"), 0, 0, False)
-
-        def evaluate(theta: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-            pts = np.exp(np.array(_stencil(theta, h)))
-            sums = stencil_sums(rows, columns, batch_loglik, pts)
-            f = -sums / total + np.array([penalty(p) for p in pts])
-            f[~np.isfinite(f)] = np.inf
-            g, H = _derivatives(f, len(theta), h)
-            return f[0], g, H
-
-        theta = np.asarray(theta0, dtype=float)
-        f0, g, H = evaluate(theta)
-        lam = 1e-4
-        converged = False
-        it = 0
-        while it < max_iter:
-            it += 1
-            step = None
-            while lam < 1e12:
-                A = H + lam * np.eye(len(theta)) * max(1.0, float(np.max(np.abs(np.diag(H)))))
-                try:
-                    np.linalg.cholesky(A)
-                    step = -np.linalg.solve(A, g)
-                    break
-                except np.linalg.LinAlgError:
-                    lam *= 10
-            if step is None or not np.all(np.isfinite(step)):
+        totals = rows.agg(*[F.sum(p.weight).alias(f"w{i}") for i, p in enumerate(problems)]).first()
+        searches = [_Search(p, float(totals[f"w{i}"] or 0.0), h, max_iter, tol) for i, p in enumerate(problems)]
+        while True:
+            active = [s for s in searches if not s.done]
+            if not active:
                 break
-            norm = float(np.max(np.abs(step)))
-            if norm > 3.0:
-                step *= 3.0 / norm
-            trial = np.clip(theta + step, -LOG_BOUND, LOG_BOUND)
-            f1, g1, H1 = evaluate(trial)
-            if np.isfinite(f1) and f1 <= f0:
-                small = np.max(np.abs(trial - theta)) < 1e-9 or (f0 - f1) <= tol * max(1.0, abs(f0))
-                theta, f0, g, H = trial, f1, g1, H1
-                lam = max(lam / 10, 1e-12)
-                if small and np.max(np.abs(g)) < 1e-6:
-                    converged = True
-                    break
-            else:
-                lam *= 10
-                if lam >= 1e12:
-                    converged = np.max(np.abs(g)) < 1e-6
-                    break
-        if not converged:
-            converged = bool(np.max(np.abs(g)) < 1e-7)
-        return FitOutcome(tuple(np.exp(theta).tolist()), float(f0), int(round(total)), it, converged)
+            sums = stencil_sums(rows, [s.problem for s in active], [s.points() for s in active])
+            for s, total in zip(active, sums):
+                s.update(total)
+        return [s.outcome() for s in searches]
     finally:
         rows.unpersist()
+
+
+def minimize(rows: DataFrame, problem: Problem, **kwargs) -> FitOutcome:
+    return minimize_many(rows, [problem], **kwargs)[0]

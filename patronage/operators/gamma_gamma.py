@@ -51,6 +51,16 @@ def expected_average_value(params: GammaGammaParams, x: Column, m: Column) -> Co
     return F.when(x.isNotNull() & (x > 0) & m.isNotNull() & (m > 0) & ~F.isnan(m), value)
 
 
+def problem(penalizer: float = DEFAULT_PENALIZER, weight: str = "_w", start: float = 0.1) -> fitting.Problem:
+    return fitting.Problem(
+        ["x", "m"], batch_log_likelihood, lambda t: penalizer * float((t**2).sum()), [start] * 3, weight
+    )
+
+
+def valid_weight(x: Column, m: Column) -> Column:
+    return F.when(F.coalesce(valid_inputs(x, m), F.lit(False)), F.lit(1.0)).otherwise(F.lit(0.0))
+
+
 def fit(
     features: DataFrame,
     penalizer: float = DEFAULT_PENALIZER,
@@ -61,10 +71,7 @@ def fit(
     """Fit p, q, v by penalised maximum likelihood; spend is not rescaled."""
     usable = features.where(F.coalesce(valid_inputs(F.col(x), F.col(m)), F.lit(False)))
     rows = fitting.weighted_rows(usable.select(F.col(x).alias("x"), F.col(m).alias("m")), ["x", "m"])
-
-    outcome = fitting.minimize(
-        rows, ["x", "m"], batch_log_likelihood, lambda t: penalizer * float((t**2).sum()), [start] * 3
-    )
+    outcome = fitting.minimize(rows, problem(penalizer, "_w", start))
     return GammaGammaParams(*outcome.params), outcome
 
 

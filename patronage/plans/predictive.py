@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.operators import bgnbd, features, gamma_gamma, outliers, profiling, valuation
+from patronage.operators import bgnbd, features, fitting, gamma_gamma, outliers, profiling, valuation
 from patronage.operators.historical import segment_summary
 from patronage.operators.segments import quartile_segments
 from patronage.plans.workspace import new_run_dir
@@ -195,15 +195,40 @@ def _feature_cols():
 def score(feats: DataFrame, bg: bgnbd.BgNbdParams, gg: gamma_gamma.GammaGammaParams) -> DataFrame:
     """Forecasts, expected spend and six-month discounted value per feature row."""
     x, tx, T, m = _feature_cols()
+    scored = valuation.add_discounted_value(
+        feats, bg, gg, extra_horizons={"exp_sales_3_month": 12.0, "exp_sales_6_month": 24.0}
+    )
     bg_ok = F.coalesce(bgnbd.valid_inputs(x, tx, T), F.lit(False))
-    return feats.withColumns(
+    return scored.withColumns(
         {
-            "exp_sales_3_month": bgnbd.expected_purchases(bg, 12, x, tx, T),
-            "exp_sales_6_month": bgnbd.expected_purchases(bg, 24, x, tx, T),
             "exp_average_value": F.when(bg_ok, gamma_gamma.expected_average_value(gg, x, m)),
-            "cltv": F.when(bg_ok, valuation.discounted_value(bg, gg, x, tx, T, m)),
+            "cltv": F.when(bg_ok, F.col("cltv")),
         }
+    ).select(*feats.columns, *PREDICTED_COLUMNS)
+
+
+def fit_models(feats: DataFrame, bgnbd_penalizer: float, gamma_gamma_penalizer: float):
+    """Fit both models together: every Spark pass serves both searches."""
+    x, tx, T, m = _feature_cols()
+    _, scale = bgnbd.fit_rows(feats, weight="_wb")
+    rows = feats.select(
+        x.alias("x"),
+        (tx / scale).alias("tx_s"),
+        (T / scale).alias("T_s"),
+        m.alias("m"),
+        F.when(F.coalesce(bgnbd.valid_inputs(x, tx, T), F.lit(False)), F.lit(1.0)).otherwise(F.lit(0.0)).alias("_wb"),
+        gamma_gamma.valid_weight(x, m).alias("_wg"),
     )
+    grouped = (
+        rows.where((F.col("_wb") > 0) | (F.col("_wg") > 0))
+        .groupBy("x", "tx_s", "T_s", "m")
+        .agg(F.sum("_wb").alias("_wb"), F.sum("_wg").alias("_wg"))
+    )
+    bg_out, gg_out = fitting.minimize_many(
+        grouped,
+        [bgnbd.problem(bgnbd_penalizer, "_wb"), gamma_gamma.problem(gamma_gamma_penalizer, "_wg")],
+    )
+    return bgnbd.params_from(bg_out, scale), bg_out, gamma_gamma.GammaGammaParams(*gg_out.params), gg_out
 
 
 def score_and_segment(feats, bg, gg, out_path: str | None = None) -> DataFrame:
@@ -216,21 +241,15 @@ def score_and_segment(feats, bg, gg, out_path: str | None = None) -> DataFrame:
 
 
 def run_expected_purchases(spark, tables_dir):
-    x, tx, T, _ = _feature_cols()
     feats = features.cltv_features(_channels(spark, tables_dir))
-    return feats.select(
-        "customer_id", bgnbd.expected_purchases(EXAMPLE_BGNBD, 1, x, tx, T).alias("expected_purchases_1_week")
-    )
+    week = bgnbd.purchase_forecasts(feats, EXAMPLE_BGNBD, {"expected_purchases_1_week": 1.0})
+    return week.select("customer_id", "expected_purchases_1_week")
 
 
 def run_purchase_horizons(spark, tables_dir):
-    x, tx, T, _ = _feature_cols()
     feats = features.cltv_features(_channels(spark, tables_dir))
-    return feats.select(
-        "customer_id",
-        bgnbd.expected_purchases(EXAMPLE_BGNBD, 12, x, tx, T).alias("exp_sales_3_month"),
-        bgnbd.expected_purchases(EXAMPLE_BGNBD, 24, x, tx, T).alias("exp_sales_6_month"),
-    )
+    horizons = {"exp_sales_3_month": 12.0, "exp_sales_6_month": 24.0}
+    return bgnbd.purchase_forecasts(feats, EXAMPLE_BGNBD, horizons).select("customer_id", *horizons)
 
 
 def run_probability_alive(spark, tables_dir):
@@ -248,11 +267,8 @@ def run_expected_order_value(spark, tables_dir):
 
 
 def run_discounted_cltv(spark, tables_dir):
-    x, tx, T, m = _feature_cols()
     feats = features.cltv_features(_channels(spark, tables_dir))
-    value = valuation.discounted_value(EXAMPLE_BGNBD, EXAMPLE_GAMMA_GAMMA, x, tx, T, m)
-    ok = F.coalesce(bgnbd.valid_inputs(x, tx, T), F.lit(False))
-    return feats.select("customer_id", F.when(ok, value).alias("cltv"))
+    return valuation.add_discounted_value(feats, EXAMPLE_BGNBD, EXAMPLE_GAMMA_GAMMA).select("customer_id", "cltv")
 
 
 def run_bgnbd_log_likelihood(spark, tables_dir):
@@ -371,8 +387,7 @@ def predictive_cltv_run(
         features.violating_rows(channels).write.mode("overwrite").parquet(f"{out_path}/quarantine")
     feats, analysis = persisted_features(channels, analysis)
     try:
-        bg, bg_fit = bgnbd.fit(feats, bgnbd_penalizer)
-        gg, gg_fit = gamma_gamma.fit(feats, gamma_gamma_penalizer)
+        bg, bg_fit, gg, gg_fit = fit_models(feats, bgnbd_penalizer, gamma_gamma_penalizer)
         bgnbd.params_frame(spark, bg, bg_fit).write.mode("overwrite").parquet(f"{out_path}/bgnbd_params")
         gamma_gamma.params_frame(spark, gg, gg_fit).write.mode("overwrite").parquet(
             f"{out_path}/gamma_gamma_params"
@@ -423,9 +438,8 @@ def run_score_with_fixed_params(spark, tables_dir):
 def run_top_next_week(spark, tables_dir):
     feats, _ = persisted_features(_channels(spark, tables_dir))
     bg, _ = bgnbd.fit(feats)
-    x, tx, T, _ = _feature_cols()
-    week = feats.select("customer_id", bgnbd.expected_purchases(bg, 1, x, tx, T).alias("expected_purchases_1_week"))
-    return profiling.top_k(week, "expected_purchases_1_week", "customer_id", 10)
+    week = bgnbd.purchase_forecasts(feats, bg, {"expected_purchases_1_week": 1.0})
+    return profiling.top_k(week.select("customer_id", "expected_purchases_1_week"), "expected_purchases_1_week", "customer_id", 10)
 
 
 _TOP_HORIZON_COLUMNS = [
@@ -515,10 +529,11 @@ def run_calibration_holdout_features(spark, tables_dir):
 def holdout_evaluation(calibration: DataFrame, bg: bgnbd.BgNbdParams, horizon_weeks: float = 12.0) -> DataFrame:
     """Forecast against actual holdout purchases, per purchase-count group and overall."""
     x, tx, T, _ = _feature_cols()
-    rows = calibration.where(F.coalesce(bgnbd.valid_inputs(x, tx, T), F.lit(False))).select(
+    usable = calibration.where(F.coalesce(bgnbd.valid_inputs(x, tx, T), F.lit(False)))
+    rows = bgnbd.purchase_forecasts(usable, bg, {"predicted": horizon_weeks}).select(
         F.when(x >= 7, F.lit("7+")).otherwise(x.cast("bigint").cast("string")).alias("group"),
         F.col("holdout_orders").cast("double").alias("actual"),
-        bgnbd.expected_purchases(bg, horizon_weeks, x, tx, T).alias("predicted"),
+        "predicted",
     )
     both = rows.select(F.explode(F.array(F.col("group"), F.lit("all"))).alias("frequency_group"), "actual", "predicted")
     return both.groupBy("frequency_group").agg(

@@ -130,3 +130,14 @@ def test_bgnbd_fit_recovers_simulated_parameters(spark):
     params, outcome = bgnbd.fit(df, penalizer=0.0)
     assert outcome.converged
     assert abs(params.r - r) / r < 0.25 and abs(params.a - a) / a < 0.35 and abs(params.b - b) / b < 0.5
+
+
+def test_joint_fit_equals_separate_fits(small_features):
+    from patronage.plans.predictive import fit_models
+
+    bg, bg_out, gg, gg_out = fit_models(small_features, 0.001, 0.01)
+    bg1, _ = bgnbd.fit(small_features)
+    gg1, _ = gamma_gamma.fit(small_features)
+    assert np.allclose([bg.r, bg.alpha, bg.a, bg.b], [bg1.r, bg1.alpha, bg1.a, bg1.b], rtol=1e-6)
+    assert np.allclose([gg.p, gg.q, gg.v], [gg1.p, gg1.q, gg1.v], rtol=1e-6)
+    assert bg_out.converged and gg_out.converged

@@ -129,7 +129,7 @@ def test_fit_likelihood_matches_scoring_likelihood(spark):
     """The per-partition NumPy likelihood used by the fit equals the column expression."""
     rows = [(2.0, 30.0, 38.0, 22.35), (7.0, 29.0, 38.0, 73.74), (0.0, 0.0, 5.0, 10.0), (1.0, 3.0, 9.0, 4.0)]
     points = np.array([[0.243, 4.414, 0.793, 2.426], [1.5, 80.0, 2.0, 0.7]])
-    arrays = {"x": np.array([r[0] for r in rows]), "tx": np.array([r[1] for r in rows]), "T": np.array([r[2] for r in rows])}
+    arrays = {"x": np.array([r[0] for r in rows]), "tx_s": np.array([r[1] for r in rows]), "T_s": np.array([r[2] for r in rows])}
     mine = bgnbd.batch_log_likelihood(arrays, points)
     df = spark.createDataFrame(rows, "x double, tx double, age double, m double")
     for j, p in enumerate(points):
@@ -141,3 +141,19 @@ def test_fit_likelihood_matches_scoring_likelihood(spark):
     for j, p in enumerate(gg_points):
         col = gamma_gamma.log_likelihood(gamma_gamma.GammaGammaParams(*p), F.col("x"), F.col("m"))
         assert np.allclose([r[0] for r in pos.select(col).collect()], gg[:, j], rtol=1e-12)
+
+
+def test_pair_table_forecasts_equal_per_row_forecasts(spark):
+    rows = [(2.0, 30.0, 38.0, 22.35), (2.0, 10.0, 38.0, 5.0), (7.0, 29.0, 38.0, 73.74), (2.5, 1.0, 3.0, 4.0), (None, 1.0, 3.0, 4.0)]
+    df = spark.createDataFrame(rows, "frequency double, recency_cltv_week double, T_weekly double, monetary_cltv_avg double")
+    x, tx, T, m = (F.col(c) for c in df.columns)
+    out = bgnbd.purchase_forecasts(df, BG, {"y12": 12.0}).collect()
+    direct = {r[0]: r[1] for r in df.select("recency_cltv_week", bgnbd.expected_purchases(BG, 12, x, tx, T)).collect()}
+    assert len(out) == len(rows)
+    for r in out:
+        assert close(r["y12"], direct[r["recency_cltv_week"]], 1e-12)
+    valued = {r["recency_cltv_week"]: r["cltv"] for r in valuation.add_discounted_value(df, BG, GG).collect()}
+    per_row = {r[0]: r[1] for r in df.select("recency_cltv_week", valuation.discounted_value(BG, GG, x, tx, T, m)).collect()}
+    for k in valued:
+        if per_row[k] is not None:
+            assert close(valued[k], per_row[k], 1e-12)
