@@ -51,6 +51,37 @@ SELECT m.*, CASE WHEN cltv IS NULL THEN NULL WHEN cltv <= e1 THEN 'D' WHEN cltv
 FROM m, e
 """
 
+# Count, mean and sum of the eight metrics per segment, always four rows.
+SEGMENT_SUMMARY_SQL = "WITH h AS (" + HISTORICAL_CLTV_RUN_SQL + "), s AS (SELECT segment, " + ", ".join(
+    f"CAST(count({m}) AS BIGINT) AS {m}_count, avg({m}) AS {m}_mean, CAST(sum({m}) AS DOUBLE) AS {m}_sum"
+    for m in historical.HISTORICAL_METRICS
+) + " FROM h WHERE segment IS NOT NULL GROUP BY segment) SELECT l.segment, " + ", ".join(
+    f"coalesce(s.{m}_count, 0) AS {m}_count, s.{m}_mean, s.{m}_sum" for m in historical.HISTORICAL_METRICS
+) + " FROM (VALUES ('D'), ('C'), ('B'), ('A')) l(segment) LEFT JOIN s ON l.segment = s.segment"
+
+# Historical value computed independently within each calendar year.
+HISTORICAL_CLTV_BY_YEAR_SQL = f"""
+WITH r AS (SELECT year(invoice_date) AS year, customer_id, count(DISTINCT invoice) AS t,
+                  sum(CAST(quantity AS DOUBLE) * price) AS p
+           FROM ({CLEAN_LINES_SQL}) GROUP BY year(invoice_date), customer_id),
+n AS (SELECT year, count(*) AS n, 1 - count(*) FILTER (WHERE t > 1) / count(*) AS churn FROM r GROUP BY year),
+m AS (SELECT r.*, CASE WHEN churn = 0 THEN NULL ELSE (p / t) * (t / n) / churn * (p * 0.10) END AS cltv
+      FROM r JOIN n USING (year)),
+e AS (SELECT year, quantile_cont(cltv, 0.25) AS e1, quantile_cont(cltv, 0.5) AS e2,
+             quantile_cont(cltv, 0.75) AS e3 FROM m GROUP BY year)
+SELECT CAST(m.year AS INTEGER) AS year, customer_id, CAST(t AS BIGINT) AS total_transaction, p AS total_price, cltv,
+       CASE WHEN cltv IS NULL THEN NULL WHEN cltv <= e1 THEN 'D' WHEN cltv <= e2 THEN 'C'
+            WHEN cltv <= e3 THEN 'B' ELSE 'A' END AS segment
+FROM m JOIN e USING (year)
+"""
+
+DESCRIBE_INVOICE_NUMERIC_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count({c}) AS BIGINT) AS count, avg({c}) AS mean, stddev_samp({c}) AS std, "
+    f"CAST(min({c}) AS DOUBLE) AS min, quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS p50, "
+    f"quantile_cont({c}, 0.75) AS p75, CAST(max({c}) AS DOUBLE) AS max FROM ({CLEAN_LINES_SQL})"
+    for c in ["quantity", "price", "customer_id"]
+)
+
 DROP_CANCELLATIONS_SQL = "SELECT * FROM invoice_lines WHERE NOT coalesce(contains(invoice, 'C'), false)"
 POSITIVE_QUANTITY_SQL = "SELECT * FROM invoice_lines WHERE quantity > 0"
 DROP_INCOMPLETE_SQL = """

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from patronage.functions.columns import iso_date
 from patronage.operators import profiling
 from patronage.plans.workspace import new_run_dir
-from patronage.schemas import CHANNEL_ORDERS, CUSTOMER_CHANNELS
-from patronage.sinks.versioned import VersionedTables
+from patronage.schemas import CHANNEL_ORDERS, CUSTOMER_CHANNELS, INVOICE_LINES
+from patronage.sinks.versioned import BucketedTable, VersionedTables
 from patronage.sources.tables import read_table
 
 INPUT_TABLES = ["invoice_lines", "customer_channels", "channel_orders"]
@@ -22,6 +22,58 @@ QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY arrived_at) = 1
 """
 
 
+TABLE_SHAPE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows, CAST({n} AS INTEGER) AS columns FROM {t}"
+    for t, n in [("invoice_lines", 8), ("customer_channels", 12), ("channel_orders", 7)]
+)
+
+
+def _null_test(name: str, type_name: str) -> str:
+    return f"{name} IS NULL OR isnan({name})" if type_name == "double" else f"{name} IS NULL"
+
+
+NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{f.name}' AS column_name, "
+    f"CAST(count(*) FILTER (WHERE {_null_test(f.name, f.dataType.simpleString())}) AS BIGINT) AS nulls FROM {t}"
+    for t, schema in [("invoice_lines", INVOICE_LINES), ("customer_channels", CUSTOMER_CHANNELS), ("channel_orders", CHANNEL_ORDERS)]
+    for f in schema.fields
+)
+
+_VALID = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(try_strptime({c}, '%Y-%m-%d') AS DATE) END"
+# The summary after upserting every order of the feed once.
+MERGE_NEW_ORDERS_SQL = f"""
+WITH s AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY master_id ORDER BY
+      coalesce(order_num_total_ever_online, 0) + coalesce(order_num_total_ever_offline, 0) DESC,
+      {_VALID.format(c='last_order_date')} DESC NULLS LAST,
+      coalesce(customer_value_total_ever_offline, 0) + coalesce(customer_value_total_ever_online, 0) DESC) AS rn
+    FROM customer_channels) WHERE rn = 1),
+o AS (SELECT DISTINCT ON (order_id) * FROM channel_orders ORDER BY order_id, arrived_at),
+d AS (SELECT master_id,
+        count(*) FILTER (WHERE channel <> 'Offline') AS on_n, count(*) FILTER (WHERE channel = 'Offline') AS off_n,
+        coalesce(sum(amount) FILTER (WHERE channel <> 'Offline'), 0) AS on_s,
+        coalesce(sum(amount) FILTER (WHERE channel = 'Offline'), 0) AS off_s,
+        min(CAST(order_ts AS DATE)) AS f, max(CAST(order_ts AS DATE)) AS l,
+        max(CAST(order_ts AS DATE)) FILTER (WHERE channel <> 'Offline') AS lon,
+        max(CAST(order_ts AS DATE)) FILTER (WHERE channel = 'Offline') AS loff
+      FROM o GROUP BY master_id)
+SELECT coalesce(s.master_id, d.master_id) AS master_id,
+       coalesce({_VALID.format(c='s.first_order_date')}, d.f) AS first_order_date,
+       CASE WHEN {_VALID.format(c='s.last_order_date')} IS NULL THEN d.l WHEN d.l IS NULL THEN {_VALID.format(c='s.last_order_date')}
+            ELSE greatest({_VALID.format(c='s.last_order_date')}, d.l) END AS last_order_date,
+       CASE WHEN {_VALID.format(c='s.last_order_date_online')} IS NULL THEN d.lon WHEN d.lon IS NULL THEN {_VALID.format(c='s.last_order_date_online')}
+            ELSE greatest({_VALID.format(c='s.last_order_date_online')}, d.lon) END AS last_order_date_online,
+       CASE WHEN {_VALID.format(c='s.last_order_date_offline')} IS NULL THEN d.loff WHEN d.loff IS NULL THEN {_VALID.format(c='s.last_order_date_offline')}
+            ELSE greatest({_VALID.format(c='s.last_order_date_offline')}, d.loff) END AS last_order_date_offline,
+       coalesce(s.order_num_total_ever_online, 0) + coalesce(d.on_n, 0) AS order_num_total_ever_online,
+       coalesce(s.order_num_total_ever_offline, 0) + coalesce(d.off_n, 0) AS order_num_total_ever_offline,
+       coalesce(s.customer_value_total_ever_offline, 0) + coalesce(d.off_s, 0) AS customer_value_total_ever_offline,
+       coalesce(s.customer_value_total_ever_online, 0) + coalesce(d.on_s, 0) AS customer_value_total_ever_online
+FROM s FULL OUTER JOIN d ON s.master_id = d.master_id
+"""
+
+
 def run_table_shape(spark, tables_dir):
     return profiling.table_shape({t: read_table(spark, tables_dir, t) for t in INPUT_TABLES})
 
@@ -67,16 +119,20 @@ def summary_from_export(channels: DataFrame) -> DataFrame:
     """One row per customer key from the exported summary.
 
     Where a key was exported more than once, the row with the most orders
-    (nulls as 0) wins; counts and spend become 0 when missing and date texts
+    (nulls as 0) wins, ties going to the later valid last order date and then
+    the higher spend; counts and spend become 0 when missing and date texts
     count only when they are real ``YYYY-MM-DD`` dates.
     """
     cols = CUSTOMER_CHANNELS.fieldNames()
     orders = F.coalesce(F.col("order_num_total_ever_online"), F.lit(0.0)) + F.coalesce(
         F.col("order_num_total_ever_offline"), F.lit(0.0)
     )
-    best = channels.groupBy("master_id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(orders, *[F.col(c) for c in cols])).alias("s")
+    spend = F.coalesce(F.col("customer_value_total_ever_offline"), F.lit(0.0)) + F.coalesce(
+        F.col("customer_value_total_ever_online"), F.lit(0.0)
     )
+    # Ties on the order count go to the more recent last order, then the higher spend.
+    rank = F.struct(orders, iso_date(F.col("last_order_date")), spend, *[F.col(c) for c in cols])
+    best = channels.groupBy("master_id").agg(F.max_by(F.struct(*[F.col(c) for c in cols]), rank).alias("s"))
     s = best.select("s.*")
     return s.select(
         "master_id",
@@ -146,15 +202,16 @@ class OrderSummaryStore:
     merge stopped half-way is simply redone.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.tables = VersionedTables(spark, root)
+        self.rows = BucketedTable(self.tables, "summary", ["master_id"], SUMMARY_SCHEMA, buckets)
         self.spark = spark
 
     def initialize(self, channels: DataFrame) -> None:
         if self.tables.latest() is not None:
             return
-        path = self.tables.write("summary", summary_from_export(channels))
-        self.tables.commit(0, {"summary": [path], "applied": []})
+        paths = self.rows.write_all(summary_from_export(channels))
+        self.tables.commit(0, {"summary": paths, "applied": []})
 
     def _state(self):
         latest = self.tables.latest()
@@ -164,7 +221,7 @@ class OrderSummaryStore:
 
     def summary(self) -> DataFrame:
         _, tables = self._state()
-        return self.tables.read(tables["summary"], SUMMARY_SCHEMA)
+        return self.rows.read(tables["summary"])
 
     def merge(self, orders: DataFrame) -> bool:
         """Merge a batch of order events; returns False when nothing was new."""
@@ -177,9 +234,9 @@ class OrderSummaryStore:
         if new.isEmpty():
             return False
         ids_path = self.tables.write("applied", new.select("order_id"))
-        merged = apply_deltas(self.summary(), order_deltas(new))
-        summary_path = self.tables.write("summary", merged)
-        self.tables.commit(version + 1, {"summary": [summary_path], "applied": tables["applied"] + [ids_path]})
+        # Only the summary buckets of customers with new orders are rewritten.
+        paths = self.rows.upsert(tables["summary"], order_deltas(new), apply_deltas)
+        self.tables.commit(version + 1, {"summary": paths, "applied": tables["applied"] + [ids_path]})
         return True
 
     def current(self) -> DataFrame:

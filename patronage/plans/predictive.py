@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from patronage.operators import bgnbd, features, fitting, gamma_gamma, outliers, profiling, valuation
 from patronage.operators.historical import segment_summary
 from patronage.operators.segments import quartile_segments
+from patronage.plans.orders import dedup_order_feed
 from patronage.plans.workspace import new_run_dir
-from patronage.schemas import CAPPED_COLUMNS
+from patronage.schemas import CAPPED_COLUMNS, CUSTOMER_CHANNELS
 from patronage.sources.tables import read_channel_orders, read_customer_channels
 
 # Parameters of the published CD-retailer example, used when scoring without a fit.
@@ -89,19 +90,109 @@ SELECT master_id, order_channel, last_order_channel, first_order_date, last_orde
        last_order_date_online, last_order_date_offline, {_CAPPED}, interested_in_categories_12
 FROM customer_channels
 """
-CLTV_FEATURES_SQL = f"""
-WITH c AS ({CAP_OUTLIERS_SQL}),
+_CLTV_CTES = f"""
+c AS ({CAP_OUTLIERS_SQL}),
 k AS (SELECT *, order_num_total_ever_online + order_num_total_ever_offline AS o,
              customer_value_total_ever_offline + customer_value_total_ever_online AS s,
              {_VALID_DATE.format(c='first_order_date')} AS f, {_VALID_DATE.format(c='last_order_date')} AS l
       FROM c),
 m AS (SELECT * FROM k WHERE (coalesce(s <> 0, true) OR coalesce(o = 0, false)) AND f IS NOT NULL AND l IS NOT NULL),
-a AS (SELECT max(l) + INTERVAL 2 DAY AS ad FROM m)
-SELECT master_id AS customer_id, date_diff('day', f, l) / 7 AS recency_cltv_week,
-       date_diff('day', f, a.ad) / 7 AS T_weekly, o AS frequency,
-       CASE WHEN o <> 0 THEN s / o END AS monetary_cltv_avg
-FROM m, a WHERE o > 1
+a AS (SELECT max(l) + INTERVAL 2 DAY AS ad FROM m),
+feats AS (
+  SELECT master_id AS customer_id, date_diff('day', f, l) / 7 AS recency_cltv_week,
+         date_diff('day', f, a.ad) / 7 AS T_weekly, o AS frequency,
+         CASE WHEN o <> 0 THEN s / o END AS monetary_cltv_avg
+  FROM m, a WHERE o > 1)
 """
+CLTV_FEATURES_SQL = f"WITH {_CLTV_CTES} SELECT * FROM feats"
+
+# Orders in the twelve weeks after the analysis date, joined to the features.
+CALIBRATION_HOLDOUT_FEATURES_SQL = f"""
+WITH {_CLTV_CTES},
+h AS (SELECT master_id, count(*) AS n, coalesce(sum(amount), 0) AS spend
+      FROM (SELECT DISTINCT ON (order_id) * FROM channel_orders ORDER BY order_id, arrived_at) o, a
+      WHERE order_ts >= a.ad AND order_ts < a.ad + INTERVAL 84 DAY GROUP BY master_id)
+SELECT feats.*, CAST(coalesce(h.n, 0) AS BIGINT) AS holdout_orders, coalesce(h.spend, 0.0) AS holdout_spend
+FROM feats LEFT JOIN h ON feats.customer_id = h.master_id
+"""
+
+# Scores with the example parameters (r, alpha, a, b) = (0.243, 4.414, 0.793, 2.426)
+# and (p, q, v) = (6.25, 3.74, 15.44).
+_BG_VALID = "frequency = floor(frequency) AND recency_cltv_week >= 0 AND recency_cltv_week <= T_weekly"
+PROBABILITY_ALIVE_SQL = f"""
+WITH {_CLTV_CTES}
+SELECT customer_id, CASE WHEN {_BG_VALID} THEN CASE WHEN frequency > 0 THEN
+  1 / (1 + 0.793 / (2.426 + frequency - 1) * pow((4.414 + T_weekly) / (4.414 + recency_cltv_week), 0.243 + frequency))
+  ELSE 1.0 END END AS p_alive
+FROM feats
+"""
+EXPECTED_ORDER_VALUE_SQL = f"""
+WITH {_CLTV_CTES}
+SELECT customer_id, CASE WHEN monetary_cltv_avg > 0 AND frequency > 0 THEN
+  6.25 * (15.44 + frequency * monetary_cltv_avg) / (6.25 * frequency + 3.74 - 1) END AS exp_average_value
+FROM feats
+"""
+BGNBD_LOG_LIKELIHOOD_SQL = f"""
+WITH {_CLTV_CTES},
+t AS (SELECT customer_id, frequency AS x, recency_cltv_week AS tx, T_weekly AS tt,
+        lgamma(0.243 + frequency) - lgamma(0.243) + 0.243 * ln(4.414) + lgamma(0.793 + 2.426)
+          + lgamma(2.426 + frequency) - lgamma(2.426) - lgamma(0.793 + 2.426 + frequency) AS c,
+        -(0.243 + frequency) * ln(4.414 + T_weekly) AS u,
+        CASE WHEN frequency > 0 THEN ln(0.793) - ln(2.426 + frequency - 1)
+             - (0.243 + frequency) * ln(4.414 + recency_cltv_week) END AS w
+      FROM feats)
+SELECT customer_id, CASE WHEN x = floor(x) AND tx >= 0 AND tx <= tt THEN
+  CASE WHEN x > 0 THEN c + greatest(u, w) + ln(1 + exp(-abs(u - w))) ELSE c + u END END AS log_likelihood
+FROM t
+"""
+GAMMA_GAMMA_LOG_LIKELIHOOD_SQL = f"""
+WITH {_CLTV_CTES}
+SELECT customer_id, CASE WHEN monetary_cltv_avg > 0 AND frequency > 0 AND frequency = floor(frequency) THEN
+  lgamma(6.25 * frequency + 3.74) - lgamma(6.25 * frequency) - lgamma(3.74) + 3.74 * ln(15.44)
+  + (6.25 * frequency - 1) * ln(monetary_cltv_avg) + 6.25 * frequency * ln(frequency)
+  - (6.25 * frequency + 3.74) * ln(frequency * monetary_cltv_avg + 15.44) END AS log_likelihood
+FROM feats
+"""
+_BAD_TEXT = " OR ".join(
+    f"({c} IS NOT NULL AND {_VALID_DATE.format(c=c)} IS NULL)"
+    for c in ["first_order_date", "last_order_date", "last_order_date_online", "last_order_date_offline"]
+)
+_MISSING = " OR ".join(f"{c} IS NULL OR isnan({c})" for c in CAPPED_COLUMNS)
+_BAD_COUNT = " OR ".join(
+    f"coalesce({c} < 0 OR (NOT isnan({c}) AND {c} <> floor({c})), false)"
+    for c in ["order_num_total_ever_online", "order_num_total_ever_offline"]
+)
+# Customer keys per broken input rule, with the number of their rows breaking it.
+VALIDATE_CUSTOMER_CHANNELS_SQL = f"""
+WITH c AS (SELECT *, count(*) OVER (PARTITION BY master_id) AS key_rows FROM customer_channels),
+r AS (
+  SELECT master_id, 'bad_date' AS reason FROM c
+   WHERE first_order_date IS NULL OR last_order_date IS NULL OR {_BAD_TEXT}
+  UNION ALL SELECT master_id, 'missing_value' FROM c WHERE {_MISSING}
+  UNION ALL SELECT master_id, 'bad_count' FROM c WHERE {_BAD_COUNT}
+  UNION ALL SELECT master_id, 'date_order' FROM c
+   WHERE {_VALID_DATE.format(c='last_order_date')} < {_VALID_DATE.format(c='first_order_date')}
+  UNION ALL SELECT master_id, 'repeated_key' FROM c WHERE key_rows > 1)
+SELECT master_id, reason, CAST(count(*) AS BIGINT) AS rows FROM r GROUP BY master_id, reason
+"""
+COLUMN_INFO_SQL = " UNION ALL ".join(
+    f"SELECT CAST({i + 1} AS INTEGER) AS position, '{f.name}' AS column_name, "
+    f"'{f.dataType.simpleString()}' AS data_type, "
+    + (
+        f"CAST(count(*) FILTER (WHERE {f.name} IS NOT NULL AND NOT isnan({f.name})) AS BIGINT) AS non_null"
+        if f.dataType.simpleString() == "double"
+        else f"CAST(count({f.name}) AS BIGINT) AS non_null"
+    )
+    + " FROM customer_channels"
+    for i, f in enumerate(CUSTOMER_CHANNELS.fields)
+)
+DESCRIBE_CUSTOMER_NUMERIC_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count({c}) AS BIGINT) AS count, avg({c}) AS mean, stddev_samp({c}) AS std, "
+    f"CAST(min({c}) AS DOUBLE) AS min, quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS p50, "
+    f"quantile_cont({c}, 0.75) AS p75, CAST(max({c}) AS DOUBLE) AS max FROM customer_channels"
+    for c in CAPPED_COLUMNS
+)
+
 QUANTILE_SEGMENTS_SQL = """
 WITH t AS (SELECT master_id, customer_value_total_ever_offline + customer_value_total_ever_online AS v
            FROM customer_channels),
@@ -400,6 +491,18 @@ def predictive_cltv_run(
     return PredictiveRun(scored, bg, bg_fit, gg, gg_fit, analysis, out_path)
 
 
+def predictive_cltv_from_csv(spark: SparkSession, csv_folder: str, out_path: str, **kwargs) -> PredictiveRun:
+    """The predictive job on a CSV export read with the declared schema.
+
+    Lines that do not parse are kept in ``<out_path>/unparsed``; rows that
+    break an input rule are kept with their reasons in ``<out_path>/quarantine``.
+    """
+    from patronage.sources.customers_csv import read_customers_csv
+
+    channels = read_customers_csv(spark, csv_folder, f"{out_path}/unparsed")
+    return predictive_cltv_run(channels, out_path, **kwargs)
+
+
 def _predictive(spark, tables_dir) -> PredictiveRun:
     return predictive_cltv_run(_channels(spark, tables_dir), new_run_dir(spark, "predictive_cltv_run"))
 
@@ -496,12 +599,13 @@ def holdout_orders(orders: DataFrame, start: dt.date, days: int = HOLDOUT_DAYS)
     """Per customer: distinct orders and their spend in [start, start + days).
 
     The window filter runs before the de-duplication, so the shuffle only
-    carries orders inside the window; copies of an order share all values.
+    carries orders inside the window; each order counts with its earliest
+    delivery.
     """
     begin = F.lit(start).cast("timestamp_ntz")
     end = F.lit(start + dt.timedelta(days=days)).cast("timestamp_ntz")
     window = orders.where((F.col("order_ts") >= begin) & (F.col("order_ts") < end))
-    per_order = window.groupBy("master_id", "order_id").agg(F.first("amount", ignorenulls=True).alias("amount"))
+    per_order = dedup_order_feed(window)
     return per_order.groupBy("master_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("holdout_orders"),
         F.coalesce(F.sum("amount"), F.lit(0.0)).alias("holdout_spend"),

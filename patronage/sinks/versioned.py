@@ -15,6 +15,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _LOG_SCHEMA = "version long, tables string"
 
@@ -63,3 +64,51 @@ class VersionedTables:
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
+
+
+class BucketedTable:
+    """A versioned table split into hash buckets of its key.
+
+    An upsert rewrites only the buckets its changed keys fall into, so the
+    cost of a micro-batch grows with the batch, not with the whole table.
+    The bucket count defaults to the session's shuffle partitions.
+    The list of bucket folders of each version lives in the commit record.
+    """
+
+    def __init__(self, tables: VersionedTables, name: str, keys: list[str], schema: str, buckets: int | None = None):
+        if buckets is None:
+            buckets = int(tables.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        self.tables, self.name, self.keys, self.schema, self.buckets = tables, name, keys, schema, buckets
+
+    def bucket(self):
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets))
+
+    @staticmethod
+    def _bucket_of(path: str) -> int:
+        return int(path.rstrip("/").rsplit("_bucket=", 1)[1])
+
+    def read(self, paths: list[str], only: set[int] | None = None) -> DataFrame:
+        chosen = [p for p in paths if only is None or self._bucket_of(p) in only]
+        if not chosen:
+            return self.tables.spark.createDataFrame([], self.schema)
+        return self.tables.read(chosen, self.schema)
+
+    def write_all(self, df: DataFrame) -> list[str]:
+        return self._write(df, [])
+
+    def upsert(self, paths: list[str], changes: DataFrame, merge) -> list[str]:
+        """New bucket paths after ``merge(old_rows_of_touched_buckets, changes)``."""
+        tagged = changes.withColumn("_bucket", self.bucket())
+        touched = {r["_bucket"] for r in tagged.select("_bucket").distinct().collect()}
+        if not touched:
+            return paths
+        old = self.read(paths, touched)
+        merged = merge(old, tagged.drop("_bucket"))
+        kept = [p for p in paths if self._bucket_of(p) not in touched]
+        return self._write(merged, kept)
+
+    def _write(self, df: DataFrame, kept: list[str]) -> list[str]:
+        path = self.tables.new_path(self.name)
+        df.withColumn("_bucket", self.bucket()).write.partitionBy("_bucket").parquet(path)
+        written = self.tables.spark.read.parquet(path).select("_bucket").distinct().collect()
+        return kept + [f"{path}/_bucket={r['_bucket']}" for r in written]

@@ -22,6 +22,18 @@ TOTALS_SCHEMA = (
 )
 
 
+# Per-customer totals of the distinct orders of the feed.
+STREAM_ORDER_TOTALS_SQL = """
+SELECT master_id,
+       count(*) FILTER (WHERE channel <> 'Offline') AS online_orders,
+       count(*) FILTER (WHERE channel = 'Offline') AS offline_orders,
+       coalesce(sum(amount) FILTER (WHERE channel <> 'Offline'), 0) AS online_spend,
+       coalesce(sum(amount) FILTER (WHERE channel = 'Offline'), 0) AS offline_spend,
+       min(order_ts) AS first_order_ts, max(order_ts) AS last_order_ts
+FROM (SELECT DISTINCT ON (order_id) * FROM channel_orders ORDER BY order_id, arrived_at) GROUP BY master_id
+"""
+
+
 def order_total_updates(orders: DataFrame) -> DataFrame:
     once = orders.dropDuplicates(["order_id"])
     online = F.col("channel") != F.lit("Offline")

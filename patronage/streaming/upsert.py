@@ -8,7 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from patronage.sinks.versioned import VersionedTables
+from patronage.sinks.versioned import BucketedTable, VersionedTables
 
 
 def read_table_stream(
@@ -34,8 +34,9 @@ class KeyedUpsertSink:
 
     Batch ``n`` becomes version ``n`` of the table, built from the newest
     version before it; a batch replayed after a restart finds its version
-    committed and is skipped, so no row is lost or counted twice. An optional
-    ``publish`` step derives a second table from every new version.
+    committed and is skipped, so no row is lost or counted twice. The table
+    is bucketed by key, and a batch rewrites only the buckets it touches. An
+    optional ``publish`` step derives a second table from every new version.
     """
 
     def __init__(
@@ -45,11 +46,13 @@ class KeyedUpsertSink:
         keys: list[str],
         schema: str,
         publish: Callable[[DataFrame], DataFrame] | None = None,
+        buckets: int | None = None,
     ):
         self.spark = spark
         self.keys = keys
         self.schema = schema
         self.state = VersionedTables(spark, f"{root}/table")
+        self.rows = BucketedTable(self.state, "rows", keys, schema, buckets)
         self.published = VersionedTables(spark, f"{root}/published")
         self.publish = publish
 
@@ -57,30 +60,28 @@ class KeyedUpsertSink:
         latest = self.state.latest()
         if latest is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.state.read(latest[1]["rows"], self.schema)
+        return self.rows.read(latest[1]["rows"])
 
     def published_table(self) -> DataFrame | None:
         latest = self.published.latest()
         return None if latest is None else self.state.read(latest[1]["rows"])
 
+    def _replace(self, old: DataFrame, changes: DataFrame) -> DataFrame:
+        return old.join(changes.select(*self.keys), self.keys, "left_anti").unionByName(changes)
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if not self.state.has_version(batch_id):
             batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 before = self.state.latest(before=batch_id)
-                if before is None:
-                    rows = batch
-                else:
-                    old = self.state.read(before[1]["rows"], self.schema)
-                    rows = old.join(batch.select(*self.keys), self.keys, "left_anti").unionByName(batch)
-                path = self.state.write("rows", rows)
-                self.state.commit(batch_id, {"rows": [path]})
+                paths = [] if before is None else before[1]["rows"]
+                new_paths = self.rows.upsert(paths, batch, self._replace)
+                self.state.commit(batch_id, {"rows": new_paths})
             finally:
                 batch.unpersist()
         if self.publish is not None and not self.published.has_version(batch_id):
-            version = [v for v in [self.state.latest()] if v is not None][0]
-            table = self.state.read(version[1]["rows"], self.schema)
-            path = self.published.write("rows", self.publish(table))
+            version = self.state.latest()
+            path = self.published.write("rows", self.publish(self.rows.read(version[1]["rows"])))
             self.published.commit(batch_id, {"rows": [path]})
 
 
