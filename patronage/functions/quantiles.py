@@ -27,6 +27,11 @@ from pyspark.sql import functions as F
 from patronage.functions.columns import nan_to_null
 
 
+# Half-width of the first bracket around a wanted probability, in units of
+# the sketch's relative rank error (1 / accuracy).
+SEED_WIDTH = 4.0
+
+
 @dataclass
 class _Target:
     column: int
@@ -129,6 +134,48 @@ def _split_ties(values: DataFrame, targets: list[_Target]) -> None:
             t.hi = math.nextafter(t.hi, -math.inf)
 
 
+def _sketch_brackets(values: DataFrame, targets: list[_Target], accuracy: int) -> None:
+    """Propose a narrower bracket around each wanted rank from sketches.
+
+    Targets of one column that share a bracket share one sketch, so a pass
+    builds one sketch per distinct bracket rather than one per wanted rank.
+    """
+    groups: dict[tuple, list[_Target]] = {}
+    for t in targets:
+        groups.setdefault((t.column, t.lo, t.hi), []).append(t)
+    aggs, wanted = [], []
+    for g, members in enumerate(groups.values()):
+        first = members[0]
+        probs = []
+        for t in members:
+            rel = (t.rank - t.below) / t.inside
+            eps = t.widen / accuracy
+            probs += [max(rel - eps, 0.0), min(rel + eps, 1.0)]
+        v = F.col(f"v{first.column}")
+        aggs.append(F.percentile_approx(F.when(_in_bracket(v, first), v), probs, accuracy).alias(f"p{g}"))
+        wanted.append(members)
+    row = values.agg(*aggs).first()
+    for g, members in enumerate(wanted):
+        edges = row[f"p{g}"]
+        for j, t in enumerate(members):
+            t.lo, t.hi = edges[2 * j], edges[2 * j + 1]
+
+
+def _check_brackets(targets: list[_Target], old: list[tuple]) -> list[_Target]:
+    """Keep the brackets that hold their rank; return those that stopped shrinking."""
+    stalled = []
+    for t, (lo, hi, below, inside) in zip(targets, old):
+        if not (t.below <= t.rank < t.below + t.inside):
+            # The sketch missed its error bound: go back and widen.
+            t.lo, t.hi, t.below, t.inside = lo, hi, below, inside
+            t.widen *= 4
+        elif t.lo == t.hi:
+            t.value = t.lo
+        elif (t.lo, t.hi) == (lo, hi):
+            stalled.append(t)
+    return stalled
+
+
 def _select_ranks(
     values: DataFrame, targets: list[_Target], accuracy: int, collect_limit: int
 ) -> None:
@@ -140,31 +187,10 @@ def _select_ranks(
             _resolve_by_collect(values, small)
         if not large:
             break
-        # Propose narrower brackets around each wanted rank.
-        aggs = []
-        for i, t in enumerate(large):
-            rel = (t.rank - t.below) / t.inside
-            eps = t.widen / accuracy
-            probs = [max(rel - eps, 0.0), min(rel + eps, 1.0)]
-            v = F.col(f"v{t.column}")
-            aggs.append(
-                F.percentile_approx(F.when(_in_bracket(v, t), v), probs, accuracy).alias(f"p{i}")
-            )
-        row = values.agg(*aggs).first()
         old = [(t.lo, t.hi, t.below, t.inside) for t in large]
-        for i, t in enumerate(large):
-            t.lo, t.hi = row[f"p{i}"][0], row[f"p{i}"][1]
+        _sketch_brackets(values, large, accuracy)
         _count_brackets(values, large)
-        stalled = []
-        for t, (lo, hi, below, inside) in zip(large, old):
-            if not (t.below <= t.rank < t.below + t.inside):
-                # The sketch missed its error bound: go back and widen.
-                t.lo, t.hi, t.below, t.inside = lo, hi, below, inside
-                t.widen *= 4
-            elif t.lo == t.hi:
-                t.value = t.lo
-            elif (t.lo, t.hi) == (lo, hi):
-                stalled.append(t)
+        stalled = _check_brackets(large, old)
         if stalled:
             _split_ties(values, stalled)
         pending = [t for t in large if t.value is None]
@@ -188,23 +214,44 @@ def exact_quantiles(
         return {}
     values = _values_frame(df, names).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        counts = values.agg(*[F.count(f"v{i}").alias(f"c{i}") for i in range(len(names))]).first()
+        # One pass counts each column and sketches it around every wanted
+        # probability; the sketch seeds the first bracket of each rank.
+        first_aggs = []
+        for i, name in enumerate(names):
+            first_aggs.append(F.count(f"v{i}").alias(f"c{i}"))
+            probs = []
+            for p in columns[name]:
+                probs += [max(p - SEED_WIDTH / accuracy, 0.0), min(p + SEED_WIDTH / accuracy, 1.0)]
+            first_aggs.append(F.percentile_approx(f"v{i}", probs, accuracy).alias(f"s{i}"))
+        first = values.agg(*first_aggs).first()
         targets: dict[tuple[int, int], _Target] = {}
         plan: dict[str, list[tuple[int, int, float]]] = {}
         for i, name in enumerate(names):
-            n = counts[f"c{i}"]
+            n = first[f"c{i}"]
             plan[name] = []
             if n == 0:
                 continue
-            for p in columns[name]:
+            seeds = first[f"s{i}"]
+            for j, p in enumerate(columns[name]):
                 pos = p * (n - 1)
                 lo = min(max(int(math.floor(pos)), 0), n - 1)
                 hi = min(lo + 1, n - 1)
                 frac = pos - lo
                 plan[name].append((lo, hi, frac))
                 for k in (lo, hi):
-                    targets.setdefault((i, k), _Target(column=i, rank=k, inside=n))
-        _select_ranks(values, list(targets.values()), accuracy, collect_limit)
+                    if (i, k) not in targets:
+                        targets[(i, k)] = _Target(column=i, rank=k, lo=seeds[2 * j], hi=seeds[2 * j + 1])
+        seeded = list(targets.values())
+        if seeded:
+            _count_brackets(values, seeded)
+            for t in seeded:
+                if t.lo == t.hi and t.below <= t.rank < t.below + t.inside:
+                    t.value = t.lo
+                elif not (t.below <= t.rank < t.below + t.inside):
+                    # The seed missed its rank: start from the whole column.
+                    t.lo = t.hi = None
+                    t.below, t.inside = 0, first[f"c{t.column}"]
+        _select_ranks(values, seeded, accuracy, collect_limit)
     finally:
         values.unpersist()
     result: dict[str, list[float | None]] = {}

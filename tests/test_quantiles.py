@@ -51,3 +51,19 @@ def test_duplicate_edges_raise(spark):
     edges = quartile_edges(frame(spark, [1.0, 1.0, 1.0, 1.0, 2.0]), "v")
     with pytest.raises(DuplicateEdgesError):
         check_edges(edges)
+
+
+@pytest.mark.parametrize("accuracy, collect_limit", [(10, 3), (200, 3), (10000, 50)])
+def test_several_columns_against_numpy(spark, accuracy, collect_limit):
+    rng = np.random.default_rng(11)
+    n = 2500
+    ties = rng.integers(0, 6, n).astype(float)
+    spread = rng.normal(0, 1e6, n).round(1)
+    skewed = np.where(rng.random(n) < 0.9, 0.0, rng.exponential(50, n))
+    rows = [(float(a), float(b), float(c)) for a, b, c in zip(ties, spread, skewed)] + [(None, None, None)]
+    df = spark.createDataFrame(rows, "a double, b double, c double")
+    probs = [0.0, 0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99, 1.0]
+    got = exact_quantiles(df, {"a": probs, "b": probs, "c": probs}, accuracy=accuracy, collect_limit=collect_limit)
+    for name, column in (("a", ties), ("b", spread), ("c", skewed)):
+        want = np.percentile(column, [p * 100 for p in probs], method="linear")
+        assert np.allclose(got[name], want, rtol=1e-12, atol=1e-9), name
