@@ -114,10 +114,14 @@ def stencil_sums(rows: DataFrame, problems: Sequence[Problem], points: Sequence[
                 acc[i] += (w[keep][:, None] * loglik(arrays, pts)).sum(axis=0)
         yield pd.DataFrame([np.concatenate(acc)], columns=names)
 
-    total = rows.select(*cols).mapInPandas(partial_sums, schema).agg(*[F.sum(n).alias(n) for n in names]).first()
+    # One row of partial sums per partition: the result is bounded by the
+    # partition count, not the data, so it is summed on the driver instead of
+    # paying a second job for a single-partition shuffle.
+    parts = rows.select(*cols).mapInPandas(partial_sums, schema).collect()
+    total = np.sum([[np.nan if v is None else v for v in row] for row in parts], axis=0) if parts else np.zeros(len(names))
     out, k = [], 0
     for n in sizes:
-        out.append(np.array([total[names[k + j]] if total[names[k + j]] is not None else np.nan for j in range(n)]))
+        out.append(np.asarray(total[k : k + n], dtype=float))
         k += n
     return out
 
@@ -161,8 +165,25 @@ class _Search:
             self.done = True
             self.converged = bool(np.max(np.abs(self.g)) < 1e-7)
             return
+        if self._newton_gain() <= self.tol * max(1.0, abs(self.f0)):
+            self.done = self.converged = True
+            return
         self._propose()
 
+    def _newton_gain(self) -> float:
+        """Objective decrease the undamped Newton step predicts (inf where H is not positive definite).
+
+        Once it is below the tolerance no step can improve the fit by more than
+        rounding, so the search stops without spending another pass on it.
+        """
+        try:
+            L = np.linalg.cholesky(self.H)
+        except np.linalg.LinAlgError:
+            return float("inf")
+        z = np.linalg.solve(L, self.g)
+        gain = 0.5 * float(z @ z)
+        return gain if np.isfinite(gain) else float("inf")
+
     def _propose(self) -> None:
         step = None
         while self.lam < 1e12:
