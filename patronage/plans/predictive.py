@@ -592,6 +592,53 @@ def run_predicted_segment_summary(spark, tables_dir):
     return predicted_segment_summary(_predictive(spark, tables_dir).scored)
 
 
+def alive_probability_bands(scored: DataFrame, bg: bgnbd.BgNbdParams, bands: int = 10) -> DataFrame:
+    """Customers grouped by their probability of being alive, in equal-width bands.
+
+    Band ``i`` (1..``bands``) holds probabilities in [(i-1)/bands, i/bands),
+    the last band also holding 1. Per band: customers, mean probability, and
+    the sum and mean of expected six-month purchases and six-month value
+    (nulls left out of the value columns). Every band is present, empty ones
+    with zero customers. Customers whose inputs the model cannot score have
+    no probability and are left out. The aggregation is a hash aggregate with
+    map-side partial sums, so a crowded band costs no more than a sparse one.
+    """
+    x, tx, T, _ = _feature_cols()
+    p_alive = bgnbd.probability_alive(bg, x, tx, T)
+    banded = scored.select(
+        p_alive.alias("p_alive"), "exp_sales_6_month", "cltv"
+    ).where(F.col("p_alive").isNotNull())
+    band = (F.least(F.floor(F.col("p_alive") * bands), F.lit(bands - 1)) + 1).cast("int")
+    stats = banded.groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.avg("p_alive").alias("p_alive_mean"),
+        F.sum("exp_sales_6_month").alias("exp_sales_6_month_sum"),
+        F.avg("exp_sales_6_month").alias("exp_sales_6_month_mean"),
+        F.sum("cltv").alias("cltv_sum"),
+        F.avg("cltv").alias("cltv_mean"),
+    )
+    spark = scored.sparkSession
+    # The band list has ``bands`` rows, so broadcasting the per-band stats is bounded.
+    labels = spark.range(1, bands + 1).select(F.col("id").cast("int").alias("band"))
+    out = labels.join(F.broadcast(stats), "band", "left")
+    return out.select(
+        "band",
+        ((F.col("band") - 1) / F.lit(float(bands))).alias("p_alive_low"),
+        (F.col("band") / F.lit(float(bands))).alias("p_alive_high"),
+        F.coalesce(F.col("customers"), F.lit(0)).cast("bigint").alias("customers"),
+        "p_alive_mean",
+        "exp_sales_6_month_sum",
+        "exp_sales_6_month_mean",
+        "cltv_sum",
+        "cltv_mean",
+    ).orderBy("band")
+
+
+def run_alive_probability_bands(spark, tables_dir):
+    run = _predictive(spark, tables_dir)
+    return alive_probability_bands(run.scored, run.bgnbd)
+
+
 # Holdout: orders after the analysis date against the forecast.
 
 

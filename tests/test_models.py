@@ -157,3 +157,50 @@ def test_pair_table_forecasts_equal_per_row_forecasts(spark):
     for k in valued:
         if per_row[k] is not None:
             assert close(valued[k], per_row[k], 1e-12)
+
+
+def _alive_by_hand(p, x, tx, T):
+    if x is None or tx is None or T is None or x < 0 or x != math.floor(x) or tx < 0 or tx > T or T <= 0:
+        return None
+    if x == 0:
+        return 1.0
+    odds = p.a / (p.b + x - 1) * ((p.alpha + T) / (p.alpha + tx)) ** (p.r + x)
+    return 1.0 / (1.0 + odds)
+
+
+def test_alive_probability_bands_against_brute_force(spark):
+    from patronage.plans.predictive import alive_probability_bands
+
+    # Made-up scored customers: a range of histories, plus odd rows (no repeat
+    # purchase, recency past age, missing values and repeated rows).
+    rng = np.random.default_rng(5)
+    rows = []
+    for _ in range(400):
+        T = float(rng.integers(1, 120))
+        x = float(rng.integers(0, 40))
+        tx = float(rng.uniform(0, T)) if x > 0 else 0.0
+        rows.append((x, tx, T, float(rng.uniform(0, 5)), float(rng.uniform(0, 900))))
+    rows += [(0.0, 0.0, 10.0, 0.2, None), (3.0, 50.0, 10.0, 1.0, 5.0), (None, 1.0, 2.0, 1.0, 1.0)]
+    rows += rows[:5]
+    df = spark.createDataFrame(
+        rows, "frequency double, recency_cltv_week double, T_weekly double, exp_sales_6_month double, cltv double"
+    )
+    got = {r["band"]: r for r in alive_probability_bands(df, BG).collect()}
+    assert sorted(got) == list(range(1, 11))
+
+    groups = {b: [] for b in range(1, 11)}
+    for x, tx, T, y6, value in rows:
+        pa = _alive_by_hand(BG, x, tx, T)
+        if pa is not None:
+            groups[min(int(math.floor(pa * 10)), 9) + 1].append((pa, y6, value))
+    for b, members in groups.items():
+        r = got[b]
+        assert r["customers"] == len(members)
+        assert close(r["p_alive_low"], (b - 1) / 10) and close(r["p_alive_high"], b / 10)
+        if not members:
+            assert r["p_alive_mean"] is None and r["cltv_sum"] is None
+            continue
+        values = [v for _, _, v in members if v is not None]
+        assert close(r["p_alive_mean"], sum(p for p, _, _ in members) / len(members))
+        assert close(r["exp_sales_6_month_sum"], sum(y for _, y, _ in members))
+        assert close(r["cltv_sum"], sum(values)) and close(r["cltv_mean"], sum(values) / len(values))
