@@ -108,6 +108,48 @@ def historical_cltv(clean_lines: DataFrame, profit: float = DEFAULT_PROFIT) -> D
     return value_metrics(rollup, population(rollup), profit)
 
 
+def country_value_summary(clean_lines: DataFrame, profit: float = DEFAULT_PROFIT) -> DataFrame:
+    """Historical value with each country of the invoices as its own population.
+
+    Lines are rolled up per (country, customer), so a customer buying in two
+    countries counts in both. Per country: customers, repeat and churn rate,
+    invoices, revenue, mean average order value, and the sum and mean of the
+    customers' lifetime value computed with that country's N and churn.
+
+    A customer's value is ``profit * revenue**2 / (N * churn)``, so the
+    country total needs only the sum of squared revenue: two chained hash
+    aggregations with map-side partial sums, and no join back to the
+    customers, keep a country holding most of the lines from landing on one
+    task.
+    """
+    per_customer = clean_lines.groupBy("country", "customer_id").agg(
+        F.count_distinct("invoice").alias("tx"),
+        F.sum(F.col("quantity").cast("double") * F.col("price")).alias("rev"),
+    )
+    stats = per_customer.groupBy("country").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("tx") > 1).alias("repeat"),
+        F.sum("tx").alias("tx"),
+        F.sum("rev").alias("rev"),
+        F.avg(F.try_divide(F.col("rev"), F.col("tx").cast("double"))).alias("aov"),
+        F.sum(F.col("rev") * F.col("rev")).alias("rev_sq"),
+    )
+    repeat = F.col("repeat").cast("double") / F.col("n")
+    churn = F.lit(1.0) - repeat
+    cltv_sum = F.when(churn != 0, F.lit(float(profit)) * F.col("rev_sq") / (F.col("n") * churn))
+    return stats.select(
+        "country",
+        F.col("n").cast("bigint").alias("customers"),
+        repeat.alias("repeat_rate"),
+        churn.alias("churn_rate"),
+        F.col("tx").cast("bigint").alias("total_transaction"),
+        F.col("rev").alias("total_price"),
+        F.col("aov").alias("average_order_value_mean"),
+        cltv_sum.alias("cltv_sum"),
+        (cltv_sum / F.col("n")).alias("cltv_mean"),
+    )
+
+
 def historical_segments(scored: DataFrame, *, approximate: bool = False) -> DataFrame:
     return quartile_segments(scored, "cltv", "segment", approximate=approximate)
 

@@ -82,6 +82,23 @@ DESCRIBE_INVOICE_NUMERIC_SQL = " UNION ALL ".join(
     for c in ["quantity", "price", "customer_id"]
 )
 
+# Per-country value: each country's customers with that country's N and churn.
+CUSTOMER_VALUE_BY_COUNTRY_SQL = f"""
+WITH r AS (
+  SELECT country, customer_id, count(DISTINCT invoice) AS tx, sum(CAST(quantity AS DOUBLE) * price) AS rev
+  FROM ({CLEAN_LINES_SQL}) GROUP BY country, customer_id),
+p AS (SELECT country, count(*) AS n, count(*) FILTER (WHERE tx > 1) / count(*) AS repeat FROM r GROUP BY country),
+m AS (
+  SELECT r.*, p.n, p.repeat,
+         CASE WHEN 1 - p.repeat = 0 THEN NULL
+              ELSE (rev / tx) * (tx / p.n) / (1 - p.repeat) * (rev * 0.10) END AS cltv
+  FROM r JOIN p USING (country))
+SELECT country, CAST(count(*) AS BIGINT) AS customers, any_value(repeat) AS repeat_rate,
+       1 - any_value(repeat) AS churn_rate, CAST(sum(tx) AS BIGINT) AS total_transaction,
+       sum(rev) AS total_price, avg(rev / tx) AS average_order_value_mean,
+       sum(cltv) AS cltv_sum, sum(cltv) / count(*) AS cltv_mean
+FROM m GROUP BY country
+"""
 DROP_CANCELLATIONS_SQL = "SELECT * FROM invoice_lines WHERE NOT coalesce(contains(invoice, 'C'), false)"
 POSITIVE_QUANTITY_SQL = "SELECT * FROM invoice_lines WHERE quantity > 0"
 DROP_INCOMPLETE_SQL = """
@@ -288,3 +305,7 @@ def run_historical_cltv_by_year(spark, tables_dir):
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def run_customer_value_by_country(spark, tables_dir):
+    return historical.country_value_summary(_clean(spark, tables_dir))
