@@ -93,13 +93,14 @@ def lifetime_features(df: DataFrame, analysis: dt.date | None = None) -> DataFra
 
 
 def prepare_cltv_features(
-    channels: DataFrame, analysis: dt.date | None = None, limits=None
+    channels: DataFrame, analysis: dt.date | None = None, limits=None, keep: tuple[str, ...] = ()
 ) -> tuple[DataFrame, dt.date | None]:
     """The predictive job's model input and its analysis date.
 
     Order of steps: cap (limits over all rows), totals, zero-spend rule, drop
     rows without valid first and last order dates, analysis date = latest
     remaining last order + 2 days (unless given), features, frequency > 1.
+    Columns named in ``keep`` are carried along unchanged after the features.
     """
     capped = cap_outliers(channels, limits)
     kept = drop_zero_spend(capped).where(
@@ -107,7 +108,7 @@ def prepare_cltv_features(
     )
     if analysis is None:
         analysis = analysis_date(kept)
-    feats = kept.select(feature_columns(analysis))
+    feats = kept.select(*feature_columns(analysis), *[F.col(c) for c in keep])
     freq = F.col("frequency")
     return feats.where((freq > 1) & ~F.isnan(freq)), analysis
 

@@ -408,8 +408,8 @@ def run_frequency_calibration(spark, tables_dir):
 # Fitting and the whole predictive job.
 
 
-def persisted_features(channels: DataFrame, analysis: dt.date | None = None):
-    feats, analysis = features.prepare_cltv_features(channels, analysis)
+def persisted_features(channels: DataFrame, analysis: dt.date | None = None, keep: tuple[str, ...] = ()):
+    feats, analysis = features.prepare_cltv_features(channels, analysis, keep=keep)
     return feats.persist(StorageLevel.MEMORY_AND_DISK), analysis
 
 
@@ -639,6 +639,56 @@ def run_alive_probability_bands(spark, tables_dir):
     return alive_probability_bands(run.scored, run.bgnbd)
 
 
+def channel_segment_summary(segmented: DataFrame, channel_col: str = "order_channel") -> DataFrame:
+    """Customers, six-month value and purchases per (channel, value segment).
+
+    Only pairs that occur are listed; a missing channel or segment is its own
+    group. The grouping key has few values, so the hash aggregation combines
+    each task's rows before the shuffle and a dominant channel costs no more
+    than a rare one.
+    """
+    return (
+        segmented.groupBy(F.col(channel_col).alias("order_channel"), "cltv_segment")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("customers"),
+            F.sum("cltv").alias("cltv_sum"),
+            F.avg("cltv").alias("cltv_mean"),
+            F.avg("exp_sales_6_month").alias("exp_sales_6_month_mean"),
+            F.avg("exp_average_value").alias("exp_average_value_mean"),
+        )
+        .orderBy(F.col("order_channel").asc_nulls_last(), F.col("cltv_segment").asc_nulls_last())
+    )
+
+
+def channel_mix_segments(
+    channels: DataFrame,
+    out_path: str,
+    *,
+    analysis: dt.date | None = None,
+    bgnbd_penalizer: float = bgnbd.DEFAULT_PENALIZER,
+    gamma_gamma_penalizer: float = gamma_gamma.DEFAULT_PENALIZER,
+) -> DataFrame:
+    """The predictive job's value segments split by the customer's order channel.
+
+    The channel rides along the features untouched, so the fits, forecasts
+    and segments are those of the predictive job on the same input.
+    """
+    feats, _ = persisted_features(channels, analysis, keep=("order_channel",))
+    try:
+        bg, _, gg, _ = fit_models(feats, bgnbd_penalizer, gamma_gamma_penalizer)
+        summary = channel_segment_summary(score_and_segment(feats, bg, gg, out_path))
+        summary.write.mode("overwrite").parquet(f"{out_path}/channel_mix")
+    finally:
+        feats.unpersist()
+    return channels.sparkSession.read.parquet(f"{out_path}/channel_mix").orderBy(
+        F.col("order_channel").asc_nulls_last(), F.col("cltv_segment").asc_nulls_last()
+    )
+
+
+def run_channel_mix_segments(spark, tables_dir):
+    return channel_mix_segments(_channels(spark, tables_dir), new_run_dir(spark, "channel_mix_segments"))
+
+
 # Holdout: orders after the analysis date against the forecast.
 
 

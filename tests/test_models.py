@@ -204,3 +204,50 @@ def test_alive_probability_bands_against_brute_force(spark):
         assert close(r["p_alive_mean"], sum(p for p, _, _ in members) / len(members))
         assert close(r["exp_sales_6_month_sum"], sum(y for _, y, _ in members))
         assert close(r["cltv_sum"], sum(values)) and close(r["cltv_mean"], sum(values) / len(values))
+
+
+def test_channel_segment_summary_against_pandas(spark):
+    import pandas as pd
+
+    from patronage.plans.predictive import channel_segment_summary
+
+    # Made-up scored customers with a missing channel, a missing segment and repeated rows.
+    rows = [
+        ("Mobile", "A", 300.0, 2.0, 40.0),
+        ("Mobile", "A", 100.0, 1.0, None),
+        ("Mobile", "D", 1.0, 0.1, 5.0),
+        ("Offline", "B", 50.0, None, 20.0),
+        (None, "C", 20.0, 0.5, 10.0),
+        ("Desktop", None, None, 0.3, 7.0),
+    ]
+    rows += rows[:2]
+    df = spark.createDataFrame(
+        rows, "order_channel string, cltv_segment string, cltv double, exp_sales_6_month double, exp_average_value double"
+    )
+    got = {(r["order_channel"], r["cltv_segment"]): r for r in channel_segment_summary(df).collect()}
+    pdf = pd.DataFrame(rows, columns=["ch", "seg", "cltv", "y6", "m"])
+    want = pdf.groupby(["ch", "seg"], dropna=False)
+    assert len(got) == want.ngroups
+    for (ch, seg), g in want:
+        key = (None if pd.isna(ch) else ch, None if pd.isna(seg) else seg)
+        r = got[key]
+        assert r["customers"] == len(g)
+        for col, name in [("cltv", "cltv_mean"), ("y6", "exp_sales_6_month_mean"), ("m", "exp_average_value_mean")]:
+            vals = g[col].dropna()
+            assert (r[name] is None) if vals.empty else close(r[name], vals.mean())
+        vals = g["cltv"].dropna()
+        assert (r["cltv_sum"] is None) if vals.empty else close(r["cltv_sum"], vals.sum())
+
+
+def test_channel_mix_adds_up_to_predictive_segments(spark, data_dir):
+    from patronage.plans import predictive as P
+
+    tables = f"{data_dir}/sf0.001"
+    mix = P.run_channel_mix_segments(spark, tables).collect()
+    summary = {r["cltv_segment"]: r["customers"] for r in P.run_predicted_segment_summary(spark, tables).collect()}
+    by_segment = {}
+    for r in mix:
+        by_segment[r["cltv_segment"]] = by_segment.get(r["cltv_segment"], 0) + r["customers"]
+    assert {s: n for s, n in by_segment.items() if s is not None} == {s: n for s, n in summary.items() if n}
+    channels = spark.read.parquet(f"{tables}/customer_channels.parquet")
+    assert {r["order_channel"] for r in mix} <= {r[0] for r in channels.select("order_channel").distinct().collect()}
