@@ -36,14 +36,14 @@ def line_total(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_total", F.col("quantity").cast("double") * F.col("price"))
 
 
-def customer_rollup(clean_lines: DataFrame) -> DataFrame:
-    """Distinct invoice texts, units and revenue per customer.
+def customer_rollup(clean_lines: DataFrame, by: tuple[str, ...] | list[str] = ()) -> DataFrame:
+    """Distinct invoice texts, units and revenue per customer (within ``by``).
 
     The distinct count is planned as a two-level aggregation keyed first by
     (customer, invoice), so one customer with a large share of the lines is
     spread over many tasks before its final count.
     """
-    return clean_lines.groupBy("customer_id").agg(
+    return clean_lines.groupBy(*by, "customer_id").agg(
         F.count_distinct("invoice").alias("total_transaction"),
         F.sum("quantity").cast("bigint").alias("total_unit"),
         F.sum(F.col("quantity").cast("double") * F.col("price")).alias("total_price"),

@@ -1,10 +1,12 @@
 """Historical lifetime-value jobs over the ``invoice_lines`` table."""
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators import cleaning, historical, profiling
-from patronage.operators.segments import check_edges, label_by_edges, quartile_edges
+from patronage.functions.quantiles import exact_quantiles
+from patronage.operators.segments import QUARTILE_PROBS, check_edges, label_by_edges, quartile_edges
 from patronage.plans.workspace import new_run_dir
 from patronage.sources.tables import read_invoice_lines
 
@@ -294,17 +296,54 @@ def invoice_years(clean_lines: DataFrame) -> list[int]:
     return sorted(r["y"] for r in rows if r["y"] is not None)
 
 
-def run_historical_cltv_by_year(spark, tables_dir):
-    clean = _clean(spark, tables_dir)
-    parts = [historical_cltv_for_year(clean, y) for y in invoice_years(clean)]
-    if not parts:
-        return spark.createDataFrame(
+def historical_cltv_by_year(clean_lines: DataFrame, profit: float = historical.DEFAULT_PROFIT) -> DataFrame:
+    """Historical value and segments with each calendar year as its own population.
+
+    One (year, customer) rollup serves every year; each year's N and churn
+    come from one aggregation with a row per year, and all years' exact
+    quartile edges from one shared search over a value column per year (null
+    outside that year), so the passes do not grow with the number of years.
+    """
+    years = invoice_years(clean_lines)
+    if not years:
+        return clean_lines.sparkSession.createDataFrame(
             [], "year int, customer_id bigint, total_transaction bigint, total_price double, cltv double, segment string"
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    rollup = historical.customer_rollup(clean_lines.withColumn("year", F.year("invoice_date").cast("int")), ["year"])
+    rollup = rollup.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        pops = {
+            r["year"]: historical.Population(r["n"], r["repeat"] / r["n"], 1 - r["repeat"] / r["n"])
+            for r in rollup.groupBy("year")
+            .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("total_transaction") > 1).alias("repeat"))
+            .collect()
+        }
+        n, churn = F.lit(None).cast("double"), F.lit(None).cast("double")
+        for y, pop in pops.items():
+            n = F.when(F.col("year") == y, F.lit(float(pop.customers))).otherwise(n)
+            churn = F.when(F.col("year") == y, F.lit(float(pop.churn_rate))).otherwise(churn)
+        aov = F.try_divide(F.col("total_price"), F.col("total_transaction").cast("double"))
+        value = aov * F.try_divide(F.col("total_transaction").cast("double"), n)
+        cltv = F.when(churn != 0, value / churn * (F.col("total_price") * F.lit(float(profit))))
+        scored = rollup.withColumn("cltv", cltv)
+        per_year = scored.select(*[F.when(F.col("year") == y, F.col("cltv")).alias(f"cltv_{y}") for y in years])
+        edges = exact_quantiles(per_year, {f"cltv_{y}": QUARTILE_PROBS for y in years})
+        segment = F.lit(None).cast("string")
+        for y in years:
+            check_edges(edges[f"cltv_{y}"])
+            segment = F.when(F.col("year") == y, label_by_edges(F.col("cltv"), edges[f"cltv_{y}"])).otherwise(segment)
+        out = scored.select(
+            "year", "customer_id", "total_transaction", "total_price", "cltv", segment.alias("segment")
+        )
+        path = f"{new_run_dir(clean_lines.sparkSession, 'historical_cltv_by_year')}/customers"
+        out.write.parquet(path)
+    finally:
+        rollup.unpersist()
+    return clean_lines.sparkSession.read.parquet(path)
+
+
+def run_historical_cltv_by_year(spark, tables_dir):
+    return historical_cltv_by_year(_clean(spark, tables_dir))
 
 
 def run_customer_value_by_country(spark, tables_dir):
