@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm.bpe import bpe_decode, bpe_encode
+from patronage.llm.language import fit_language_dictionaries, identify_language
+from patronage.llm.toxicity import fit_severity, score_severity
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -30,3 +32,25 @@ def bpe_round_trip(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded_text").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def document_language(spark: SparkSession, tables: str) -> DataFrame:
+    """Language of every document, learned from the four fifths of labelled documents that are not held out."""
+    documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    dictionaries = fit_language_dictionaries(documents.where(~held_out))
+    found = identify_language(documents.drop("lang"), dictionaries)
+    return found.select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("language").alias("lang_pred"),
+        F.col("language_margin").alias("score"),
+        F.col("language_accepted").alias("accepted"),
+    )
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Expected severity of every document, from a model fitted to the labelled ones."""
+    documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    model = fit_severity(documents, spark.read.parquet(f"{tables}/labels.parquet"))
+    return score_severity(documents, model).select("doc_id", "severity", "toxic")
