@@ -39,9 +39,16 @@ def fit_language_dictionaries(
     first quarter on. Rows without text or language don't count.
     """
     labelled = df.where(F.col(language).isNotNull() & F.col(text).isNotNull())
-    order = Window.partitionBy(language).orderBy(F.xxhash64(key), key)
+    counts = labelled.groupBy(language).count().orderBy(F.desc("count"), language).collect()
+    if not counts:
+        return {}
+    # Keys that hash low enough for a place among the lowest; the rest needn't be shuffled.
+    share = F.create_map(*(F.lit(x) for name, n in counts for x in (name, min(1.0, 4 * samples / n))))
+    low = F.pmod(F.xxhash64(key), F.lit(1_000_000)) < share[F.col(language)] * 1_000_000
+    order = Window.partitionBy(language).orderBy(F.pmod(F.xxhash64(key), F.lit(1_000_000)), key)
     chosen = (
-        labelled.select(key, language)
+        labelled.where(low)
+        .select(key, language)
         .withColumn("_place", F.row_number().over(order))
         .where(F.col("_place") <= samples)
         .select(F.col(key).alias("_key"))
@@ -58,7 +65,6 @@ def fit_language_dictionaries(
     pieces: dict[str, list[str]] = {}
     for name, sample in rows:
         pieces.setdefault(name, []).append(sample)
-    counts = labelled.groupBy(language).count().orderBy(F.desc("count"), language).collect()
     return {name: "\n".join(pieces[name]).encode() for name, _ in counts}
 
 

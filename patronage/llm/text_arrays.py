@@ -69,17 +69,22 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = WHITES
 
 
 def word_hashes(
-    data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = WHITESPACE
+    data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = WHITESPACE, prefixes: tuple[int, ...] = ()
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash of every word with A-Z taken as a-z, each row's first word, and the words' byte bounds.
 
     A word's hash is a polynomial over its bytes, read off one running sum for
-    the whole slice, so no word is ever cut out as an object.
+    the whole slice, so no word is ever cut out as an object. With ``prefixes`` the
+    hashes have a column for the whole word and one for its first so many bytes each.
     """
     starts, ends = word_bounds(data, offsets, gaps)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_CODES[data] * _power("up", _MULTIPLIER, len(data)), out=sums[1:])
-    hashes = mixed((sums[ends] - sums[starts]) * _power("down", _INVERSE, len(data))[starts])
+    back = _power("down", _INVERSE, len(data))[starts]
+    hashes = mixed((sums[ends] - sums[starts]) * back)
+    if prefixes:
+        parts = [mixed((sums[np.minimum(starts + n, ends)] - sums[starts]) * back + np.uint64(n)) for n in prefixes]
+        hashes = np.stack([hashes, *parts], axis=1)
     return hashes, np.searchsorted(starts, offsets), starts, ends
 
 

@@ -3,7 +3,8 @@
 A text has a grade from 0 (clean) upwards. One weighted sum over the text's
 telling words serves all grades: the chance of grade k or worse is
 sigmoid(sum - threshold k), with rising thresholds. The expected grade is the sum of
-these chances.
+these chances. Features are whole words and word beginnings, so inflected and
+compounded forms of an insult count too.
 """
 
 from __future__ import annotations
@@ -19,13 +20,15 @@ from pyspark.sql import functions as F
 from patronage.llm.arrow_columns import with_computed_columns
 from patronage.llm.text_arrays import NON_WORD, text_bytes, text_slices, word_hashes
 
-#: A word is telling if its share among toxic rows differs from that among others by so many standard errors.
-TELLING = 4.0
+#: A feature is telling if its share among toxic rows exceeds that among others by so many standard errors.
+TELLING = 6.0
+#: Lengths in bytes of the word beginnings that are features besides whole words.
+BEGINNINGS = (4, 5, 6, 7, 8)
 
 
 @dataclass(frozen=True)
 class SeverityModel:
-    """Telling words (sorted hashes) with their weights, and a threshold for each grade above 0."""
+    """Telling features (sorted hashes) with their weights, and a threshold for each grade above 0."""
 
     words: np.ndarray
     weights: np.ndarray
@@ -40,11 +43,18 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def _word_counts(rows: pa.RecordBatch, text: str, words: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, word hash (or its place among ``words``) and count of each distinct word of each row."""
+def _word_counts(
+    rows: pa.RecordBatch, text: str, words: np.ndarray | None
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, feature hash (or its place among ``words``) and weight of each distinct feature of each row.
+
+    The weight is the logarithm of 1 plus the feature's count per thousand words.
+    """
     data, offsets = text_bytes(rows.column(text))
-    hashes, bounds, _, _ = word_hashes(data, offsets, NON_WORD)
-    row = np.repeat(np.arange(rows.num_rows), np.diff(bounds))
+    hashes, bounds, _, _ = word_hashes(data, offsets, NON_WORD, BEGINNINGS)
+    sizes = np.diff(bounds)
+    row = np.repeat(np.arange(rows.num_rows), sizes * hashes.shape[1])
+    hashes = hashes.ravel()
     if words is not None:
         likely = np.zeros(1 << 16, bool)
         likely[(words & np.uint64(0xFFFF)).astype(np.int64)] = True
@@ -55,7 +65,8 @@ def _word_counts(rows: pa.RecordBatch, text: str, words: np.ndarray | None) -> t
     order = np.lexsort((hashes, row))
     row, hashes = row[order], hashes[order]
     first = np.flatnonzero(np.concatenate([[True], (row[1:] != row[:-1]) | (hashes[1:] != hashes[:-1])])) if len(row) else np.zeros(0, np.int64)
-    return row[first], hashes[first], np.diff(np.append(first, len(row)))
+    row, counts = row[first], np.diff(np.append(first, len(row))) if len(row) else first
+    return row, hashes[first], np.log1p(1000 * counts / np.maximum(sizes[row], 1))
 
 
 def fit_severity(
@@ -71,8 +82,8 @@ def fit_severity(
     """Fit the model to at most ``max_rows`` labelled rows, those whose keys hash lowest.
 
     ``label`` holds grades from 0 on. If it only says 0 or 1, the rows with 1 are
-    spread over the grades 1 to ``grades`` - 1 in equal parts, by how large a share
-    of their text is words typical of such rows. Rows without label or text are left
+    spread over the grades 1 to ``grades`` - 1 in equal parts, by how much of their
+    text is telling features. Rows without label or text are left
     out. With no row above grade 0 the model has no thresholds, and all severities are 0.
     """
     chosen = (
@@ -97,34 +108,33 @@ def fit_severity(
     if not toxic:
         return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.zeros(0))
     seen = sample.mapInArrow(words_of, "word long, toxic long").groupBy("word").agg(F.sum("toxic").alias("t"), F.count("*").alias("n"))
+    toxic_share, clean_share = F.col("t") / toxic, (F.col("n") - F.col("t")) / max(clean, 1)
     share = F.col("n") / (toxic + clean)
     error = F.sqrt(share * (1 - share) * (1 / toxic + 1 / max(clean, 1)) + 1e-9)
-    lead = (F.col("t") / toxic - (F.col("n") - F.col("t")) / max(clean, 1)) / error
-    telling = seen.where(F.col("n") >= 3).select("word", lead.alias("lead")).where(F.abs("lead") >= TELLING)
-    found = telling.orderBy(F.desc(F.abs("lead")), "word").limit(max_words).collect()
-    found = sorted((int(w) % (1 << 64), x) for w, x in found)
-    words = np.array([w for w, _ in found], np.uint64)
-    typical = np.array([x > 0 for _, x in found], bool)
+    lead = (toxic_share - clean_share) / error
+    telling = seen.where((F.col("n") >= 3) & (lead >= TELLING) & (toxic_share >= 3 * clean_share))
+    found = telling.select("word", lead.alias("lead")).orderBy(F.desc("lead"), "word").limit(max_words).collect()
+    words = np.array(sorted(int(w) % (1 << 64) for w, _ in found), np.uint64)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "_text"):
-                row, place, count = _word_counts(part, "_text", words)
-                edges = np.searchsorted(row, np.arange(part.num_rows + 1)).astype(np.int32)
-                lists = [pa.ListArray.from_arrays(pa.array(edges), pa.array(x.astype(np.int32))) for x in (place, count)]
-                size = np.diff(text_bytes(part.column("_text"))[1])
-                yield pa.RecordBatch.from_arrays([part.column("_grade"), *lists, pa.array(size)], names=["grade", "place", "count", "size"])
+                row, place, weight = _word_counts(part, "_text", words)
+                edges = pa.array(np.searchsorted(row, np.arange(part.num_rows + 1)).astype(np.int32))
+                places = pa.ListArray.from_arrays(edges, pa.array(place.astype(np.int32)))
+                weights = pa.ListArray.from_arrays(edges, pa.array(weight))
+                yield pa.RecordBatch.from_arrays([part.column("_grade"), places, weights], names=["grade", "place", "weight"])
 
-    taken = sample.mapInArrow(features, "grade int, place array<int>, count array<int>, size long").toPandas()
+    taken = sample.mapInArrow(features, "grade int, place array<int>, weight array<double>").toPandas()
     grade = taken["grade"].to_numpy(np.int64)
     x = np.zeros((len(taken), len(words)))
-    for i, (place, count) in enumerate(zip(taken["place"], taken["count"])):
-        x[i, place] = count
+    for i, (place, weight) in enumerate(zip(taken["place"], taken["weight"])):
+        x[i, place] = weight
     if grade.max() == 1 and grades > 2:
-        rate = x[:, typical].sum(1) / np.maximum(taken["size"].to_numpy(), 1)
-        inner = np.quantile(rate[grade == 1], np.arange(1, grades - 1) / (grades - 1))
-        grade = np.where(grade == 1, 1 + np.searchsorted(inner, rate), 0)
-    return SeverityModel(words, *fit_cumulative_link(np.log1p(x), grade))
+        held = x.sum(1)
+        inner = np.quantile(held[grade == 1], np.arange(1, grades - 1) / (grades - 1))
+        grade = np.where(grade == 1, 1 + np.searchsorted(inner, held), 0)
+    return SeverityModel(words, *fit_cumulative_link(x, grade))
 
 
 def fit_cumulative_link(x: np.ndarray, grade: np.ndarray, penalty: float = 1e-3, steps: int = 1500) -> tuple[np.ndarray, np.ndarray]:
@@ -163,8 +173,8 @@ def score_severity(df: DataFrame, model: SeverityModel, text: str = "text", reje
 
     def score(rows: pa.RecordBatch) -> list[pa.Array]:
         fitted = shared.value
-        row, place, count = _word_counts(rows, text, fitted.words)
-        sums = np.bincount(row, fitted.weights[place.astype(np.int64)] * np.log1p(count), rows.num_rows) if len(row) else np.zeros(rows.num_rows)
+        row, place, weight = _word_counts(rows, text, fitted.words)
+        sums = np.bincount(row, fitted.weights[place.astype(np.int64)] * weight, rows.num_rows)
         chances = fitted.chances(sums)
         toxic = chances[:, 0] >= reject_from if chances.shape[1] else np.zeros(rows.num_rows, bool)
         return [pa.array(chances.sum(1)), pa.array(toxic)]
