@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from patronage.llm.bpe import bpe_decode, bpe_encode
 from patronage.llm.language import fit_language_dictionaries, identify_language
+from patronage.llm.lines import remove_repeated_lines
 from patronage.llm.toxicity import fit_severity, score_severity
 
 
@@ -54,3 +55,9 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     model = fit_severity(documents, spark.read.parquet(f"{tables}/labels.parquet"))
     return score_severity(documents, model).select("doc_id", "severity", "toxic")
+
+
+def line_dedup(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the lines that earlier lines of the corpus repeat."""
+    documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    return remove_repeated_lines(documents)
