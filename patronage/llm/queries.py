@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from patronage.llm.bpe import bpe_decode, bpe_encode
 from patronage.llm.language import fit_language_dictionaries, identify_language
 from patronage.llm.lines import remove_repeated_lines
+from patronage.llm.near_duplicates import near_duplicate_groups
 from patronage.llm.toxicity import fit_severity, score_severity
 
 
@@ -61,3 +62,9 @@ def line_dedup(spark: SparkSession, tables: str) -> DataFrame:
     """Every document without the lines that earlier lines of the corpus repeat."""
     documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     return remove_repeated_lines(documents)
+
+
+def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Group of every document under links of 85 % common three-word shingles."""
+    documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    return near_duplicate_groups(documents, words=3, percent=85)
