@@ -28,7 +28,7 @@ from patronage.llm.text_arrays import mixed, shingle_hashes, text_bytes, word_ha
 TREES, DEPTH = 8, 8
 HASHES = TREES * DEPTH
 #: Members up to which a region is compared in full; typical members that a larger one is compared with; sorted neighbours.
-LEAF, TYPICAL, NEIGHBOURS = 24, 4, 3
+LEAF, TYPICAL, NEIGHBOURS = 24, 12, 4
 #: Sorted rows that are looked at together.
 WINDOW_ROWS = 1 << 15
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 62, HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm.bpe import bpe_decode, bpe_encode
+from patronage.llm.contamination import find_contamination
 from patronage.llm.language import fit_language_dictionaries, identify_language
 from patronage.llm.lines import remove_repeated_lines
 from patronage.llm.near_duplicates import near_duplicate_groups
@@ -68,3 +69,9 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Group of every document under links of 85 % common three-word shingles."""
     documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     return near_duplicate_groups(documents, words=3, percent=85)
+
+
+def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document that gives away benchmark items, with the items."""
+    documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    return find_contamination(documents, spark.read.parquet(f"{tables}/benchmark.parquet"))
