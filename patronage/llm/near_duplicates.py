@@ -185,7 +185,10 @@ def region_pairs(values: np.ndarray, tree: np.ndarray, least: int) -> tuple[np.n
             regions += [(a, b, depth + 1) for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()) if b - a > 1]
     if not out:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    return tuple(np.concatenate(x) for x in zip(*out))
+    left, right, agree = (np.concatenate(x) for x in zip(*out))
+    # Typical members stay the same through several depths.
+    _, once = np.unique(np.minimum(left, right) * len(values) + np.maximum(left, right), return_index=True)
+    return left[once], right[once], agree[once]
 
 
 def _confirmed_groups(candidates: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
