@@ -17,6 +17,7 @@ from patronage.llm.contamination import find_contamination
 from patronage.llm.language import fit_language_dictionaries, identify_language
 from patronage.llm.lines import remove_repeated_lines
 from patronage.llm.near_duplicates import near_duplicate_groups
+from patronage.llm.passages import shared_passages
 from patronage.llm.toxicity import fit_severity, score_severity
 
 
@@ -75,3 +76,9 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
     """Every document that gives away benchmark items, with the items."""
     documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     return find_contamination(documents, spark.read.parquet(f"{tables}/benchmark.parquet"))
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Passages of 50 words or more that repeat one of an earlier document."""
+    documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    return shared_passages(documents)
