@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from patronage.llm.bpe import bpe_decode, bpe_encode
 from patronage.llm.contamination import find_contamination
 from patronage.llm.language import fit_language_dictionaries, identify_language
+from patronage.llm.licenses import scan_licenses
 from patronage.llm.lines import remove_repeated_lines
 from patronage.llm.near_duplicates import near_duplicate_groups
 from patronage.llm.passages import shared_passages
@@ -82,3 +83,9 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Passages of 50 words or more that repeat one of an earlier document."""
     documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     return shared_passages(documents)
+
+
+def license_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """Every licence notice of every document."""
+    documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
+    return scan_licenses(documents)
