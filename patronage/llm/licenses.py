@@ -24,9 +24,9 @@ from patronage.llm.license_wordings import wordings
 from patronage.llm.text_arrays import text_slices
 
 #: What a sentence must hold to be looked at.
-SIGNS = r"(?i)licen[cs]|copyright|warrant|redistribut|permission|public domain"
+SIGNS = r"(?i)licen[cs]|copyright|warrant|redistribut|permission|public domain|creative commons|\b(?:[al]?gpl|mpl|cc0|cc by)\b"
 _SIGN = re.compile(SIGNS)
-_SENTENCE = re.compile(r"[^\n]+?(?:[.!?:](?=\s+[A-Z\"(])|(?=\n)|$)")
+_SENTENCE = re.compile(r"[^\n]+?(?:[.!?](?=\s+[A-Z\"(])|(?=\n)|$)")
 _WORD = re.compile(r"[\w.\-/]*\w")
 #: Sentences without a sign that may stand between two of one block.
 GAP = 2
