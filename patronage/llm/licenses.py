@@ -38,7 +38,7 @@ def scan_licenses(
     df: DataFrame,
     key: str = "doc_id",
     text: str = "text",
-    min_saving: float = 0.3,
+    min_saving: float = 0.15,
     min_wording: float = 0.8,
     known: dict[str, list[str]] | None = None,
 ) -> DataFrame:

@@ -12,7 +12,7 @@ def scanner():
 
 
 def names(scanner, text):
-    return [n[0] for n in scanner.notices(text, 0.3, 0.8)]
+    return [n[0] for n in scanner.notices(text, 0.15, 0.8)]
 
 
 def test_every_wording_is_named(scanner):
