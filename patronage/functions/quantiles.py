@@ -201,7 +201,7 @@ def exact_quantiles(
     columns: Mapping[str, Sequence[float]],
     *,
     accuracy: int = 10000,
-    collect_limit: int = 100_000,
+    collect_limit: int = 5_000,
 ) -> dict[str, list[float | None]]:
     """Exact linearly interpolated percentiles for several columns at once.
 

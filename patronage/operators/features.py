@@ -93,7 +93,11 @@ def lifetime_features(df: DataFrame, analysis: dt.date | None = None) -> DataFra
 
 
 def prepare_cltv_features(
-    channels: DataFrame, analysis: dt.date | None = None, limits=None, keep: tuple[str, ...] = ()
+    channels: DataFrame,
+    analysis: dt.date | None = None,
+    limits=None,
+    keep: tuple[str, ...] = (),
+    repeat_only: bool = False,
 ) -> tuple[DataFrame, dt.date | None]:
     """The predictive job's model input and its analysis date.
 
@@ -101,6 +105,8 @@ def prepare_cltv_features(
     rows without valid first and last order dates, analysis date = latest
     remaining last order + 2 days (unless given), features, frequency > 1.
     Columns named in ``keep`` are carried along unchanged after the features.
+    With ``repeat_only`` the same rows stay, and their frequency then leaves out
+    the first order.
     """
     capped = cap_outliers(channels, limits)
     kept = drop_zero_spend(capped).where(
@@ -110,19 +116,14 @@ def prepare_cltv_features(
         analysis = analysis_date(kept)
     feats = kept.select(*feature_columns(analysis), *[F.col(c) for c in keep])
     freq = F.col("frequency")
-    return feats.where((freq > 1) & ~F.isnan(freq)), analysis
+    feats = feats.where((freq > 1) & ~F.isnan(freq))
+    return (feats.withColumn("frequency", freq - 1) if repeat_only else feats), analysis
 
 
 def cltv_features(channels: DataFrame, analysis: dt.date | None = None) -> DataFrame:
     return prepare_cltv_features(channels, analysis)[0]
 
 
-def model_rows(features: DataFrame) -> Column:
-    """Rows the purchase model accepts: whole frequency, 0 <= recency <= age."""
-    x, tx, t = F.col("frequency"), F.col("recency_cltv_week"), F.col("T_weekly")
-    return F.coalesce(is_whole(x) & (x >= 0) & (tx >= 0) & (tx <= t), F.lit(False))
-
-
 # Rules of the predictive job's input, in reporting order.
 BAD_DATE, MISSING_VALUE, BAD_COUNT, DATE_ORDER, REPEATED_KEY = (
     "bad_date",
@@ -152,6 +153,11 @@ def row_violations(df: DataFrame) -> Column:
     )
 
 
+def rows_breaking_rules(df: DataFrame) -> DataFrame:
+    """Every row that breaks a rule by itself, with those rules; repeated keys don't count."""
+    return df.withColumn("reasons", row_violations(df)).where(F.size("reasons") > 0)
+
+
 def violating_rows(df: DataFrame) -> DataFrame:
     """Every row that breaks a rule, with the array of rules it breaks.
 

@@ -15,6 +15,7 @@ share it.
 from __future__ import annotations
 
 import itertools
+import warnings
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -228,7 +229,11 @@ def minimize_many(
             sums = stencil_sums(rows, [s.problem for s in active], [s.points() for s in active])
             for s, total in zip(active, sums):
                 s.update(total)
-        return [s.outcome() for s in searches]
+        outcomes = [s.outcome() for s in searches]
+        for outcome in outcomes:
+            if outcome.rows and not outcome.converged:
+                warnings.warn(f"a fit stopped after {outcome.iterations} passes without converging; its parameters may be off")
+        return outcomes
     finally:
         rows.unpersist()
 

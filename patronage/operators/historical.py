@@ -102,12 +102,6 @@ def value_metrics(rollup: DataFrame, pop: Population, profit: float = DEFAULT_PR
     )
 
 
-def historical_cltv(clean_lines: DataFrame, profit: float = DEFAULT_PROFIT) -> DataFrame:
-    """Rollup plus the derived metrics, without segments."""
-    rollup = customer_rollup(clean_lines)
-    return value_metrics(rollup, population(rollup), profit)
-
-
 def country_value_summary(clean_lines: DataFrame, profit: float = DEFAULT_PROFIT) -> DataFrame:
     """Historical value with each country of the invoices as its own population.
 

@@ -89,11 +89,6 @@ def describe_numeric(df: DataFrame, columns: list[str], *, approximate: bool = F
     return stats.select(F.inline(F.array(*entries)))
 
 
-def numeric_columns(df: DataFrame) -> list[str]:
-    numeric = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
-    return [f.name for f in df.schema.fields if isinstance(f.dataType, numeric)]
-
-
 def column_info(df: DataFrame) -> DataFrame:
     """Position, name, Spark type name and non-missing count of each column."""
     counts = df.agg(*[F.count_if(~is_missing(df, c)).alias(f"n{i}") for i, c in enumerate(df.columns)])

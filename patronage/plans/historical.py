@@ -1,13 +1,12 @@
 """Historical lifetime-value jobs over the ``invoice_lines`` table."""
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators import cleaning, historical, profiling
 from patronage.functions.quantiles import exact_quantiles
-from patronage.operators.segments import QUARTILE_PROBS, check_edges, label_by_edges, quartile_edges
-from patronage.plans.workspace import new_run_dir
+from patronage.operators.segments import QUARTILE_PROBS, check_edges, label_by_edges
+from patronage.plans.workspace import new_run_dir, written
 from patronage.sources.tables import read_invoice_lines
 
 # Clean invoice lines, as a DuckDB view definition over ``invoice_lines``.
@@ -164,10 +163,20 @@ def _clean(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cleaning.clean_invoice_lines(read_invoice_lines(spark, tables_dir))
 
 
+def historical_cltv(clean_lines: DataFrame, profit: float = historical.DEFAULT_PROFIT) -> DataFrame:
+    """Rollup plus the derived metrics, without segments.
+
+    The rollup is written once. The population figures, the values and any
+    segment edges all follow from that table, so the lines are read once and a
+    value can't differ between the search for the edges and the labels.
+    """
+    rollup = written(historical.customer_rollup(clean_lines), "customer_rollup")
+    return historical.value_metrics(rollup, historical.population(rollup), profit)
+
+
 def historical_cltv_run(lines: DataFrame, profit: float = historical.DEFAULT_PROFIT) -> DataFrame:
     """Clean, roll up, score and segment: one row per customer of the clean lines."""
-    scored = historical.historical_cltv(cleaning.clean_invoice_lines(lines), profit)
-    return historical.historical_segments(scored)
+    return historical.historical_segments(historical_cltv(cleaning.clean_invoice_lines(lines), profit))
 
 
 def write_customer_table(df: DataFrame, path: str) -> DataFrame:
@@ -228,11 +237,17 @@ def run_repeat_and_churn(spark, tables_dir):
 
 
 def _metric(spark, tables_dir, name):
-    return historical.historical_cltv(_clean(spark, tables_dir)).select("customer_id", name)
+    return historical_cltv(_clean(spark, tables_dir)).select("customer_id", name)
+
+
+def _metric_without_population(spark, tables_dir, name):
+    """A metric that needs neither the number of customers nor churn: one lazy aggregation."""
+    rollup = historical.customer_rollup(_clean(spark, tables_dir))
+    return historical.value_metrics(rollup, historical.Population(0, None, None)).select("customer_id", name)
 
 
 def run_average_order_value(spark, tables_dir):
-    return _metric(spark, tables_dir, "average_order_value")
+    return _metric_without_population(spark, tables_dir, "average_order_value")
 
 
 def run_purchase_frequency(spark, tables_dir):
@@ -240,7 +255,7 @@ def run_purchase_frequency(spark, tables_dir):
 
 
 def run_profit_margin(spark, tables_dir):
-    return _metric(spark, tables_dir, "profit_margin")
+    return _metric_without_population(spark, tables_dir, "profit_margin")
 
 
 def run_customer_value(spark, tables_dir):
@@ -268,82 +283,61 @@ def run_top_historical_cltv(spark, tables_dir):
 
 def run_approx_quantile_segments(spark, tables_dir):
     """Historical segments cut at approximate quartile edges (single sketch pass)."""
-    scored = historical.historical_cltv(_clean(spark, tables_dir))
+    scored = historical_cltv(_clean(spark, tables_dir))
     return historical.historical_segments(scored, approximate=True).select(
         "customer_id", "cltv", "segment"
     )
 
 
-def historical_cltv_for_year(clean_lines: DataFrame, year: int, profit=historical.DEFAULT_PROFIT):
-    """Historical value of one calendar year of clean lines, as its own job."""
-    lines = clean_lines.where(F.year("invoice_date") == F.lit(year))
-    scored = historical.historical_cltv(lines, profit)
-    edges = quartile_edges(scored, "cltv")
-    check_edges(edges)
-    return scored.select(
-        F.lit(year).cast("int").alias("year"),
-        "customer_id",
-        "total_transaction",
-        "total_price",
-        "cltv",
-        label_by_edges(F.col("cltv"), edges).alias("segment"),
-    )
-
-
-def invoice_years(clean_lines: DataFrame) -> list[int]:
-    """Calendar years present in the lines; few, as the time span is bounded."""
-    rows = clean_lines.select(F.year("invoice_date").alias("y")).distinct().collect()
-    return sorted(r["y"] for r in rows if r["y"] is not None)
-
-
-def historical_cltv_by_year(clean_lines: DataFrame, profit: float = historical.DEFAULT_PROFIT) -> DataFrame:
+def historical_cltv_by_year(
+    clean_lines: DataFrame, path: str, profit: float = historical.DEFAULT_PROFIT, years: list[int] | None = None
+) -> DataFrame:
     """Historical value and segments with each calendar year as its own population.
 
+    The result is written to ``path``, partitioned by year, and read back. With
+    ``years``, only those are computed and replaced, and the other years in
+    ``path`` stay as they are.
+
     One (year, customer) rollup serves every year; each year's N and churn
     come from one aggregation with a row per year, and all years' exact
     quartile edges from one shared search over a value column per year (null
     outside that year), so the passes do not grow with the number of years.
     """
-    years = invoice_years(clean_lines)
-    if not years:
-        return clean_lines.sparkSession.createDataFrame(
-            [], "year int, customer_id bigint, total_transaction bigint, total_price double, cltv double, segment string"
-        )
-    rollup = historical.customer_rollup(clean_lines.withColumn("year", F.year("invoice_date").cast("int")), ["year"])
-    rollup = rollup.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        pops = {
-            r["year"]: historical.Population(r["n"], r["repeat"] / r["n"], 1 - r["repeat"] / r["n"])
-            for r in rollup.groupBy("year")
-            .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("total_transaction") > 1).alias("repeat"))
-            .collect()
-        }
-        n, churn = F.lit(None).cast("double"), F.lit(None).cast("double")
-        for y, pop in pops.items():
-            n = F.when(F.col("year") == y, F.lit(float(pop.customers))).otherwise(n)
-            churn = F.when(F.col("year") == y, F.lit(float(pop.churn_rate))).otherwise(churn)
-        aov = F.try_divide(F.col("total_price"), F.col("total_transaction").cast("double"))
-        value = aov * F.try_divide(F.col("total_transaction").cast("double"), n)
-        cltv = F.when(churn != 0, value / churn * (F.col("total_price") * F.lit(float(profit))))
-        scored = rollup.withColumn("cltv", cltv)
-        per_year = scored.select(*[F.when(F.col("year") == y, F.col("cltv")).alias(f"cltv_{y}") for y in years])
-        edges = exact_quantiles(per_year, {f"cltv_{y}": QUARTILE_PROBS for y in years})
-        segment = F.lit(None).cast("string")
-        for y in years:
+    spark = clean_lines.sparkSession
+    if years is not None:
+        clean_lines = clean_lines.where(F.year("invoice_date").isin(list(years)))
+    rollup = written(
+        historical.customer_rollup(clean_lines.withColumn("year", F.year("invoice_date").cast("int")), ["year"]),
+        "yearly_rollup",
+    )
+    pops = {
+        r["year"]: historical.Population(r["n"], r["repeat"] / r["n"], 1 - r["repeat"] / r["n"])
+        for r in rollup.groupBy("year")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("total_transaction") > 1).alias("repeat"))
+        .collect()
+    }
+    n, churn = F.lit(None).cast("double"), F.lit(None).cast("double")
+    for y, pop in pops.items():
+        n = F.when(F.col("year") == y, F.lit(float(pop.customers))).otherwise(n)
+        churn = F.when(F.col("year") == y, F.lit(float(pop.churn_rate))).otherwise(churn)
+    aov = F.try_divide(F.col("total_price"), F.col("total_transaction").cast("double"))
+    value = aov * F.try_divide(F.col("total_transaction").cast("double"), n)
+    cltv = F.when(churn != 0, value / churn * (F.col("total_price") * F.lit(float(profit))))
+    scored = rollup.withColumn("cltv", cltv)
+    segment = F.lit(None).cast("string")
+    if pops:
+        per_year = scored.select(*[F.when(F.col("year") == y, F.col("cltv")).alias(f"cltv_{y}") for y in pops])
+        edges = exact_quantiles(per_year, {f"cltv_{y}": QUARTILE_PROBS for y in pops})
+        for y in pops:
             check_edges(edges[f"cltv_{y}"])
             segment = F.when(F.col("year") == y, label_by_edges(F.col("cltv"), edges[f"cltv_{y}"])).otherwise(segment)
-        out = scored.select(
-            "year", "customer_id", "total_transaction", "total_price", "cltv", segment.alias("segment")
-        )
-        path = f"{new_run_dir(clean_lines.sparkSession, 'historical_cltv_by_year')}/customers"
-        out.write.parquet(path)
-    finally:
-        rollup.unpersist()
-    return clean_lines.sparkSession.read.parquet(path)
+    out = scored.select("year", "customer_id", "total_transaction", "total_price", "cltv", segment.alias("segment"))
+    out.write.partitionBy("year").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    return spark.read.schema(out.schema).parquet(path).select(out.columns)
 
 
 def run_historical_cltv_by_year(spark, tables_dir):
-    return historical_cltv_by_year(_clean(spark, tables_dir))
+    return historical_cltv_by_year(_clean(spark, tables_dir), new_run_dir(spark, "historical_cltv_by_year"))
 
 
 def run_customer_value_by_country(spark, tables_dir):

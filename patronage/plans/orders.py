@@ -3,6 +3,8 @@ per-customer summary, and the shape and missing-value reports of all inputs."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -86,7 +88,7 @@ def dedup_order_feed(orders: DataFrame) -> DataFrame:
     """Keep the earliest delivery of each order.
 
     A grouped ``min_by`` is a hash aggregation with a map-side partial step,
-    so re-delivered orders collapse before the shuffle and no sort is needed.
+    so re-delivered orders of one task collapse before the shuffle.
     """
     cols = [F.col(c) for c in CHANNEL_ORDERS.fieldNames()]
     first = orders.groupBy("order_id").agg(F.min_by(F.struct(*cols), F.col("arrived_at")).alias("o"))
@@ -206,6 +208,7 @@ class OrderSummaryStore:
         self.tables = VersionedTables(spark, root)
         self.rows = BucketedTable(self.tables, "summary", ["master_id"], SUMMARY_SCHEMA, buckets)
         self.spark = spark
+        self.applied = f"{self.tables.root}/data/applied"
 
     def initialize(self, channels: DataFrame) -> None:
         if self.tables.latest() is not None:
@@ -226,14 +229,22 @@ class OrderSummaryStore:
     def merge(self, orders: DataFrame) -> bool:
         """Merge a batch of order events; returns False when nothing was new."""
         version, tables = self._state()
-        once = dedup_order_feed(orders)
-        applied = self.tables.read(tables["applied"], "order_id bigint")
-        new = once if applied is None else once.join(applied, "order_id", "left_anti")
+        new = once = dedup_order_feed(orders)
+        if tables["applied"]:
+            # Every merge adds a folder of ids, and they are read as one table with dates as partitions.
+            reader = self.spark.read.schema("order_id bigint, order_date date, merge string")
+            applied = reader.option("basePath", self.applied).parquet(*tables["applied"])
+            # Deliveries of an order share its date, so only the batch's own dates are read.
+            first, last = orders.agg(F.min(F.to_date("order_ts")), F.max(F.to_date("order_ts"))).first()
+            applied = applied.where(F.col("order_date").between(F.lit(first), F.lit(last)) | F.col("order_date").isNull())
+            new = once.join(applied.select("order_id"), "order_id", "left_anti")
         new_path = self.tables.write("orders", new)
         new = self.spark.read.schema(CHANNEL_ORDERS).parquet(new_path)
         if new.isEmpty():
             return False
-        ids_path = self.tables.write("applied", new.select("order_id"))
+        ids_path = f"{self.applied}/merge={uuid.uuid4().hex}"
+        ids = new.select("order_id", F.to_date("order_ts").alias("order_date"))
+        ids.write.partitionBy("order_date").parquet(ids_path)
         # Only the summary buckets of customers with new orders are rewritten.
         paths = self.rows.upsert(tables["summary"], order_deltas(new), apply_deltas)
         self.tables.commit(version + 1, {"summary": paths, "applied": tables["applied"] + [ids_path]})

@@ -12,16 +12,17 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.operators import bgnbd, features, fitting, gamma_gamma, outliers, profiling, valuation
-from patronage.operators.historical import segment_summary
+from patronage.operators.cleaning import clean_invoice_lines
+from patronage.operators.historical import customer_rollup, segment_summary
 from patronage.operators.segments import quartile_segments
 from patronage.plans.orders import dedup_order_feed
-from patronage.plans.workspace import new_run_dir
+from patronage.plans.workspace import new_run_dir, written
 from patronage.schemas import CAPPED_COLUMNS, CUSTOMER_CHANNELS
-from patronage.sources.tables import read_channel_orders, read_customer_channels
+from patronage.sources.tables import read_channel_orders, read_customer_channels, read_invoice_lines
 
 # Parameters of the published CD-retailer example, used when scoring without a fit.
 EXAMPLE_BGNBD = bgnbd.BgNbdParams(r=0.243, alpha=4.414, a=0.793, b=2.426)
@@ -284,18 +285,23 @@ def _feature_cols():
 
 
 def score(feats: DataFrame, bg: bgnbd.BgNbdParams, gg: gamma_gamma.GammaGammaParams) -> DataFrame:
-    """Forecasts, expected spend and six-month discounted value per feature row."""
+    """Forecasts, expected spend and six-month discounted value per feature row.
+
+    Rows that either model's fit leaves out (fractional frequency, recency
+    outside 0 to age, spend not above 0 or missing) get nulls in all four columns.
+    """
     x, tx, T, m = _feature_cols()
     scored = valuation.add_discounted_value(
         feats, bg, gg, extra_horizons={"exp_sales_3_month": 12.0, "exp_sales_6_month": 24.0}
     )
-    bg_ok = F.coalesce(bgnbd.valid_inputs(x, tx, T), F.lit(False))
-    return scored.withColumns(
-        {
-            "exp_average_value": F.when(bg_ok, gamma_gamma.expected_average_value(gg, x, m)),
-            "cltv": F.when(bg_ok, F.col("cltv")),
-        }
-    ).select(*feats.columns, *PREDICTED_COLUMNS)
+    scored = scored.withColumn("exp_average_value", gamma_gamma.expected_average_value(gg, x, m))
+    usable = in_both_fits()
+    return scored.select(*feats.columns, *[F.when(usable, F.col(c)).alias(c) for c in PREDICTED_COLUMNS])
+
+
+def in_both_fits() -> Column:
+    x, tx, T, m = _feature_cols()
+    return F.coalesce(bgnbd.valid_inputs(x, tx, T), F.lit(False)) & (gamma_gamma.valid_weight(x, m) > 0)
 
 
 def fit_models(feats: DataFrame, bgnbd_penalizer: float, gamma_gamma_penalizer: float):
@@ -310,13 +316,9 @@ def fit_models(feats: DataFrame, bgnbd_penalizer: float, gamma_gamma_penalizer:
         F.when(F.coalesce(bgnbd.valid_inputs(x, tx, T), F.lit(False)), F.lit(1.0)).otherwise(F.lit(0.0)).alias("_wb"),
         gamma_gamma.valid_weight(x, m).alias("_wg"),
     )
-    grouped = (
-        rows.where((F.col("_wb") > 0) | (F.col("_wg") > 0))
-        .groupBy("x", "tx_s", "T_s", "m")
-        .agg(F.sum("_wb").alias("_wb"), F.sum("_wg").alias("_wg"))
-    )
+    # Spend makes nearly every row distinct, so grouping equal ones would shuffle all for nothing.
     bg_out, gg_out = fitting.minimize_many(
-        grouped,
+        rows.where((F.col("_wb") > 0) | (F.col("_wg") > 0)),
         [bgnbd.problem(bgnbd_penalizer, "_wb"), gamma_gamma.problem(gamma_gamma_penalizer, "_wg")],
     )
     return bgnbd.params_from(bg_out, scale), bg_out, gamma_gamma.GammaGammaParams(*gg_out.params), gg_out
@@ -408,8 +410,10 @@ def run_frequency_calibration(spark, tables_dir):
 # Fitting and the whole predictive job.
 
 
-def persisted_features(channels: DataFrame, analysis: dt.date | None = None, keep: tuple[str, ...] = ()):
-    feats, analysis = features.prepare_cltv_features(channels, analysis, keep=keep)
+def persisted_features(
+    channels: DataFrame, analysis: dt.date | None = None, keep: tuple[str, ...] = (), repeat_only: bool = False
+):
+    feats, analysis = features.prepare_cltv_features(channels, analysis, keep=keep, repeat_only=repeat_only)
     return feats.persist(StorageLevel.MEMORY_AND_DISK), analysis
 
 
@@ -419,15 +423,13 @@ def write_params(frame: DataFrame, path: str) -> DataFrame:
 
 
 def run_bgnbd_fit(spark, tables_dir):
-    feats, _ = persisted_features(_channels(spark, tables_dir))
-    params, outcome = bgnbd.fit(feats)
+    params, outcome = bgnbd.fit(written(features.cltv_features(_channels(spark, tables_dir)), "bgnbd_input"))
     stored = write_params(bgnbd.params_frame(spark, params, outcome), f"{new_run_dir(spark, 'bgnbd_fit')}/params")
     return stored.select("r", "alpha", "a", "b", "rows", "objective")
 
 
 def run_gamma_gamma_fit(spark, tables_dir):
-    feats, _ = persisted_features(_channels(spark, tables_dir))
-    params, outcome = gamma_gamma.fit(feats)
+    params, outcome = gamma_gamma.fit(written(features.cltv_features(_channels(spark, tables_dir)), "gamma_gamma_input"))
     stored = write_params(
         gamma_gamma.params_frame(spark, params, outcome), f"{new_run_dir(spark, 'gamma_gamma_fit')}/params"
     )
@@ -467,16 +469,27 @@ def predictive_cltv_run(
     bgnbd_penalizer: float = bgnbd.DEFAULT_PENALIZER,
     gamma_gamma_penalizer: float = gamma_gamma.DEFAULT_PENALIZER,
     quarantine: bool = True,
+    repeat_only: bool = False,
 ) -> PredictiveRun:
     """The whole predictive job; writes parameters, quarantine and scores under ``out_path``.
 
+    ``repeat_only`` counts orders after the first as frequency, as the BG/NBD paper
+    does, instead of all orders.
+
     Every output is written in overwrite mode, so a rerun after a stop
     replaces the previous output instead of adding to it.
     """
-    spark = channels.sparkSession
     if quarantine:
-        features.violating_rows(channels).write.mode("overwrite").parquet(f"{out_path}/quarantine")
-    feats, analysis = persisted_features(channels, analysis)
+        features.rows_breaking_rules(channels).write.mode("overwrite").parquet(f"{out_path}/quarantine")
+    feats, analysis = persisted_features(channels, analysis, repeat_only=repeat_only)
+    return _fit_and_score(feats, analysis, out_path, bgnbd_penalizer, gamma_gamma_penalizer)
+
+
+def _fit_and_score(
+    feats: DataFrame, analysis: dt.date | None, out_path: str, bgnbd_penalizer: float, gamma_gamma_penalizer: float
+) -> PredictiveRun:
+    """Fit both models to persisted features, then write their parameters and the scored customers."""
+    spark = feats.sparkSession
     try:
         bg, bg_fit, gg, gg_fit = fit_models(feats, bgnbd_penalizer, gamma_gamma_penalizer)
         bgnbd.params_frame(spark, bg, bg_fit).write.mode("overwrite").parquet(f"{out_path}/bgnbd_params")
@@ -511,6 +524,51 @@ def run_predictive_cltv_run(spark, tables_dir):
     return _predictive(spark, tables_dir).scored
 
 
+def run_repeat_frequency_cltv_run(spark, tables_dir):
+    """The predictive job with the paper's frequency, orders after the first."""
+    out_path = new_run_dir(spark, "repeat_frequency_cltv_run")
+    return predictive_cltv_run(_channels(spark, tables_dir), out_path, repeat_only=True).scored
+
+
+def invoice_features(clean_lines: DataFrame) -> tuple[DataFrame, dt.date | None]:
+    """Model input from invoice lines alone, for customers with more than one invoice, and the analysis date."""
+    day = F.to_date("invoice_date")
+    dates = clean_lines.groupBy("customer_id").agg(F.min(day).alias("first"), F.max(day).alias("last"))
+    customers = written(customer_rollup(clean_lines).join(dates, "customer_id"), "invoice_customers")
+    latest = customers.agg(F.max("last")).first()[0]
+    analysis = None if latest is None else latest + dt.timedelta(days=2)
+    limits = outliers.outlier_limits(customers, ["total_transaction", "total_price"])
+    capped = outliers.cap_outliers(customers, limits)
+    frequency = F.col("total_transaction").cast("double")
+    feats = capped.select(
+        "customer_id",
+        (F.datediff("last", "first") / 7.0).alias("recency_cltv_week"),
+        (F.datediff(F.lit(analysis).cast("date"), "first") / 7.0).alias("T_weekly"),
+        frequency.alias("frequency"),
+        (F.col("total_price") / frequency).alias("monetary_cltv_avg"),
+    )
+    return feats.where("frequency > 1"), analysis
+
+
+def run_invoice_predictive_cltv_run(spark, tables_dir):
+    """The predictive job for a shop that has invoice lines and no customer summary."""
+    feats, analysis = invoice_features(clean_invoice_lines(read_invoice_lines(spark, tables_dir)))
+    out_path = new_run_dir(spark, "invoice_predictive_cltv_run")
+    feats = feats.persist(StorageLevel.MEMORY_AND_DISK)
+    return _fit_and_score(feats, analysis, out_path, bgnbd.DEFAULT_PENALIZER, gamma_gamma.DEFAULT_PENALIZER).scored
+
+
+def fitted_scores(spark, tables_dir) -> tuple[DataFrame, bgnbd.BgNbdParams, dt.date | None]:
+    """Every customer scored with newly fitted models, without segments or quarantine (written once);
+    the purchase model; and the analysis date."""
+    feats, analysis = persisted_features(_channels(spark, tables_dir))
+    try:
+        bg, _, gg, _ = fit_models(feats, bgnbd.DEFAULT_PENALIZER, gamma_gamma.DEFAULT_PENALIZER)
+        return written(score(feats, bg, gg), "fitted_scores"), bg, analysis
+    finally:
+        feats.unpersist()
+
+
 def store_params(spark, path: str, bg: bgnbd.BgNbdParams, gg: gamma_gamma.GammaGammaParams) -> None:
     bgnbd.params_frame(spark, bg).write.mode("overwrite").parquet(f"{path}/bgnbd_params")
     gamma_gamma.params_frame(spark, gg).write.mode("overwrite").parquet(f"{path}/gamma_gamma_params")
@@ -540,9 +598,13 @@ def run_score_with_fixed_params(spark, tables_dir):
 
 def run_top_next_week(spark, tables_dir):
     feats, _ = persisted_features(_channels(spark, tables_dir))
-    bg, _ = bgnbd.fit(feats)
-    week = bgnbd.purchase_forecasts(feats, bg, {"expected_purchases_1_week": 1.0})
-    return profiling.top_k(week.select("customer_id", "expected_purchases_1_week"), "expected_purchases_1_week", "customer_id", 10)
+    try:
+        bg, _ = bgnbd.fit(feats)
+        week = bgnbd.purchase_forecasts(feats, bg, {"expected_purchases_1_week": 1.0})
+        top = profiling.top_k(week.select("customer_id", "expected_purchases_1_week"), "expected_purchases_1_week", "customer_id", 10)
+        return written(top, "top_next_week").orderBy("rank")
+    finally:
+        feats.unpersist()
 
 
 _TOP_HORIZON_COLUMNS = [
@@ -556,18 +618,28 @@ _TOP_HORIZON_COLUMNS = [
 ]
 
 
+def _top_by_horizon(spark, tables_dir, column: str) -> DataFrame:
+    """The ten highest forecasts: needs the purchase model and two horizons only."""
+    feats, _ = persisted_features(_channels(spark, tables_dir))
+    try:
+        bg, _ = bgnbd.fit(feats)
+        horizons = {"exp_sales_3_month": 12.0, "exp_sales_6_month": 24.0}
+        scored = bgnbd.purchase_forecasts(feats.where(in_both_fits()), bg, horizons).select(_TOP_HORIZON_COLUMNS)
+        return written(profiling.top_k(scored, column, "customer_id", 10), "top_by_horizon").orderBy("rank")
+    finally:
+        feats.unpersist()
+
+
 def run_top_3_month(spark, tables_dir):
-    scored = _predictive(spark, tables_dir).scored.select(_TOP_HORIZON_COLUMNS)
-    return profiling.top_k(scored, "exp_sales_3_month", "customer_id", 10)
+    return _top_by_horizon(spark, tables_dir, "exp_sales_3_month")
 
 
 def run_top_6_month(spark, tables_dir):
-    scored = _predictive(spark, tables_dir).scored.select(_TOP_HORIZON_COLUMNS)
-    return profiling.top_k(scored, "exp_sales_6_month", "customer_id", 10)
+    return _top_by_horizon(spark, tables_dir, "exp_sales_6_month")
 
 
 def run_top_predicted_cltv(spark, tables_dir):
-    scored = _predictive(spark, tables_dir).scored.select(
+    scored = fitted_scores(spark, tables_dir)[0].select(
         "customer_id", "frequency", "monetary_cltv_avg", "exp_sales_3_month", "exp_sales_6_month",
         "exp_average_value", "cltv",
     )
@@ -589,7 +661,7 @@ def predicted_segment_summary(scored: DataFrame) -> DataFrame:
 
 
 def run_predicted_segment_summary(spark, tables_dir):
-    return predicted_segment_summary(_predictive(spark, tables_dir).scored)
+    return predicted_segment_summary(quartile_segments(fitted_scores(spark, tables_dir)[0], "cltv", "cltv_segment"))
 
 
 def alive_probability_bands(scored: DataFrame, bg: bgnbd.BgNbdParams, bands: int = 10) -> DataFrame:
@@ -635,8 +707,8 @@ def alive_probability_bands(scored: DataFrame, bg: bgnbd.BgNbdParams, bands: int
 
 
 def run_alive_probability_bands(spark, tables_dir):
-    run = _predictive(spark, tables_dir)
-    return alive_probability_bands(run.scored, run.bgnbd)
+    scored, purchases, _ = fitted_scores(spark, tables_dir)
+    return alive_probability_bands(scored, purchases)
 
 
 def channel_segment_summary(segmented: DataFrame, channel_col: str = "order_channel") -> DataFrame:
@@ -748,7 +820,34 @@ def holdout_evaluation(calibration: DataFrame, bg: bgnbd.BgNbdParams, horizon_we
 def run_holdout_evaluation(spark, tables_dir):
     channels = _channels(spark, tables_dir)
     calib, _ = calibration_holdout_features(channels, read_channel_orders(spark, tables_dir))
-    calib = calib.persist(StorageLevel.MEMORY_AND_DISK)
-    bg, _ = bgnbd.fit(calib)
-    return holdout_evaluation(calib, bg)
+    calib = written(calib, "calibration")
+    return holdout_evaluation(calib, bgnbd.fit(calib)[0])
+
+
+def segment_holdout_value(segmented: DataFrame, holdout: DataFrame) -> DataFrame:
+    """Forecast against real spend of each value segment in the weeks after the analysis date.
+
+    ``holdout`` has the orders and spend of each customer in those weeks, as ``holdout_orders`` gives them.
+    """
+    rows = segmented.where(F.col("cltv_segment").isNotNull()).join(
+        holdout.withColumnRenamed("master_id", "customer_id"), "customer_id", "left"
+    )
+    spend = F.coalesce("holdout_spend", F.lit(0.0))
+    stats = rows.groupBy("cltv_segment").agg(
+        F.count("*").alias("customers"),
+        F.count_if(F.col("holdout_orders") > 0).alias("buyers"),
+        F.avg(F.col("exp_sales_3_month") * F.col("exp_average_value")).alias("predicted_spend_mean"),
+        F.avg(spend).alias("actual_spend_mean"),
+        F.sum(spend).alias("_spend"),
+    )
+    labels = segmented.sparkSession.createDataFrame([(s,) for s in "DCBA"], "cltv_segment string")
+    # Four rows at most on either side.
+    every = labels.join(F.broadcast(stats), "cltv_segment", "left").na.fill({"customers": 0, "buyers": 0})
+    total = F.sum("_spend").over(Window.partitionBy())
+    return every.withColumn("actual_spend_share", F.try_divide(F.coalesce("_spend", F.lit(0.0)), total)).drop("_spend")
+
 
+def run_segment_holdout_value(spark, tables_dir):
+    scored, _, analysis = fitted_scores(spark, tables_dir)
+    segmented = quartile_segments(scored, "cltv", "cltv_segment")
+    return segment_holdout_value(segmented, holdout_orders(read_channel_orders(spark, tables_dir), analysis))

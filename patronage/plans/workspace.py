@@ -10,7 +10,7 @@ Only a local session without that setting gets a private temporary folder.
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -30,3 +30,10 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared work root."""
     return f"{work_root(spark)}/patronage/{job}/{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, job: str) -> DataFrame:
+    """``df`` as a table in the shared folder: computed once, and safe when executors are lost."""
+    path = new_run_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

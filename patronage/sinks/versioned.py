@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,30 +21,32 @@ from pyspark.sql import functions as F
 _LOG_SCHEMA = "version long, tables string"
 
 
+class VersionTaken(RuntimeError):
+    """Another writer committed this version first; merge again on top of it."""
+
+
 class VersionedTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _records(self) -> list[tuple[int, dict[str, list[str]]]]:
-        try:
-            rows = (
-                self.spark.read.schema(_LOG_SCHEMA)
-                .option("recursiveFileLookup", "true")
-                .json(f"{self.root}/log")
-                .collect()
-            )
-        except AnalysisException:
-            return []
-        return sorted((r["version"], json.loads(r["tables"])) for r in rows)
+    def _log(self) -> DataFrame:
+        return self.spark.read.schema(_LOG_SCHEMA).json(f"{self.root}/log")
 
     def latest(self, before: int | None = None) -> tuple[int, dict[str, list[str]]] | None:
         """The newest committed version, optionally only among versions < ``before``."""
-        records = [r for r in self._records() if before is None or r[0] < before]
-        return records[-1] if records else None
+        try:
+            log = self._log()
+        except AnalysisException:  # nothing committed yet
+            return None
+        newest = log.where(F.lit(True) if before is None else F.col("version") < before).orderBy(F.desc("version")).first()
+        return None if newest is None else (newest["version"], json.loads(newest["tables"]))
 
     def has_version(self, version: int) -> bool:
-        return any(v == version for v, _ in self._records())
+        try:
+            return not self._log().where(F.col("version") == version).isEmpty()
+        except AnalysisException:
+            return False
 
     def new_path(self, name: str) -> str:
         return f"{self.root}/data/{name}/{uuid.uuid4().hex}"
@@ -54,8 +57,30 @@ class VersionedTables:
         return path
 
     def commit(self, version: int, tables: dict[str, list[str]]) -> None:
-        record = self.spark.createDataFrame([(version, json.dumps(tables))], _LOG_SCHEMA)
-        record.coalesce(1).write.json(f"{self.root}/log/{version:012d}-{uuid.uuid4().hex}")
+        """Make a version current, or raise ``VersionTaken`` if another writer was first.
+
+        The record gets its final name by a rename that never replaces a file, so of
+        two writers exactly one wins, and a stopped one leaves no half-written record.
+        """
+        context = self.spark.sparkContext
+        hadoop = context._jvm.org.apache.hadoop.fs
+        path = hadoop.Path(f"{self.root}/log/{version:012d}.json")
+        draft = hadoop.Path(f"{self.root}/drafts/{uuid.uuid4().hex}")
+        files = draft.getFileSystem(context._jsc.hadoopConfiguration())
+        files.mkdirs(path.getParent())
+        out = files.create(draft)
+        out.write(bytearray(json.dumps({"version": version, "tables": json.dumps(tables)}).encode()))
+        out.close()
+        full = files.makeQualified(path)
+        never_replace = context._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+        try:
+            hadoop.FileContext.getFileContext(full.toUri(), context._jsc.hadoopConfiguration()).rename(
+                files.makeQualified(draft), full, never_replace
+            )
+        except Py4JJavaError as error:
+            if "FileAlreadyExists" in str(error.java_exception):
+                raise VersionTaken(f"another writer committed version {version} of {self.root}") from None
+            raise
 
     def read(self, paths: list[str], schema=None) -> DataFrame | None:
         if not paths:

@@ -9,19 +9,17 @@ silently dropped.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from patronage.plans.workspace import written
 from patronage.schemas import CUSTOMER_CHANNELS
 
 CORRUPT = "_corrupt_record"
 
 
-def read_customers_csv(
-    spark: SparkSession, folder: str, quarantine_path: str | None = None
-) -> DataFrame:
+def read_customers_csv(spark: SparkSession, folder: str, quarantine_path: str) -> DataFrame:
     schema = T.StructType(CUSTOMER_CHANNELS.fields + [T.StructField(CORRUPT, T.StringType())])
     raw = (
         spark.read.schema(schema)
@@ -34,10 +32,8 @@ def read_customers_csv(
         .option("encoding", "UTF-8")
         .csv(folder)
     )
-    if quarantine_path is None:
-        return raw.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
-    # The parse result is read twice (good rows and quarantine); keep it once.
-    raw = raw.persist(StorageLevel.MEMORY_AND_DISK)
+    # The parse result is read twice (good rows and quarantine); write it once.
+    raw = written(raw, "customers_csv")
     raw.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line")).write.mode(
         "overwrite"
     ).parquet(quarantine_path)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from patronage import schemas
 from patronage.operators import cleaning, historical
 from patronage.plans.workspace import new_run_dir
-from patronage.streaming.upsert import KeyedUpsertSink, read_table_stream, run_to_completion
+from patronage.streaming.upsert import KeyedUpsertSink, read_table_stream, run_to_completion, table_pattern
 
 ROLLUP_SCHEMA = "customer_id bigint, total_transaction bigint, total_unit bigint, total_price double"
 
@@ -73,11 +73,11 @@ def stream_historical_cltv(
 
 def run_stream_customer_rollup(spark, tables_dir):
     root = new_run_dir(spark, "stream_customer_rollup")
-    return stream_customer_rollup(spark, tables_dir, root, "invoice_lines.parquet").current()
+    return stream_customer_rollup(spark, table_pattern(tables_dir, "invoice_lines"), root).current()
 
 
 def run_stream_historical_cltv(spark, tables_dir):
     root = new_run_dir(spark, "stream_historical_cltv")
-    sink = stream_historical_cltv(spark, tables_dir, root, "invoice_lines.parquet")
+    sink = stream_historical_cltv(spark, table_pattern(tables_dir, "invoice_lines"), root)
     published = sink.published_table()
     return published if published is not None else publish_historical(sink.current())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from patronage import schemas
 from patronage.plans.workspace import new_run_dir
-from patronage.streaming.upsert import KeyedUpsertSink, read_table_stream, run_to_completion
+from patronage.streaming.upsert import KeyedUpsertSink, read_table_stream, run_to_completion, table_pattern
 
 TOTALS_SCHEMA = (
     "master_id string, online_orders bigint, offline_orders bigint, online_spend double, "
@@ -58,4 +58,4 @@ def stream_order_totals(
 
 def run_stream_order_totals(spark, tables_dir):
     root = new_run_dir(spark, "stream_order_totals")
-    return stream_order_totals(spark, tables_dir, root, "channel_orders.parquet").current()
+    return stream_order_totals(spark, table_pattern(tables_dir, "channel_orders"), root).current()

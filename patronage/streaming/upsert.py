@@ -20,6 +20,7 @@ def read_table_stream(
 ) -> DataFrame:
     """Stream the Parquet files of ``folder`` whose names match ``file_pattern``.
 
+    ``folder`` may be a glob pattern, see ``table_pattern``.
     The schema is declared, never inferred; new matching files are picked up
     as they land, at most ``max_files_per_trigger`` per micro-batch.
     """
@@ -29,6 +30,14 @@ def read_table_stream(
     return reader.parquet(folder)
 
 
+def table_pattern(tables_dir: str, name: str) -> str:
+    """A glob that matches a table whether it is one Parquet file or a folder of part files.
+
+    A stream can't be given the path of a single file, but it takes a pattern that only that file matches.
+    """
+    return f"{tables_dir}/{name}.parque[t]"
+
+
 class KeyedUpsertSink:
     """``foreachBatch`` sink replacing rows by key in a versioned table.
 

@@ -1,9 +1,13 @@
+import datetime as dt
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from helpers import INVOICE_SCHEMA, close, line, rows_by
 from patronage.operators import cleaning, historical
 from patronage.operators.segments import DuplicateEdgesError
+from patronage.plans import historical as plans
 from patronage.plans.historical import historical_cltv_run
 
 
@@ -120,3 +124,29 @@ def test_segment_summary_keeps_empty_segments(spark, lines):
     assert set(summary) == set("DCBA")
     assert summary["D"]["cltv_count"] == 2
     assert close(summary["A"]["total_price_sum"], 110)
+
+
+def test_years_are_separate_and_one_can_be_rerun(spark, scratch):
+    bought = [(c, n, y) for y in (2022, 2023) for c in range(1, 9) for n in range(c % 3 + 1)]
+    rows = [
+        line(f"{y}{c}{n}", "MUG", 1 + c, 2.0 + c * n + y % 10, c, when=dt.datetime(y, 5, 1 + n)) for c, n, y in bought
+    ]
+    lines = spark.createDataFrame(rows, INVOICE_SCHEMA)
+    both = plans.historical_cltv_by_year(lines, f"{scratch}/years")
+    got = {(r["year"], r["customer_id"]): (r["cltv"], r["segment"]) for r in both.collect()}
+    for year in (2022, 2023):
+        alone = plans.historical_cltv_run(lines.where(F.year("invoice_date") == year))
+        for r in alone.collect():
+            value, segment = got.pop((year, r["customer_id"]))
+            assert close(value, r["cltv"]) and segment == r["segment"]
+    assert not got
+    more = lines.union(spark.createDataFrame([line("x", "MUG", 50, 9.0, 1, when=dt.datetime(2023, 7, 1))], INVOICE_SCHEMA))
+    again = plans.historical_cltv_by_year(more.where(F.year("invoice_date") == 2023), f"{scratch}/years", years=[2023])
+    totals = {r["year"]: r["n"] for r in again.groupBy("year").agg(F.sum("total_transaction").alias("n")).collect()}
+    assert totals == {2022: len(bought) // 2, 2023: len(bought) // 2 + 1}
+
+
+def test_labels_agree_with_percentiles_of_the_written_values(spark, lines):
+    rows = [r for r in plans.historical_cltv_run(lines).collect() if r["cltv"] is not None]
+    edges = np.percentile([r["cltv"] for r in rows], [25, 50, 75])
+    assert all(r["segment"] == "DCBA"[sum(r["cltv"] > e for e in edges)] for r in rows)

@@ -1,8 +1,11 @@
 import datetime as dt
 
+import pytest
+
 from helpers import CHANNEL_SCHEMA, channel, rows_by
 from patronage.plans.orders import OrderSummaryStore, dedup_order_feed
 from patronage.schemas import CHANNEL_ORDERS
+from patronage.sinks.versioned import VersionTaken
 
 T0 = dt.datetime(2021, 6, 2, 10, 0)
 
@@ -68,3 +71,17 @@ def test_merge_stopped_before_commit_changes_nothing(spark, scratch):
     assert rows_by(store.current(), "master_id") == before
     store.merge(orders_frame(spark))
     assert rows_by(store.current(), "master_id")["a"]["order_num_total_ever_online"] == 2.0
+
+
+def test_second_writer_fails_and_can_merge_again(spark, scratch):
+    summary = spark.createDataFrame([channel("a", "2020-01-01", "2021-05-01", 1.0, 1.0, 1.0, 1.0)], CHANNEL_SCHEMA)
+    store = OrderSummaryStore(spark, f"{scratch}/summary")
+    store.initialize(summary)
+    version, tables = store.tables.latest()
+    store.merge(orders_frame(spark).where("order_id = 1"))
+    # Another job that started from the same version commits later.
+    with pytest.raises(VersionTaken):
+        store.tables.commit(version + 1, tables)
+    assert store.merge(orders_frame(spark)) is True
+    assert rows_by(store.current(), "master_id")["a"]["order_num_total_ever_online"] == 2.0
+    assert OrderSummaryStore(spark, f"{scratch}/summary").merge(orders_frame(spark)) is False

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from patronage.plans import historical as H
+from patronage.plans import marketing as M
 from patronage.plans import orders as O
 from patronage.plans import predictive as P
 from patronage.streaming import invoice_stream, order_stream
@@ -56,6 +57,7 @@ CASES = [
     (O.run_table_shape, O.TABLE_SHAPE_SQL),
     (O.run_null_counts, O.NULL_COUNTS_SQL),
     (O.run_merge_new_orders, O.MERGE_NEW_ORDERS_SQL),
+    (M.run_rfm_scores, M.RFM_SCORES_SQL),
     (order_stream.run_stream_order_totals, order_stream.STREAM_ORDER_TOTALS_SQL),
 ]
 

@@ -51,7 +51,7 @@ def test_workbooks(spark, scratch):
     os.makedirs(folder)
     shared = ["Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID", "Country", "MUG ", "Élan"]
     header = '<row r="1">' + "".join(f'<c r="{c}1" t="s"><v>{i}</v></c>' for i, c in enumerate("ABCDEFGH")) + "</row>"
-    row2 = ('<row r="2"><c r="A2"><v>536365</v></c><c r="B2" t="inlineStr"><is><t>85123A</t></is></c>'
+    row2 = ('<row r="2"><c r="A2"><v>536365</v></c><c r="B2" t="inlineStr"><is><r><t>85123A</t></r><rPh sb="0" eb="1"><t>guide</t></rPh></is></c>'
             '<c r="C2" t="s"><v>8</v></c><c r="D2"><v>6</v></c><c r="E2"><v>44928.3125</v></c>'
             '<c r="F2"><v>2.55</v></c><c r="G2"><v>17850</v></c><c r="H2" t="s"><v>9</v></c></row>')
     row3 = ('<row r="3"><c r="A3" t="inlineStr"><is><t>C536379</t></is></c><c r="B3" t="inlineStr"><is><t>D</t></is></c>'

@@ -1,11 +1,14 @@
 import datetime as dt
 import os
 
+import pytest
+
 from helpers import INVOICE_SCHEMA, close, line, rows_by
 from patronage.operators import cleaning, historical
 from patronage.plans.historical import historical_cltv_run
 from patronage.schemas import CHANNEL_ORDERS
 from patronage.streaming import invoice_stream, order_stream
+from patronage.streaming.upsert import table_pattern
 
 
 def write_batches(spark, rows, schema, folder, sizes):
@@ -77,3 +80,19 @@ def test_stream_order_totals_count_each_order_once(spark, scratch):
     assert (got["a"]["online_orders"], got["a"]["offline_orders"]) == (1, 1)
     assert (got["a"]["online_spend"], got["a"]["offline_spend"]) == (10.0, 5.0)
     assert got["b"]["online_spend"] == 0.0 and got["b"]["first_order_ts"] == t - dt.timedelta(days=3)
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_streams_read_tables_of_one_file_and_of_many(spark, scratch, files):
+    rows = invoice_rows()
+    table = f"{scratch}/invoice_lines.parquet"
+    lines = spark.createDataFrame(rows, INVOICE_SCHEMA)
+    if files == 1:
+        write_batches(spark, rows, INVOICE_SCHEMA, f"{scratch}/one", [len(rows)])
+        os.rename(f"{scratch}/one/batch0.parquet", table)
+    else:
+        lines.repartition(files).write.parquet(table)
+    sink = invoice_stream.stream_customer_rollup(spark, table_pattern(scratch, "invoice_lines"), f"{scratch}/out")
+    got = rows_by(sink.current(), "customer_id")
+    want = rows_by(historical.customer_rollup(cleaning.clean_invoice_lines(lines)), "customer_id")
+    assert {k: r["total_unit"] for k, r in got.items()} == {k: r["total_unit"] for k, r in want.items()} != {}
