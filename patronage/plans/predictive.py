@@ -19,7 +19,7 @@ from patronage.operators import bgnbd, features, fitting, gamma_gamma, outliers,
 from patronage.operators.cleaning import clean_invoice_lines
 from patronage.operators.historical import customer_rollup, segment_summary
 from patronage.operators.segments import quartile_segments
-from patronage.plans.orders import dedup_order_feed
+from patronage.plans.orders import OrderSummaryStore, dedup_order_feed, summary_from_export, summary_view
 from patronage.plans.workspace import new_run_dir, written
 from patronage.schemas import CAPPED_COLUMNS, CUSTOMER_CHANNELS
 from patronage.sources.tables import read_channel_orders, read_customer_channels, read_invoice_lines
@@ -596,6 +596,37 @@ def run_score_with_fixed_params(spark, tables_dir):
     return score_with_stored_params(_channels(spark, tables_dir), f"{run}/model", f"{run}/scores")
 
 
+def refresh_customer_scores(
+    channels: DataFrame, orders: DataFrame, store: OrderSummaryStore, params_path: str, out_path: str
+) -> DataFrame:
+    """Apply new orders to the stored summary, rescore everyone, and set values and segments before and after side by side.
+
+    Both summaries are scored on their own, each with its outlier limits, analysis date
+    and segment edges. Orders that the store already has change nothing.
+    """
+    store.initialize(channels)
+    store.merge(orders)
+    sides = []
+    for name, summary in (("before", summary_view(summary_from_export(channels))), ("after", store.current())):
+        dates = {c: F.col(c).cast("string") for c, kind in summary.dtypes if kind == "date"}
+        scored = score_with_stored_params(summary.withColumns(dates), params_path, f"{out_path}/{name}")
+        sides.append(
+            scored.select(
+                F.col("customer_id").alias("master_id"), F.col("cltv").alias(f"cltv_{name}"), F.col("cltv_segment").alias(f"segment_{name}")
+            )
+        )
+    return sides[0].join(sides[1], "master_id", "full_outer")
+
+
+def run_refresh_customer_scores(spark, tables_dir):
+    run = new_run_dir(spark, "refresh_customer_scores")
+    store_params(spark, f"{run}/model", EXAMPLE_BGNBD, EXAMPLE_GAMMA_GAMMA)
+    store = OrderSummaryStore(spark, f"{run}/summary")
+    return refresh_customer_scores(
+        _channels(spark, tables_dir), read_channel_orders(spark, tables_dir), store, f"{run}/model", f"{run}/scores"
+    )
+
+
 def run_top_next_week(spark, tables_dir):
     feats, _ = persisted_features(_channels(spark, tables_dir))
     try:

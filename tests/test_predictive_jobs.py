@@ -180,3 +180,20 @@ def test_approximate_limits_and_segments_are_close(spark, tables):
     for c in exact:
         assert all(near(exact[c][k], sketch[c][k]) for k in ("count", "mean", "min", "max"))
         assert abs(exact[c]["p50"] - sketch[c]["p50"]) <= 0.05 * abs(exact[c]["p50"])
+
+
+def test_refreshed_scores(spark, tables, scratch):
+    channels, orders = P.read_customer_channels(spark, tables), P.read_channel_orders(spark, tables)
+    P.store_params(spark, f"{scratch}/model", BG, GG)
+    store = P.OrderSummaryStore(spark, f"{scratch}/summary")
+    refresh = lambda n: rows_by(P.refresh_customer_scores(channels, orders, store, f"{scratch}/model", f"{scratch}/{n}"), "master_id")
+    got = refresh(1)
+    assert refresh(2) == got  # the same orders again change nothing
+    newcomers = {r.master_id for r in orders.select("master_id").distinct().collect()} - {r.master_id for r in channels.collect()}
+    assert any(got[c]["cltv_after"] is not None for c in newcomers if c in got)
+    assert all(got[c]["cltv_before"] is None for c in newcomers if c in got)
+    repeated = channels.groupBy("master_id").count().where("count > 1").select("master_id")
+    single = {r.customer_id: r.cltv for r in P.run_score_with_fixed_params(spark, tables).collect()}
+    skip = {r.master_id for r in repeated.collect()}
+    same = [c for c in single if single[c] is not None and c not in skip and c in got and got[c]["cltv_before"] is not None]
+    assert sum(near(single[c], got[c]["cltv_before"], 1e-3) for c in same) > 0.9 * len(same)
