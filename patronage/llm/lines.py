@@ -11,6 +11,8 @@ they are compared first, and only lines with a common half get variants.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -93,14 +95,18 @@ def _near(lines: DataFrame, distinct: DataFrame) -> DataFrame:
         ),
         "suspect-words",
     )
-    variants = found.select("_place", F.explode(_variants(F.col("_words"))).alias("_v")).select("_place", "_v.*")
+    n = F.size("_words").cast("long")
+    plain = F.transform("_words", lambda w: F.pmod(F.xxhash64(w), F.lit(_RANGE)))
+    placed = F.transform("_words", lambda w, i: F.pmod(F.xxhash64(w, i), F.lit(_RANGE)))
     # Lines with the same words but for one at the same place are all within one edit: the earliest stands for them.
-    replaced = variants.where("kind = 'replaced'")
+    replaced = found.select("_place", F.explode(_less_each(placed, lambda rest, i: F.xxhash64(n, i, rest))).alias("hash"))
+    replaced = written(replaced, "line-variants")
     earliest = replaced.groupBy("hash").agg(F.min("_place").alias("_other"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
     pairs = replaced.join(earliest, "hash").where(F.col("_other") < F.col("_place")).select("_place", "_other")
     # A line with one word more meets the shorter line itself.
-    longer = variants.where("kind = 'longer'").select("hash", F.col("_place").alias("_long"))
-    whole = variants.where("kind = 'whole'").select("hash", F.col("_place").alias("_short"))
+    shorter = F.array_distinct(_less_each(plain, lambda rest, i: F.xxhash64(n - 1, rest)))
+    longer = found.select(F.col("_place").alias("_long"), F.explode(shorter).alias("hash"))
+    whole = found.select(F.col("_place").alias("_short"), F.xxhash64(n, _total(plain)).alias("hash"))
     inserted = longer.join(whole, "hash").select(
         F.greatest("_long", "_short").alias("_place"), F.least("_long", "_short").alias("_other")
     )
@@ -113,30 +119,14 @@ def _near(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     return checked.where(_within_one_edit(F.col("_words"), F.col("_others"))).select("_a", "_b").distinct()
 
 
-def _variants(words: Column) -> Column:
-    """Hashed keys of the line itself and of the line less each word in turn."""
-    plain = F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(_RANGE)))
-    placed = F.transform(words, lambda w, i: F.pmod(F.xxhash64(w, i), F.lit(_RANGE)))
-    total = lambda values: F.aggregate(values, F.lit(0).cast("long"), lambda a, b: a + b)
-    n = F.size(words)
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0).cast("long"), lambda a, b: a + b)
 
-    def keys(kind: str, size: Column, rest: Column) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), F.xxhash64(size, rest).alias("hash"))
-
-    def less_each(kind: str, values: Column, size: Column, tag: bool) -> Column:
-        # One-element arrays bind the sum, so it is not worked out again for every word.
-        return F.flatten(
-            F.transform(
-                F.array(total(values)),
-                lambda s: F.transform(values, lambda v, i: keys(kind, size * 1_000_003 + i if tag else size, s - v)),
-            )
-        )
-
-    return F.concat(
-        F.array(keys("whole", n.cast("long"), total(plain))),
-        F.array_distinct(less_each("longer", plain, (n - 1).cast("long"), False)),
-        less_each("replaced", placed, n.cast("long"), True),
-    )
+
+def _less_each(values: Column, key: Callable[[Column, Column], Column]) -> Column:
+    """``key`` of the values' sum less one of them, and of its place, for each value in turn."""
+    # A one-element array binds the sum, so it is not worked out again for every word.
+    return F.flatten(F.transform(F.array(_total(values)), lambda s: F.transform(values, lambda v, i: key(s - v, i))))
 
 
 def _within_one_edit(a: Column, b: Column) -> Column:
