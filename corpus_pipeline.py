@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm.bpe import bpe_decode, bpe_encode
+from patronage.llm.bpe import bpe_encode
 from patronage.llm.contamination import find_contamination
 from patronage.llm.lines import remove_repeated_lines
 from patronage.llm.near_duplicates import near_duplicate_groups
@@ -54,9 +54,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with ``token_ids`` and ``n_tokens``; ``lossless`` says that decoding gives the text back."""
-    encoded = bpe_encode(docs, tokenizer_file())
-    decoded = bpe_decode(encoded, tokenizer_file())
-    return decoded.withColumn("lossless", F.col("decoded_text") == F.coalesce("text", F.lit(""))).drop("decoded_text")
+    return bpe_encode(docs, tokenizer_file(), verify=True)
 
 
 def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:

@@ -215,21 +215,28 @@ def _tokenizer(definition: str) -> BpeTokenizer:
     return BpeTokenizer(definition)
 
 
-def bpe_encode(df: DataFrame, tokenizer_path: str, text: str = "text") -> DataFrame:
+def bpe_encode(df: DataFrame, tokenizer_path: str, text: str = "text", verify: bool = False) -> DataFrame:
     """``df`` with ``token_ids`` and ``n_tokens``: the BPE encoding of its text column.
 
     ``tokenizer_path`` names a byte-level BPE file, read once by the calling
     process and sent to the tasks. ``token_ids`` packs the ids as little-endian
     unsigned 32-bit integers. Strings of special tokens in a text become those
-    tokens. A null or empty text has no tokens (empty ids, count 0).
+    tokens. A null or empty text has no tokens (empty ids, count 0). With ``verify`` the
+    ids are decoded again at once, and ``lossless`` says whether that gave the text back.
     """
     shared = df.sparkSession.sparkContext.broadcast(_read(tokenizer_path))
 
     def encode(rows: pa.RecordBatch) -> list[pa.Array]:
-        ids = _tokenizer(shared.value).encode_batch([t or "" for t in rows.column(text).to_pylist()])
-        return [pa.array(ids, pa.binary()), pa.array([len(i) // 4 for i in ids], pa.int64())]
+        texts = [t or "" for t in rows.column(text).to_pylist()]
+        tokenizer = _tokenizer(shared.value)
+        ids = tokenizer.encode_batch(texts)
+        out = [pa.array(ids, pa.binary()), pa.array([len(i) // 4 for i in ids], pa.int64())]
+        if verify:
+            out.append(pa.array([a == b for a, b in zip(tokenizer.decode_batch(ids), texts)], pa.bool_()))
+        return out
 
-    return with_computed_columns(df, text, "token_ids binary, n_tokens long", encode)
+    added = "token_ids binary, n_tokens long" + ", lossless boolean" * verify
+    return with_computed_columns(df, text, added, encode)
 
 
 def bpe_decode(df: DataFrame, tokenizer_path: str, ids: str = "token_ids", decoded: str = "decoded_text") -> DataFrame:
