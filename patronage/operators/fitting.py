@@ -7,9 +7,7 @@ current point and at the finite-difference stencil around it (vectorised
 NumPy inside ``mapInPandas``) and emits one row of partial sums, which Spark
 adds up. That gives the objective, gradient and Hessian at once; the driver
 only holds those few sums and takes a damped Newton (Levenberg-Marquardt)
-step. Rows are pre-aggregated into distinct input tuples with a weight, so
-an iteration reads at most one row per distinct tuple however many customers
-share it.
+step. Rows carry a weight, so equal inputs may be given as one row.
 """
 
 from __future__ import annotations

@@ -21,9 +21,9 @@ m AS (SELECT master_id, (SELECT max(last_day) + 2 FROM d) - last_day AS recency_
              customer_value_total_ever_online + customer_value_total_ever_offline AS monetary FROM d),
 q AS (SELECT quantile_cont(recency_days, [0.2, 0.4, 0.6, 0.8]) AS r, quantile_cont(frequency, [0.2, 0.4, 0.6, 0.8]) AS f,
              quantile_cont(monetary, [0.2, 0.4, 0.6, 0.8]) AS v FROM m),
-s AS (SELECT m.*, CASE WHEN recency_days IS NOT NULL THEN 5 - len(list_filter(r, x -> x < recency_days)) END AS rs,
-             CASE WHEN frequency IS NOT NULL THEN 1 + len(list_filter(f, x -> x < frequency)) END AS fs,
-             CASE WHEN monetary IS NOT NULL THEN 1 + len(list_filter(v, x -> x < monetary)) END AS ms FROM m, q)
+s AS (SELECT m.*, CASE WHEN recency_days IS NOT NULL THEN 5 - len(list_filter(r, lambda x: x < recency_days)) END AS rs,
+             CASE WHEN frequency IS NOT NULL THEN 1 + len(list_filter(f, lambda x: x < frequency)) END AS fs,
+             CASE WHEN monetary IS NOT NULL THEN 1 + len(list_filter(v, lambda x: x < monetary)) END AS ms FROM m, q)
 SELECT master_id, CAST(recency_days AS BIGINT) AS recency_days, frequency, monetary, CAST(rs AS INTEGER) AS recency_score,
        CAST(fs AS INTEGER) AS frequency_score, CAST(ms AS INTEGER) AS monetary_score,
        CAST(rs AS VARCHAR) || CAST(fs AS VARCHAR) || CAST(ms AS VARCHAR) AS rfm_score FROM s
