@@ -19,8 +19,9 @@ from patronage.llm.contamination import find_contamination
 from patronage.llm.lines import remove_repeated_lines
 from patronage.llm.near_duplicates import near_duplicate_groups
 from patronage.llm.queries import tokenizer_file
-from patronage.llm.steps import joined, written
+from patronage.llm.steps import joined
 from patronage.llm.toxicity import fit_severity, score_severity
+from patronage.plans.workspace import written
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

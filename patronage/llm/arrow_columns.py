@@ -36,6 +36,7 @@ def with_computed_columns(
             for part in text_slices(batch, column, slice_bytes):
                 columns = [part.column(name) for name in names] + compute(part)
                 yield pa.RecordBatch.from_arrays(columns, names=names + new.names)
+        pa.default_memory_pool().release_unused()  # the worker lives on, and other stages need the memory
 
     needed = dict.fromkeys([*names, column])
     return df.select(*(f"`{name}`" for name in needed)).mapInArrow(run, schema)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.steps import joined, written
+from patronage.llm.steps import joined
+from patronage.plans.workspace import written
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:

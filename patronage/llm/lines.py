@@ -16,7 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.steps import joined, written
+from patronage.llm.steps import joined
+from patronage.plans.workspace import written
 
 #: Lines with fewer words are only compared as a whole.
 MIN_WORDS = 8
@@ -34,7 +35,7 @@ def remove_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text"
     lines = _lines(df, key, text)
     dropped = _repeated(lines, min_words)
     numbers = written(dropped.groupBy("_key").agg(F.collect_list("_line").alias("_gone")), "repeated-lines")
-    out = joined(df.withColumn("_key", F.col(key)), numbers, "_key", "left")
+    out = joined(df.withColumn("_key", F.col(key)), numbers, "_key", "left", entries=F.size("_gone"))
     kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("_gone", i))
     return out.select(
         *(

@@ -21,8 +21,9 @@ from pyspark.sql.types import StructField, StructType
 
 from patronage.llm.arrow_columns import with_computed_columns
 from patronage.llm.components import connected_components
-from patronage.llm.steps import joined, written
+from patronage.llm.steps import joined
 from patronage.llm.text_arrays import mixed, shingle_hashes, text_bytes, word_hashes
+from patronage.plans.workspace import written
 
 #: Sorted orders of the forest, and hash values that an order sorts by.
 TREES, DEPTH = 8, 8

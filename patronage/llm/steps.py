@@ -1,26 +1,21 @@
-"""Steps between the stages of a job: written tables and joins that broadcast only what is small."""
+"""Joins that broadcast only what is small."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.plans.workspace import new_run_dir
+#: Entries up to which ``joined`` sends one side to every executor: rows of a few numbers or short keys.
+BROADCAST_ENTRIES = 1_000_000
 
-#: Rows up to which ``joined`` sends one side to every executor. Meant for rows of a few short columns.
-BROADCAST_ROWS = 1_000_000
 
+def joined(
+    df: DataFrame, other: DataFrame, on: str | list[str] | Column, how: str = "inner", entries: Column | None = None
+) -> DataFrame:
+    """Join with a written table of short rows: broadcast if it is small, else left to the optimiser.
 
-def written(df: DataFrame, job: str) -> DataFrame:
-    """``df`` as a table in the cluster's shared folder: computed once, and safe when executors are lost."""
-    path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def joined(df: DataFrame, other: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
-    """Join with a written table of short rows: broadcast if it has few rows, else left to the optimiser.
-
-    ``other`` must be cheap to count, as what ``written`` returns is.
+    ``other`` must be cheap to read, as what ``written`` returns is. Where its rows hold
+    lists, ``entries`` gives the size of a row.
     """
-    return df.join(F.broadcast(other) if other.count() <= BROADCAST_ROWS else other, on, how)
+    size = other.agg(F.coalesce(F.sum(F.lit(1) if entries is None else entries), F.lit(0))).first()[0]
+    return df.join(F.broadcast(other) if size <= BROADCAST_ENTRIES else other, on, how)

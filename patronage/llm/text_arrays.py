@@ -12,7 +12,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 20
+#: Numbers for every byte or word take many times the memory of the text, so slices are small.
+SLICE_BYTES = 1 << 18
 
 _BYTES = np.arange(256)
 #: Space, tab, line feed, vertical tab, form feed, carriage return.
