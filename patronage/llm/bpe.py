@@ -24,7 +24,7 @@ from patronage.llm.arrow_columns import with_computed_columns
 #: The split of text into words that byte-level BPE vocabularies of this format are trained with.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Encoded words that a task keeps for reuse; the store starts anew when full.
-WORD_STORE = 200_000
+WORD_STORE = 300_000
 #: Words up to so many bytes are merged without a heap.
 SHORT_WORD = 48
 _NEVER = int(np.iinfo(np.int64).max)
@@ -236,7 +236,7 @@ def bpe_encode(df: DataFrame, tokenizer_path: str, text: str = "text", verify: b
         return out
 
     added = "token_ids binary, n_tokens long" + ", lossless boolean" * verify
-    return with_computed_columns(df, text, added, encode, slice_bytes=1 << 19)
+    return with_computed_columns(df, text, added, encode, slice_bytes=1 << 20)
 
 
 def bpe_decode(df: DataFrame, tokenizer_path: str, ids: str = "token_ids", decoded: str = "decoded_text") -> DataFrame:
