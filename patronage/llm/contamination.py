@@ -2,7 +2,8 @@
 
 1. Documents are cut into blocks of 16 words; two neighbouring blocks make a passage.
    Features are the benchmark's own words, as no other word can add to a likeness
-   with it. All blocks of the corpus count for the words' frequencies.
+   with it. All blocks of the corpus count for the words' frequencies, but for copies
+   of an item, which would make its own words look common.
 2. A randomised SVD of the weighted block-by-word table, summed up over all tasks,
    gives a small latent space in which words that occur together lie close.
 3. Every passage meets every benchmark item as a cosine in that space.
@@ -85,10 +86,13 @@ def _latent_items(rows: DataFrame, block: list) -> LatentItems:
     words = [hashes[i:j].tolist() for i, j in zip(bounds[:-1], bounds[1:])]
     answers = [_answer_words(t, len(w)) for (_, t), w in zip(block, words)]
     vocabulary = np.unique(hashes)
-    counts, blocks = _block_frequencies(rows, vocabulary)
-    telling = (counts > 0) & (counts <= max(COMMON * blocks, 3))
-    vocabulary, counts = vocabulary[telling], counts[telling]
-    weights = np.log(max(blocks, 2) / np.maximum(counts, 1)).astype(np.float32)
+    places = [np.searchsorted(vocabulary, np.array(w, np.uint64)) for w in {tuple(w) for w in words}]
+    pairs = np.unique(np.concatenate([_pair_codes(p[:-1], p[1:], len(vocabulary)) for p in places]))
+    counts, pair_counts, blocks = _block_frequencies(rows, vocabulary, pairs)
+    others = _without_copies(counts, places, pairs, pair_counts)
+    telling = (counts > 0) & (others <= max(COMMON * blocks, 3))
+    vocabulary, counts, others = vocabulary[telling], counts[telling], others[telling]
+    weights = np.log(max(blocks, 2) / others).astype(np.float32)
     axes = _latent_axes(rows, vocabulary, (1 / np.sqrt(np.maximum(counts, 1))).astype(np.float32))
     vectors = np.zeros((len(block), axes.shape[1]), np.float32)
     for k, w in enumerate(words):
@@ -98,6 +102,21 @@ def _latent_items(rows: DataFrame, block: list) -> LatentItems:
     return LatentItems([i for i, _ in block], words, answers, vocabulary, weights, axes, vectors)
 
 
+def _pair_codes(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """One number for each pair of neighbouring words, given by their places in a vocabulary of that size."""
+    return left.astype(np.int64) * size + right
+
+
+def _without_copies(counts: np.ndarray, places: list[np.ndarray], pairs: np.ndarray, pair_counts: np.ndarray) -> np.ndarray:
+    """The words' counts with all copies of an item as one; its rarest pair of neighbours says how many there are."""
+    again = np.zeros(len(counts), np.int64)
+    for p in places:
+        if len(p) > 1:
+            copies = pair_counts[np.searchsorted(pairs, _pair_codes(p[:-1], p[1:], len(counts)))].min()
+            again[np.unique(p)] += max(copies - 1, 0)
+    return np.maximum(counts - again, 1)
+
+
 def _answer_words(text: str, words: int) -> int:
     """Words of the last sentence, three at least."""
     last = [s for s in text.replace("\n", " ").rstrip(" .!?").replace("?", ".").replace("!", ".").split(". ") if s.strip()]
@@ -121,11 +140,11 @@ class _Blocks:
         likely[(vocabulary & np.uint64(0xFFFF)).astype(np.int64)] = True
         at = np.flatnonzero(likely[(self.hashes & np.uint64(0xFFFF)).astype(np.int64)])
         place, known = _places(vocabulary, self.hashes[at])
-        at, self.word = at[known], place[known]
+        self.at, self.word = at[known], place[known]
         sizes = np.diff(self.bounds)
         self.firsts = np.concatenate([[0], np.cumsum(-(-sizes // BLOCK_WORDS))])
-        row = np.searchsorted(self.bounds, at, side="right") - 1
-        self.block = self.firsts[row] + (at - self.bounds[row]) // BLOCK_WORDS
+        row = np.searchsorted(self.bounds, self.at, side="right") - 1
+        self.block = self.firsts[row] + (self.at - self.bounds[row]) // BLOCK_WORDS
         self.starts = np.flatnonzero(np.diff(self.block, prepend=-1))
 
     def sums(self, axes: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -133,26 +152,29 @@ class _Blocks:
         return np.add.reduceat(axes[self.word] * weights[self.word, None], self.starts) if len(self.starts) else np.zeros((0, axes.shape[1]), np.float32)
 
 
-def _block_frequencies(rows: DataFrame, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
-    """In how many blocks of the corpus each word occurs, and the number of blocks."""
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
+def _block_frequencies(rows: DataFrame, vocabulary: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """In how many blocks of the corpus each word occurs, how often each pair of neighbours does, and the number of blocks."""
+    shared = rows.sparkSession.sparkContext.broadcast((vocabulary, pairs))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = shared.value
-        counts = np.zeros(len(words) + 1, np.int64)
+        words, neighbours = shared.value
+        counts = np.zeros(len(words) + len(neighbours) + 1, np.int64)
         for batch in batches:
             for part in text_slices(batch, "_text"):
                 blocks = _Blocks(part.column("_text"), words)
                 once = np.unique(blocks.block * len(words) + blocks.word) % max(len(words), 1)
-                counts[:-1] += np.bincount(once, minlength=len(words))
+                counts[: len(words)] += np.bincount(once, minlength=len(words))
+                left = np.flatnonzero(np.diff(blocks.at) == 1)
+                place, known = _places(neighbours, _pair_codes(blocks.word[left], blocks.word[left + 1], len(words)))
+                counts[len(words) : -1] += np.bincount(place[known], minlength=len(neighbours))
                 counts[-1] += blocks.firsts[-1]
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["word", "n"])
 
-    totals = np.zeros(len(vocabulary) + 1, np.int64)
+    totals = np.zeros(len(vocabulary) + len(pairs) + 1, np.int64)
     for word, n in rows.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n")).collect():
         totals[word] = n
-    return totals[:-1], int(totals[-1])
+    return totals[: len(vocabulary)], totals[len(vocabulary) : -1], int(totals[-1])
 
 
 def _latent_axes(rows: DataFrame, vocabulary: np.ndarray, scale: np.ndarray) -> np.ndarray:

@@ -46,3 +46,14 @@ def test_planted_items(spark):
     assert all(0.5 <= r.overlap <= 1 for r in got)
     assert find_contamination(documents.limit(0), benchmark).count() == 0
     assert find_contamination(documents, benchmark.limit(0)).columns == ["doc_id", "item_id", "cosine", "overlap"]
+
+
+def test_much_copied_item(spark):
+    rnd = random.Random(10)
+    text = lambda n: " ".join(f"w{rnd.randrange(3000)}" for _ in range(n))
+    items = [(k, text(30)) for k in range(20)]
+    rows = [(key, f"{text(40)} {items[0][1]} {text(40)}" if key % 3 == 0 else text(110)) for key in range(600)]
+    found = find_contamination(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(key, 0) for key in range(0, 600, 3)}
