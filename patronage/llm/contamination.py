@@ -6,7 +6,8 @@
    of an item, which would make its own words look common.
 2. A randomised SVD of the weighted block-by-word table, summed up over all tasks,
    gives a small latent space in which words that occur together lie close.
-3. Every passage meets every benchmark item as a cosine in that space.
+3. Every passage meets every benchmark item as a cosine in that space. Long items are
+   cut into passages too, as a part of an item is not like the whole.
 4. Candidates are checked on the words themselves: how much of the item the document
    has in order, and, where that is not decisive, whether the item's answer is there.
 """
@@ -27,11 +28,13 @@ from pyspark.sql.types import StructField, StructType
 from patronage.llm.text_arrays import NON_WORD, text_bytes, text_slices, word_hashes
 
 BLOCK_WORDS = 16
+#: Longer items are searched for by passages of two blocks, a block apart.
+WHOLE_WORDS = 3 * BLOCK_WORDS
 #: Dimensions of the latent space.
 RANK = 64
 #: Words in a larger share of all blocks tell too little to be features.
 COMMON = 0.02
-#: Items that are searched for in one pass over the documents.
+#: Items that are searched for in one pass over the documents, and item vectors that are compared at once.
 ITEMS_PER_PASS = 5000
 
 
@@ -45,7 +48,8 @@ class LatentItems:
     vocabulary: np.ndarray  # sorted hashes
     weights: np.ndarray
     axes: np.ndarray  # latent position of each word
-    vectors: np.ndarray  # unit latent vector of each item
+    vectors: np.ndarray  # unit latent vector of each item, or of each passage of a long one
+    owners: np.ndarray  # the item that each vector belongs to
 
 
 def find_contamination(
@@ -94,12 +98,22 @@ def _latent_items(rows: DataFrame, block: list) -> LatentItems:
     vocabulary, counts, others = vocabulary[telling], counts[telling], others[telling]
     weights = np.log(max(blocks, 2) / others).astype(np.float32)
     axes = _latent_axes(rows, vocabulary, (1 / np.sqrt(np.maximum(counts, 1))).astype(np.float32))
-    vectors = np.zeros((len(block), axes.shape[1]), np.float32)
-    for k, w in enumerate(words):
-        place, known = _places(vocabulary, np.array(w, np.uint64))
+    passages = [(k, part) for k, w in enumerate(words) for part in _item_passages(w)]
+    vectors = np.zeros((len(passages), axes.shape[1]), np.float32)
+    for k, (_, part) in enumerate(passages):
+        place, known = _places(vocabulary, np.array(part, np.uint64))
         vectors[k] = (axes[place[known]] * weights[place[known], None]).sum(0)
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1), 1e-9)[:, None]
-    return LatentItems([i for i, _ in block], words, answers, vocabulary, weights, axes, vectors)
+    owners = np.array([k for k, _ in passages], np.int64)
+    return LatentItems([i for i, _ in block], words, answers, vocabulary, weights, axes, vectors, owners)
+
+
+def _item_passages(words: list[int]) -> list[list[int]]:
+    """The item as a whole, or overlapping passages that cover a long one."""
+    if len(words) <= WHOLE_WORDS:
+        return [words]
+    last = len(words) - 2 * BLOCK_WORDS
+    return [words[k : k + 2 * BLOCK_WORDS] for k in [*range(0, last, BLOCK_WORDS), last]]
 
 
 def _pair_codes(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
@@ -265,14 +279,19 @@ def _search(rows: DataFrame, latent: LatentItems, kind, min_cosine: float, copie
         inner = np.flatnonzero(row[1:] == row[:-1])
         passages[inner] += own[inner + 1]
         passages /= np.maximum(np.linalg.norm(passages, axis=1), 1e-9)[:, None]
-        cosines = passages @ items.vectors.T
-        for b, i in np.argwhere(cosines >= min_cosine).tolist():
-            first, last = int(blocks.bounds[row[b]]), int(blocks.bounds[row[b] + 1])
-            start = first + (b - int(blocks.firsts[row[b]])) * BLOCK_WORDS
-            overlap, answered = compare(blocks.hashes, first, start, last, items.words[i], places[i], answers[i], items.answers[i])
-            size = len(items.words[i])
-            if overlap >= max(copied, min(1.0, 8 / size)) or (overlap >= max(paraphrased, min(1.0, 8 / size)) and answered):
-                yield int(row[b]), i, float(cosines[b, i]), overlap
+        for some in range(0, len(items.vectors), ITEMS_PER_PASS):
+            cosines = passages @ items.vectors[some : some + ITEMS_PER_PASS].T
+            likeliest: dict[tuple[int, int], float] = {}  # several passages of an item can be like one of the text
+            for b, v in np.argwhere(cosines >= min_cosine).tolist():
+                at = b, int(items.owners[some + v])
+                likeliest[at] = max(likeliest.get(at, 0.0), float(cosines[b, v]))
+            for (b, i), cosine in likeliest.items():
+                first, last = int(blocks.bounds[row[b]]), int(blocks.bounds[row[b] + 1])
+                start = first + (b - int(blocks.firsts[row[b]])) * BLOCK_WORDS
+                overlap, answered = compare(blocks.hashes, first, start, last, items.words[i], places[i], answers[i], items.answers[i])
+                size = len(items.words[i])
+                if overlap >= max(copied, min(1.0, 8 / size)) or (overlap >= max(paraphrased, min(1.0, 8 / size)) and answered):
+                    yield int(row[b]), i, cosine, overlap
 
     def compare(hashes, first, start, last, item, place, answer, answer_size) -> tuple[float, bool]:
         """Overlap of an item with the words around a passage, and whether its answer is there."""

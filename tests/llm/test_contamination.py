@@ -57,3 +57,14 @@ def test_much_copied_item(spark):
         spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
     )
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(key, 0) for key in range(0, 600, 3)}
+
+
+def test_long_item(spark):
+    rnd = random.Random(11)
+    text = lambda n: " ".join(f"w{rnd.randrange(3000)}" for _ in range(n))
+    items = [(k, text(n)) for k, n in enumerate((250, 400, 30))]
+    rows = [(key, f"{text(75)} {items[key][1]} {text(90)}" if key < 3 else text(300)) for key in range(200)]
+    found = find_contamination(
+        spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert {(r.doc_id, r.item_id, r.overlap) for r in found.collect()} == {(0, 0, 1.0), (1, 1, 1.0), (2, 2, 1.0)}
