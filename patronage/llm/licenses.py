@@ -30,6 +30,8 @@ _SENTENCE = re.compile(r"[^\n]+?(?:[.!?](?=\s+[A-Z\"(])|(?=\n)|$)")
 _WORD = re.compile(r"[\w.\-/]*\w")
 #: Sentences without a sign that may stand between two of one block.
 GAP = 2
+#: Characters up to which a line without a full stop is part of a wrapped sentence and not one of its own.
+WRAPPED = 100
 #: Words up to which a wording is a notice that names its licence, not a text that is the licence.
 SHORT = 20
 
@@ -98,6 +100,10 @@ class LicenseScanner:
                 counts[word] = counts.get(word, 0) + 1
         #: Versions, and words that few licences have in their short notices, tell licences apart.
         self.telling = {w for w, n in counts.items() if n <= 3 or any(c.isdigit() for c in w)}
+        #: A licence's own names may stand beside its text, as a title does.
+        self.others = {
+            name: self.telling - {w.lower() for t in texts if len(t) <= SHORT for w in t} for name, texts in self.words.items()
+        }
         self.seen: dict[str, tuple | None] = {}
 
     def notices(self, text: str, min_saving: float, min_wording: float) -> Iterator[tuple]:
@@ -122,7 +128,7 @@ class LicenseScanner:
                 between = []
             elif block:
                 between.append((start, match.end()))
-                if len(between) > GAP:
+                if sum(text[j - 1] in ".!?" or j - i > WRAPPED for i, j in between) > GAP:
                     yield block
                     block, between = [], []
         if block:
@@ -137,12 +143,13 @@ class LicenseScanner:
         return best[:3] if best and best[1] >= min_saving else None
 
     def _compare(self, notice: str, min_wording: float) -> tuple | None:
-        """Licence, saving, differences and share of the wording, for the best licence that the wording confirms."""
+        """Licence, saving, differences and share of the wording, for the confirmed licence with the fewest differences."""
         data = notice.encode()
         alone = len(self.plain.compress(data))
         savings = sorted(((1 - len(c.compress(data)) / alone, name) for name, c in self.with_wordings.items()), key=lambda s: (-s[0], s[1]))
         said = _WORD.findall(notice)
         lower = [w.lower() for w in said]
+        closest = None
         for saving, name in savings:
             best = None
             for wording in self.words[name]:
@@ -154,11 +161,13 @@ class LicenseScanner:
                     else:
                         missing += wording[i:j]
                         more += said[k:m]
-                if any(w.lower() in self.telling for w in missing + more):
+                if any(w.lower() in self.telling for w in missing) or any(w.lower() in self.others[name] for w in more):
                     continue
                 share = common / len(wording)
                 if best is None or (share, -len(more)) > (best[3], -sum(d[0] == "+" for d in best[2])):
                     best = (name, saving, [f"-{w}" for w in missing] + [f"+{w}" for w in more], share)
-            if best and best[3] >= min_wording:
-                return best
-        return None
+            if best and best[3] >= min_wording and (closest is None or len(best[2]) < len(closest[2])):
+                closest = best
+                if not best[2]:
+                    break
+        return closest

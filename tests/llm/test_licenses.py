@@ -1,5 +1,7 @@
 """Licence notices within made-up documents."""
 
+import textwrap
+
 import pytest
 
 from patronage.llm.license_wordings import TEXTS, wordings
@@ -35,6 +37,15 @@ def test_notices(scanner, text, found):
     assert names(scanner, text) == found
 
 
+@pytest.mark.parametrize(
+    "title, name", [("MIT License", "MIT"), ("BSD 2-Clause License", "BSD-2-Clause"), ("BSD 3-Clause License", "BSD-3-Clause"), ("ISC License", "ISC")]
+)
+def test_licence_file_with_title(scanner, title, name):
+    # The copyright line is made up for the test.
+    text = f"{title}\n\nCopyright (c) 2020, A. Example\n\n" + textwrap.fill(TEXTS[name][0], 78)
+    assert names(scanner, text) == [name]
+
+
 def test_spans_and_odd_rows(spark):
     rows = [(1, "é text.\nLicensed under CC BY-NC 4.0.\nend"), (2, None), (3, ""), (None, "Released under the MIT License.")]
     df = spark.createDataFrame(rows, "doc_id long, text string")
