@@ -20,6 +20,8 @@ from patronage.llm.lines import remove_repeated_lines
 from patronage.llm.near_duplicates import near_duplicate_groups
 from patronage.llm.passages import shared_passages
 from patronage.llm.toxicity import fit_severity, score_severity
+from patronage.llm.warc import header_fields, read_records, store_pages
+from patronage.plans.workspace import new_run_dir
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -89,3 +91,18 @@ def license_notices(spark: SparkSession, tables: str) -> DataFrame:
     """Every licence notice of every document."""
     documents = spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "text")
     return scan_licenses(documents)
+
+
+def page_archive(spark: SparkSession, tables: str) -> DataFrame:
+    """All pages written to a web archive and read back: payload, kind of record, and the record it repeats."""
+    pages = spark.read.parquet(f"{tables}/pages.parquet").select("page_id", "url", "html")
+    folder = new_run_dir(spark, "page-archive")
+    store_pages(pages, folder)
+    fields = header_fields()
+    return read_records(spark, folder).select(
+        fields["key"].cast("long").alias("page_id"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha2("payload", 256).alias("payload_digest"),
+        fields["record_type"].alias("record_type"),
+        fields["refers_to"].cast("long").alias("refers_to"),
+    )
