@@ -12,6 +12,9 @@ bracket holds few enough distinct values its (value, count) pairs are brought
 to the driver and the rank is read off. Each pass is an ordinary distributed
 aggregation, and the driver never holds more than ``collect_limit`` pairs per
 wanted rank, whatever the size of the table.
+
+``group_quantiles`` finds those of any number of groups at once: it sorts the counted values
+of all groups over the cluster and reads off each group's ranks.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.columns import nan_to_null
+from patronage.functions.running import in_ranges, running_totals
 
 
 # Half-width of the first bracket around a wanted probability, in units of
@@ -288,3 +292,27 @@ def approx_quantiles(
         vals = row[f"p{i}"]
         out[n] = list(vals) if vals is not None else [None] * len(columns[n])
     return out
+
+
+def group_quantiles(df: DataFrame, group: str, column: str, probabilities: Sequence[float]) -> DataFrame:
+    """``group`` and ``edges``, the exact percentiles of ``column`` within each group, interpolated linearly.
+
+    Nulls and NaN are ignored, as are rows without a group; a group without values has no row. Equal values are
+    counted before they are sorted, and a group's values may lie on many tasks, so neither a
+    frequent value nor a large group is a limit.
+    """
+    value = nan_to_null(F.col(column).cast("double")).alias("value")
+    counted = df.select(group, value).where(F.col(group).isNotNull() & F.col("value").isNotNull())
+    ranges = in_ranges(counted.groupBy(group, "value").agg(F.count("*").alias("n")), group, "value")
+    ranked = running_totals(ranges, group, ["value"], {"upto": F.col("n")})
+    sizes = ranges.groupBy(group).agg(F.sum("n").alias("size"))
+    found, edges = [], []
+    for k, p in enumerate(probabilities):
+        place = F.lit(float(p)) * (F.col("size") - 1)
+        lower = F.floor(place)
+        for name, rank in ((f"a{k}", lower), (f"b{k}", F.least(lower + 1, F.col("size") - 1))):
+            found.append(F.max(F.when((rank < F.col("upto")) & (rank >= F.col("upto") - F.col("n")), F.col("value"))).alias(name))
+        found.append(F.max(place - lower).alias(f"share{k}"))
+        a, b, share = F.col(f"a{k}"), F.col(f"b{k}"), F.col(f"share{k}")
+        edges.append(F.when((share <= 0) | (a == b), a).otherwise(a + (b - a) * share))
+    return ranked.join(sizes, group).groupBy(group).agg(*found).select(group, F.array(*edges).alias("edges"))

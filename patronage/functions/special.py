@@ -8,6 +8,7 @@ only, so it stays inside whole-stage code generation.
 
 import math
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,16 +36,19 @@ def log_add_exp(u: Column, w: Column) -> Column:
     return hi + F.log1p(F.exp(-F.abs(u - w)))
 
 
-def log_gamma_array(z):
-    """NumPy version of ``log_gamma`` for the per-partition likelihood sums."""
-    import numpy as np
+def digamma(z: np.ndarray) -> np.ndarray:
+    """Derivative of ``log_gamma`` for an array of numbers above 0."""
+    y = z + _SHIFT
+    steps = sum(1.0 / (z + k) for k in range(_SHIFT))
+    inv2 = 1.0 / (y * y)
+    series = inv2 * (1 / 12 - inv2 * (1 / 120 - inv2 * (1 / 252 - inv2 * (1 / 240 - inv2 / 132))))
+    return np.log(y) - 0.5 / y - series - steps
+
 
-    z = np.asarray(z, dtype=float)
+def trigamma(z: np.ndarray) -> np.ndarray:
+    """Derivative of ``digamma`` for an array of numbers above 0."""
     y = z + _SHIFT
-    prod = z.copy()
-    for k in range(1, _SHIFT):
-        prod = prod * (z + k)
+    steps = sum(1.0 / (z + k) ** 2 for k in range(_SHIFT))
     inv = 1.0 / y
     inv2 = inv * inv
-    series = inv * (1 / 12 - inv2 * (1 / 360 - inv2 * (1 / 1260 - inv2 * (1 / 1680 - inv2 / 1188))))
-    return (y - 0.5) * np.log(y) - y + HALF_LOG_2PI + series - np.log(prod)
+    return inv + 0.5 * inv2 + inv * inv2 * (1 / 6 - inv2 * (1 / 30 - inv2 * (1 / 42 - inv2 * (1 / 30 - inv2 * 5 / 66)))) + steps

@@ -18,14 +18,17 @@ its own z needs (``higher-order aggregate`` over a sequence).
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.columns import is_whole
-from patronage.functions.special import log_add_exp, log_gamma, log_gamma_array
+from patronage.functions.special import digamma, log_add_exp, log_gamma, trigamma
 from patronage.operators import fitting
 
 DEFAULT_PENALIZER = 0.001
@@ -202,7 +205,7 @@ def fit_rows(features: DataFrame, x="frequency", tx="recency_cltv_week", T="T_we
 
 def problem(penalizer: float = DEFAULT_PENALIZER, weight: str = "_w", start: float = 0.1) -> fitting.Problem:
     return fitting.Problem(
-        ["x", "tx_s", "T_s"], batch_log_likelihood, lambda v: penalizer * float((v**2).sum()), [start] * 4, weight
+        ["r", "alpha", "a", "b"], likelihood_terms(), likelihood_by_count, penalizer, [start] * 4, weight
     )
 
 
@@ -225,34 +228,88 @@ def fit(
     the reported alpha is back in weeks. Rows outside the input domain are
     left out. Rows are reduced to distinct inputs with weights first.
     """
+    return fit_many(features, [penalizer], x, tx, T, start)[0]
+
+
+def fit_many(
+    features: DataFrame,
+    penalizers: Sequence[float],
+    x: str = "frequency",
+    tx: str = "recency_cltv_week",
+    T: str = "T_weekly",
+    start: float = 0.1,
+) -> list[tuple[BgNbdParams, fitting.FitOutcome]]:
+    """What ``fit`` returns for each of several penalties, found in the same passes over the customers."""
     rows, scale = fit_rows(features, x, tx, T, "_v")
     grouped = fitting.weighted_rows(rows.where(F.col("_v") > 0).drop("_v"), ["x", "tx_s", "T_s"])
-    outcome = fitting.minimize(grouped, problem(penalizer, "_w", start))
-    return params_from(outcome, scale), outcome
-
-
-def batch_log_likelihood(arrays: dict, points):
-    """Per-row log-likelihood of a batch (n rows) at m points of (r, alpha, a, b)."""
-    import numpy as np
-
-    x = arrays["x"][:, None]
-    tx = arrays["tx_s"][:, None]
-    T = arrays["T_s"][:, None]
-    r, alpha, a, b = (points[:, i][None, :] for i in range(4))
-    c = (
-        log_gamma_array(r + x)
-        - log_gamma_array(r)
-        + r * np.log(alpha)
-        + log_gamma_array(a + b)
-        + log_gamma_array(b + x)
-        - log_gamma_array(b)
-        - log_gamma_array(a + b + x)
-    )
-    u = -(r + x) * np.log(alpha + T)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        w = np.log(a) - np.log(b + x - 1) - (r + x) * np.log(alpha + tx)
-        both = np.logaddexp(u, w)
-    return c + np.where(x > 0, both, u)
+    outcomes = fitting.minimize_many(grouped, [problem(penalizer, "_w", start) for penalizer in penalizers])
+    return [(params_from(outcome, scale), outcome) for outcome in outcomes]
+
+
+def likelihood_by_count(x: np.ndarray, r: float, alpha: float, a: float, b: float) -> dict[str, np.ndarray]:
+    """The part of the log-likelihood and its derivatives that depends on the purchase count alone."""
+    lgamma = np.vectorize(math.lgamma, otypes=[float])
+    return {
+        "value": lgamma(r + x) - lgamma(r) + r * np.log(alpha) + lgamma(a + b) + lgamma(b + x) - lgamma(b) - lgamma(a + b + x),
+        "d_r": digamma(r + x) - digamma(r) + np.log(alpha),
+        "d_alpha": r / alpha,
+        "d_a": digamma(a + b) - digamma(a + b + x),
+        "d_b": digamma(a + b) + digamma(b + x) - digamma(b) - digamma(a + b + x),
+        "d_r_r": trigamma(r + x) - trigamma(r),
+        "d_r_alpha": 1 / alpha,
+        "d_alpha_alpha": -r / alpha**2,
+        "d_a_a": trigamma(a + b) - trigamma(a + b + x),
+        "d_a_b": trigamma(a + b) - trigamma(a + b + x),
+        "d_b_b": trigamma(a + b) + trigamma(b + x) - trigamma(b) - trigamma(a + b + x),
+    }
+
+
+def likelihood_terms() -> list[dict[str, Column]]:
+    """The rest of the log-likelihood, from columns ``x``, ``tx_s`` and ``T_s`` and the parameters.
+
+    ``u`` and ``w`` are the logs of the two terms of a customer's likelihood, still buying or gone after the
+    last order, and ``gone`` is the share of the second; it is 0 for customers without purchases.
+    """
+    x, tx, T, r, alpha, a, b = map(F.col, ("x", "tx_s", "T_s", "r", "alpha", "a", "b"))
+    logs = {
+        "n": r + x,
+        "log_age": F.log(alpha + T),
+        "log_recency": F.log(alpha + tx),
+        "per_age": 1 / (alpha + T),
+        "per_recency": 1 / (alpha + tx),
+        "per_b": 1 / (F.greatest(x, F.lit(1.0)) + b - 1),
+    }
+    n, log_age, log_recency, per_age, per_recency, per_b = map(F.col, logs)
+    terms = {"u": -n * log_age, "w": F.log(a) + F.log(per_b) - n * log_recency}
+    u, w = map(F.col, terms)
+    # How much faster the second term's log grows with each parameter than the first's.
+    ahead = {
+        "gone": F.when(x > 0, 1 / (1 + F.exp(F.least(u - w, F.lit(700.0))))).otherwise(F.lit(0.0)),
+        "ahead_r": log_age - log_recency,
+        "ahead_alpha": n * (per_age - per_recency),
+        "ahead_a": 1 / a,
+        "ahead_b": -per_b,
+    }
+    gone = F.col("gone")
+    out = {
+        "value": F.when(x > 0, log_add_exp(u, w)).otherwise(u),
+        "d_r": gone * F.col("ahead_r") - log_age,
+        "d_alpha": gone * F.col("ahead_alpha") - n * per_age,
+        "d_a": gone * F.col("ahead_a"),
+        "d_b": gone * F.col("ahead_b"),
+    }
+    # Second derivatives of the two terms' own logs, weighted by their shares.
+    own = {
+        "d_r_alpha": gone * (per_age - per_recency) - per_age,
+        "d_alpha_alpha": n * (per_age * per_age + gone * (per_recency * per_recency - per_age * per_age)),
+        "d_a_a": -gone / (a * a),
+        "d_b_b": gone * per_b * per_b,
+    }
+    for one, other in itertools.combinations_with_replacement(("r", "alpha", "a", "b"), 2):
+        mixed = gone * (1 - gone) * F.col(f"ahead_{one}") * F.col(f"ahead_{other}")
+        name = f"d_{one}_{other}"
+        out[name] = own[name] + mixed if name in own else mixed
+    return [logs, terms, ahead, out]
 
 
 def params_frame(spark, params: BgNbdParams, outcome: fitting.FitOutcome | None = None) -> DataFrame:

@@ -1,13 +1,13 @@
 """Penalised maximum likelihood on Spark.
 
 The objective is ``-mean(log-likelihood) + penalty`` over the logs of the
-parameters (so every parameter stays positive). Each iteration is one Spark
-job: every task evaluates the per-row log-likelihood of its partition at the
-current point and at the finite-difference stencil around it (vectorised
-NumPy inside ``mapInPandas``) and emits one row of partial sums, which Spark
-adds up. That gives the objective, gradient and Hessian at once; the driver
-only holds those few sums and takes a damped Newton (Levenberg-Marquardt)
-step. Rows carry a weight, so equal inputs may be given as one row.
+parameters (so every parameter stays positive). A model states its log-likelihood
+and the first and second derivatives in two parts. What depends on a customer's dates and
+spend is a column expression; each iteration is one Spark job that sums it, with partial
+sums in every task, and the driver gets one short row per model. The gamma
+functions depend on the purchase count alone, so they are evaluated once for each different
+count. Of n purchases in total there are fewer than sqrt(2 n) different counts. The driver then takes a
+damped Newton (Levenberg-Marquardt) step. Rows carry a weight, so equal inputs may be given as one row.
 """
 
 from __future__ import annotations
@@ -16,10 +16,11 @@ import itertools
 import warnings
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 LOG_BOUND = 30.0
@@ -39,111 +40,76 @@ def weighted_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.groupBy(*columns).agg(F.count(F.lit(1)).cast("double").alias("_w"))
 
 
-def _stencil(theta: np.ndarray, h: float) -> list[np.ndarray]:
-    k = len(theta)
-    pts = [theta.copy()]
-    for i in range(k):
-        for s in (1, -1):
-            p = theta.copy()
-            p[i] += s * h
-            pts.append(p)
-    for i, j in itertools.combinations(range(k), 2):
-        for si, sj in ((1, 1), (1, -1), (-1, 1), (-1, -1)):
-            p = theta.copy()
-            p[i] += si * h
-            p[j] += sj * h
-            pts.append(p)
-    return pts
-
-
-def _derivatives(f: np.ndarray, k: int, h: float):
-    f0 = f[0]
-    g = np.zeros(k)
-    H = np.zeros((k, k))
-    for i in range(k):
-        fp, fm = f[1 + 2 * i], f[2 + 2 * i]
-        g[i] = (fp - fm) / (2 * h)
-        H[i, i] = (fp - 2 * f0 + fm) / (h * h)
-    idx = 1 + 2 * k
-    for i, j in itertools.combinations(range(k), 2):
-        fpp, fpm, fmp, fmm = f[idx : idx + 4]
-        H[i, j] = H[j, i] = (fpp - fpm - fmp + fmm) / (4 * h * h)
-        idx += 4
-    return g, H
-
-
 @dataclass
 class Problem:
-    """One penalised likelihood to minimise over the rows of a shared table.
+    """One penalised likelihood to minimise over the rows of a shared table with purchase counts ``x``.
 
-    ``batch_loglik(arrays, points)`` gets a batch's ``columns`` as NumPy
-    arrays and an (m, k) array of points in parameter space, and returns an
-    (n, m) array of per-row log-likelihoods; rows are weighted by ``weight``
-    and rows of weight 0 are not evaluated.
+    The log-likelihood is called ``value``, its derivatives ``d_<name>``, and second derivatives
+    ``d_<name>_<name>``, in the order of ``names``, the parameters; those that are left out are 0.
+    ``terms`` lists columns in groups, each made from the ones before; the last group has the part of
+    all these that depends on the row. ``by_count`` gives the other part for an array of counts and the parameters.
+    ``penalizer`` weighs the sum of the squared parameters. Rows of ``weight`` 0 are left out.
     """
 
-    columns: Sequence[str]
-    batch_loglik: Callable[[dict, np.ndarray], np.ndarray]
-    penalty: Callable[[np.ndarray], float]
+    names: Sequence[str]
+    terms: Sequence[dict[str, Column]]
+    by_count: Callable[..., dict[str, np.ndarray]]
+    penalizer: float
     theta0: Sequence[float]
     weight: str = "_w"
 
+    def sums(self) -> list[str]:
+        """Names of the value, the derivatives and the second derivatives."""
+        pairs = itertools.combinations_with_replacement(self.names, 2)
+        return ["value", *(f"d_{n}" for n in self.names), *(f"d_{a}_{b}" for a, b in pairs)]
+
+
+def likelihood_sums(rows: DataFrame, problems: Sequence[Problem], params: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """Weighted sums of every problem's row terms at its parameters, in one Spark job."""
+    branches = []
+    for k, (problem, at) in enumerate(zip(problems, params)):
+        # Parameters come as a column, so that Spark compiles the same expressions once for all iterations.
+        point = F.struct(*[F.lit(float(v)).alias(n) for n, v in zip(problem.names, at)])
+        made = rows.where(F.col(problem.weight) > 0).withColumn("_at", F.explode(F.array(point))).select("*", "_at.*")
+        for group in problem.terms:
+            made = made.withColumns(group)
+        sums = [F.sum(F.col(problem.weight) * F.col(n)) if n in group else F.lit(0.0) for n in problem.sums()]
+        branches.append(made.agg(F.array(*sums).alias("sums")).select(F.lit(k).alias("k"), "sums"))
+    found = {row["k"]: row["sums"] for row in reduce(DataFrame.union, branches).collect()}
+    return [np.array([np.nan if v is None else v for v in found[k]], dtype=float) for k in range(len(problems))]
 
-def stencil_sums(rows: DataFrame, problems: Sequence[Problem], points: Sequence[np.ndarray]) -> list[np.ndarray]:
-    """Weighted log-likelihood sums at every point of every problem, in one Spark job."""
-    sizes = [len(p) for p in points]
-    names = [f"s{i}_{j}" for i, n in enumerate(sizes) for j in range(n)]
-    schema = ", ".join(f"{n} double" for n in names)
-    cols = sorted({c for pr in problems for c in pr.columns} | {pr.weight for pr in problems})
-    specs = [(pr.columns, pr.batch_loglik, pr.weight, pts) for pr, pts in zip(problems, points)]
-
-    def partial_sums(batches):
-        import pandas as pd
-
-        acc = [np.zeros(n) for n in sizes]
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            for i, (columns, loglik, weight, pts) in enumerate(specs):
-                w = pdf[weight].to_numpy(dtype=float)
-                keep = w > 0
-                if not keep.any():
-                    continue
-                arrays = {c: pdf[c].to_numpy(dtype=float)[keep] for c in columns}
-                acc[i] += (w[keep][:, None] * loglik(arrays, pts)).sum(axis=0)
-        yield pd.DataFrame([np.concatenate(acc)], columns=names)
-
-    # One row of partial sums per partition: the result is bounded by the
-    # partition count, not the data, so it is summed on the driver instead of
-    # paying a second job for a single-partition shuffle.
-    parts = rows.select(*cols).mapInPandas(partial_sums, schema).collect()
-    total = np.sum([[np.nan if v is None else v for v in row] for row in parts], axis=0) if parts else np.zeros(len(names))
-    out, k = [], 0
-    for n in sizes:
-        out.append(np.asarray(total[k : k + n], dtype=float))
-        k += n
-    return out
+
+def count_sums(problem: Problem, counts: np.ndarray, weights: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Weighted sums of what depends on the purchase count alone."""
+    found = problem.by_count(counts, *at)
+    return np.array([np.sum(weights * found.get(n, 0.0)) for n in problem.sums()])
 
 
 class _Search:
     """Levenberg-Marquardt state of one problem between passes."""
 
-    def __init__(self, problem: Problem, total: float, h: float, max_iter: int, tol: float):
-        self.problem, self.total, self.h, self.max_iter, self.tol = problem, total, h, max_iter, tol
+    def __init__(self, problem: Problem, counts: np.ndarray, weights: np.ndarray, max_iter: int, tol: float):
+        self.problem, self.counts, self.weights, self.max_iter, self.tol = problem, counts, weights, max_iter, tol
+        self.total = float(weights.sum())
         self.theta = np.asarray(problem.theta0, dtype=float)
         self.trial = self.theta
         self.f0 = self.g = self.H = None
-        self.lam, self.it, self.done, self.converged = 1e-4, 0, total == 0, False
+        self.lam, self.it, self.done, self.converged = 1e-4, 0, self.total == 0, False
 
-    def points(self) -> np.ndarray:
-        return np.exp(np.array(_stencil(self.trial, self.h)))
+    def params(self) -> np.ndarray:
+        return np.exp(self.trial)
 
     def _derive(self, sums: np.ndarray):
-        pts = self.points()
-        f = -sums / self.total + np.array([self.problem.penalty(p) for p in pts])
-        f[~np.isfinite(f)] = np.inf
-        g, H = _derivatives(f, len(self.trial), self.h)
-        return f[0], g, H
+        """Objective, gradient and Hessian over the logs of the parameters."""
+        at, k = self.params(), len(self.trial)
+        mean = (sums + count_sums(self.problem, self.counts, self.weights, at)) / self.total
+        slope = -mean[1 : k + 1] * at
+        second = np.zeros((k, k))
+        second[np.triu_indices(k)] = -mean[k + 1 :]
+        second = (second + np.triu(second, 1).T) * np.outer(at, at)
+        square = self.problem.penalizer * at**2
+        f = -mean[0] + square.sum()
+        return (f if np.isfinite(f) else np.inf), slope + 2 * square, second + np.diag(slope + 4 * square)
 
     def update(self, sums: np.ndarray) -> None:
         f1, g1, H1 = self._derive(sums)
@@ -209,22 +175,26 @@ class _Search:
 
 
 def minimize_many(
-    rows: DataFrame, problems: Sequence[Problem], *, h: float = 1e-4, max_iter: int = 200, tol: float = 1e-12
+    rows: DataFrame, problems: Sequence[Problem], *, max_iter: int = 200, tol: float = 1e-12
 ) -> list[FitOutcome]:
-    """Minimise ``-sum(w * ll) / sum(w) + penalty(exp(theta))`` for each problem.
+    """Minimise ``-sum(w * ll) / sum(w) + penalizer * sum(exp(theta) ** 2)`` for each problem.
 
     All problems share each pass over ``rows``, so fitting several models
     costs as many Spark jobs as the slowest of them needs.
     """
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        totals = rows.agg(*[F.sum(p.weight).alias(f"w{i}") for i, p in enumerate(problems)]).first()
-        searches = [_Search(p, float(totals[f"w{i}"] or 0.0), h, max_iter, tol) for i, p in enumerate(problems)]
+        seen = rows.groupBy("x").agg(*[F.sum(p.weight).alias(f"w{i}") for i, p in enumerate(problems)]).collect()
+        searches = []
+        for i, p in enumerate(problems):
+            used = [(r["x"], r[f"w{i}"]) for r in seen if r[f"w{i}"]]
+            counts, weights = np.array(used, dtype=float).reshape(-1, 2).T
+            searches.append(_Search(p, counts, weights, max_iter, tol))
         while True:
             active = [s for s in searches if not s.done]
             if not active:
                 break
-            sums = stencil_sums(rows, [s.problem for s in active], [s.points() for s in active])
+            sums = likelihood_sums(rows, [s.problem for s in active], [s.params() for s in active])
             for s, total in zip(active, sums):
                 s.update(total)
         outcomes = [s.outcome() for s in searches]
@@ -234,7 +204,3 @@ def minimize_many(
         return outcomes
     finally:
         rows.unpersist()
-
-
-def minimize(rows: DataFrame, problem: Problem, **kwargs) -> FitOutcome:
-    return minimize_many(rows, [problem], **kwargs)[0]

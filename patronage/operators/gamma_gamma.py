@@ -8,13 +8,15 @@ customer's own average and the population mean p v / (q - 1).
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.columns import is_whole
-from patronage.functions.special import log_gamma, log_gamma_array
+from patronage.functions.special import digamma, log_gamma, trigamma
 from patronage.operators import fitting
 
 DEFAULT_PENALIZER = 0.01
@@ -53,7 +55,7 @@ def expected_average_value(params: GammaGammaParams, x: Column, m: Column) -> Co
 
 def problem(penalizer: float = DEFAULT_PENALIZER, weight: str = "_w", start: float = 0.1) -> fitting.Problem:
     return fitting.Problem(
-        ["x", "m"], batch_log_likelihood, lambda t: penalizer * float((t**2).sum()), [start] * 3, weight
+        ["p", "q", "v"], likelihood_terms(), likelihood_by_count, penalizer, [start] * 3, weight
     )
 
 
@@ -69,29 +71,51 @@ def fit(
     start: float = 0.1,
 ) -> tuple[GammaGammaParams, fitting.FitOutcome]:
     """Fit p, q, v by penalised maximum likelihood; spend is not rescaled."""
+    return fit_many(features, [penalizer], x, m, start)[0]
+
+
+def fit_many(
+    features: DataFrame, penalizers: Sequence[float], x: str = "frequency", m: str = "monetary_cltv_avg", start: float = 0.1
+) -> list[tuple[GammaGammaParams, fitting.FitOutcome]]:
+    """What ``fit`` returns for each of several penalties, found in the same passes over the customers."""
     usable = features.where(F.coalesce(valid_inputs(F.col(x), F.col(m)), F.lit(False)))
     rows = fitting.weighted_rows(usable.select(F.col(x).alias("x"), F.col(m).alias("m")), ["x", "m"])
-    outcome = fitting.minimize(rows, problem(penalizer, "_w", start))
-    return GammaGammaParams(*outcome.params), outcome
+    outcomes = fitting.minimize_many(rows, [problem(penalizer, "_w", start) for penalizer in penalizers])
+    return [(GammaGammaParams(*outcome.params), outcome) for outcome in outcomes]
 
 
-def batch_log_likelihood(arrays: dict, points):
-    """Per-row log-likelihood of a batch (n rows) at m points of (p, q, v)."""
-    import numpy as np
-
-    x = arrays["x"][:, None]
-    m = arrays["m"][:, None]
-    p, q, v = (points[:, i][None, :] for i in range(3))
+def likelihood_by_count(x: np.ndarray, p: float, q: float, v: float) -> dict[str, np.ndarray]:
+    """The part of the log-likelihood and its derivatives that depends on the number of orders alone."""
+    lgamma = np.vectorize(math.lgamma, otypes=[float])
     px = p * x
-    return (
-        log_gamma_array(px + q)
-        - log_gamma_array(px)
-        - log_gamma_array(q)
-        + q * np.log(v)
-        + (px - 1) * np.log(m)
-        + px * np.log(x)
-        - (px + q) * np.log(x * m + v)
-    )
+    return {
+        "value": lgamma(px + q) - lgamma(px) - lgamma(q) + q * np.log(v) + px * np.log(x),
+        "d_p": x * (digamma(px + q) - digamma(px) + np.log(x)),
+        "d_q": digamma(px + q) - digamma(q) + np.log(v),
+        "d_v": q / v,
+        "d_p_p": x * x * (trigamma(px + q) - trigamma(px)),
+        "d_p_q": x * trigamma(px + q),
+        "d_q_q": trigamma(px + q) - trigamma(q),
+        "d_q_v": 1 / v,
+        "d_v_v": -q / v**2,
+    }
+
+
+def likelihood_terms() -> list[dict[str, Column]]:
+    """The rest of the log-likelihood, from columns ``x`` and ``m`` and the parameters."""
+    x, m, p, q, v = map(F.col, ("x", "m", "p", "q", "v"))
+    made = {"n": p * x + q, "log_m": F.log(m), "log_s": F.log(x * m + v), "per_s": 1 / (x * m + v)}
+    n, log_m, log_s, per_s = map(F.col, made)
+    out = {
+        "value": (p * x - 1) * log_m - n * log_s,
+        "d_p": x * (log_m - log_s),
+        "d_q": -log_s,
+        "d_v": -n * per_s,
+        "d_p_v": -x * per_s,
+        "d_q_v": -per_s,
+        "d_v_v": n * per_s * per_s,
+    }
+    return [made, out]
 
 
 def params_frame(spark, params: GammaGammaParams, outcome: fitting.FitOutcome | None = None) -> DataFrame:

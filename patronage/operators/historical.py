@@ -102,6 +102,19 @@ def value_metrics(rollup: DataFrame, pop: Population, profit: float = DEFAULT_PR
     )
 
 
+def group_values(rollup: DataFrame, group: str, profit: float = DEFAULT_PROFIT) -> DataFrame:
+    """A customer rollup with ``cltv``, where each ``group`` is a population of its own.
+
+    The value is null in a group where every customer has more than one invoice.
+    """
+    repeat = F.count_if(F.col("total_transaction") > 1) / F.count("*")
+    populations = rollup.groupBy(group).agg(F.count("*").cast("double").alias("_n"), (1 - repeat).alias("_churn"))
+    transactions = F.col("total_transaction").cast("double")
+    value = F.try_divide(F.col("total_price"), transactions) * F.try_divide(transactions, F.col("_n"))
+    cltv = F.when(F.col("_churn") != 0, value / F.col("_churn") * (F.col("total_price") * F.lit(float(profit))))
+    return rollup.join(populations, group).select(*rollup.columns, cltv.alias("cltv"))
+
+
 def country_value_summary(clean_lines: DataFrame, profit: float = DEFAULT_PROFIT) -> DataFrame:
     """Historical value with each country of the invoices as its own population.
 

@@ -11,7 +11,8 @@ definition of quantile bins.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.quantiles import approx_quantiles, exact_quantiles
+from patronage.functions.quantiles import approx_quantiles, exact_quantiles, group_quantiles
+from patronage.plans.workspace import written
 
 QUARTILE_PROBS = [0.0, 0.25, 0.5, 0.75, 1.0]
 LABELS = ["D", "C", "B", "A"]
@@ -65,3 +66,20 @@ def quartile_segments(
     if check and not approximate:
         check_edges(edges)
     return df.withColumn(out_col, label_by_edges(F.col(value_col), edges))
+
+
+def group_quartile_segments(df: DataFrame, value_col: str, group: str, out_col: str = "segment", *, check: bool = False) -> DataFrame:
+    """Add ``out_col`` with the quartile label of ``value_col`` among the rows of the same ``group``.
+
+    All groups are cut in one search. With ``check``, two equal edges in any group are an error; else
+    some labels don't occur there. ``df`` is read twice, so it should be a written table.
+    """
+    edges = group_quantiles(df, group, value_col, QUARTILE_PROBS)
+    if check:
+        edges = written(edges, "segment-edges")
+        equal = edges.where(F.size(F.array_distinct("edges")) < len(QUARTILE_PROBS)).first()
+        if equal is not None:
+            raise DuplicateEdgesError(f"quartile edges of {group} {equal[0]} are not distinct: {equal[1]}")
+    value, cut = F.col(value_col), [F.col("edges")[k] for k in (1, 2, 3)]
+    label = F.when(value.isNotNull(), F.when(value <= cut[0], "D").when(value <= cut[1], "C").when(value <= cut[2], "B").otherwise("A"))
+    return df.join(edges, group, "left").select(*df.columns, label.alias(out_col))

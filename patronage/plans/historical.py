@@ -1,11 +1,10 @@
 """Historical lifetime-value jobs over the ``invoice_lines`` table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.operators import cleaning, historical, profiling
-from patronage.functions.quantiles import exact_quantiles
-from patronage.operators.segments import QUARTILE_PROBS, check_edges, label_by_edges
+from patronage.operators.segments import group_quartile_segments
 from patronage.plans.workspace import new_run_dir, written
 from patronage.sources.tables import read_invoice_lines
 
@@ -76,6 +75,33 @@ SELECT CAST(m.year AS INTEGER) AS year, customer_id, CAST(t AS BIGINT) AS total_
 FROM m JOIN e USING (year)
 """
 
+# Value and segment among the customers of the same country.
+COUNTRY_VALUE_SEGMENTS_SQL = (
+    HISTORICAL_CLTV_BY_YEAR_SQL.replace("year(invoice_date) AS year", "country")
+    .replace("year(invoice_date)", "country")
+    .replace("CAST(m.year AS INTEGER) AS year", "m.country")
+    .replace("year", "country")
+    .replace("FROM m JOIN e", "FROM m LEFT JOIN e")
+)
+
+# Segments at each month end, from all lines up to it, as runs of months with the same segment.
+SEGMENT_HISTORY_SQL = f"""
+WITH l AS (SELECT *, CAST(date_trunc('month', invoice_date) AS DATE) AS month FROM ({CLEAN_LINES_SQL})),
+months AS (SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM l),
+r AS (SELECT months.month, customer_id, count(DISTINCT invoice) AS t, sum(CAST(quantity AS DOUBLE) * price) AS p
+      FROM months JOIN l ON l.month <= months.month GROUP BY ALL),
+n AS (SELECT month, count(*) AS n, 1 - count(*) FILTER (WHERE t > 1) / count(*) AS churn FROM r GROUP BY month),
+m AS (SELECT r.*, CASE WHEN churn = 0 THEN NULL ELSE (p / t) * (t / n) / churn * (p * 0.10) END AS cltv FROM r JOIN n USING (month)),
+e AS (SELECT month, quantile_cont(cltv, 0.25) AS e1, quantile_cont(cltv, 0.5) AS e2, quantile_cont(cltv, 0.75) AS e3 FROM m GROUP BY month),
+s AS (SELECT month, customer_id, CASE WHEN cltv IS NULL THEN NULL WHEN cltv <= e1 THEN 'D' WHEN cltv <= e2 THEN 'C'
+             WHEN cltv <= e3 THEN 'B' ELSE 'A' END AS segment FROM m JOIN e USING (month)),
+c AS (SELECT *, segment IS DISTINCT FROM lag(segment) OVER w OR lag(month) OVER w IS NULL AS begins
+      FROM s WINDOW w AS (PARTITION BY customer_id ORDER BY month))
+SELECT customer_id, month AS valid_from,
+       CAST(lead(month) OVER (PARTITION BY customer_id ORDER BY month) - INTERVAL 1 DAY AS DATE) AS valid_to, segment
+FROM c WHERE begins
+"""
+
 DESCRIBE_INVOICE_NUMERIC_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, CAST(count({c}) AS BIGINT) AS count, avg({c}) AS mean, stddev_samp({c}) AS std, "
     f"CAST(min({c}) AS DOUBLE) AS min, quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS p50, "
@@ -298,10 +324,8 @@ def historical_cltv_by_year(
     ``years``, only those are computed and replaced, and the other years in
     ``path`` stay as they are.
 
-    One (year, customer) rollup serves every year; each year's N and churn
-    come from one aggregation with a row per year, and all years' exact
-    quartile edges from one shared search over a value column per year (null
-    outside that year), so the passes do not grow with the number of years.
+    One (year, customer) rollup, one aggregation for the population figures and one search for
+    the segment edges serve all years. Two equal edges in a year fail the job.
     """
     spark = clean_lines.sparkSession
     if years is not None:
@@ -310,28 +334,10 @@ def historical_cltv_by_year(
         historical.customer_rollup(clean_lines.withColumn("year", F.year("invoice_date").cast("int")), ["year"]),
         "yearly_rollup",
     )
-    pops = {
-        r["year"]: historical.Population(r["n"], r["repeat"] / r["n"], 1 - r["repeat"] / r["n"])
-        for r in rollup.groupBy("year")
-        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("total_transaction") > 1).alias("repeat"))
-        .collect()
-    }
-    n, churn = F.lit(None).cast("double"), F.lit(None).cast("double")
-    for y, pop in pops.items():
-        n = F.when(F.col("year") == y, F.lit(float(pop.customers))).otherwise(n)
-        churn = F.when(F.col("year") == y, F.lit(float(pop.churn_rate))).otherwise(churn)
-    aov = F.try_divide(F.col("total_price"), F.col("total_transaction").cast("double"))
-    value = aov * F.try_divide(F.col("total_transaction").cast("double"), n)
-    cltv = F.when(churn != 0, value / churn * (F.col("total_price") * F.lit(float(profit))))
-    scored = rollup.withColumn("cltv", cltv)
-    segment = F.lit(None).cast("string")
-    if pops:
-        per_year = scored.select(*[F.when(F.col("year") == y, F.col("cltv")).alias(f"cltv_{y}") for y in pops])
-        edges = exact_quantiles(per_year, {f"cltv_{y}": QUARTILE_PROBS for y in pops})
-        for y in pops:
-            check_edges(edges[f"cltv_{y}"])
-            segment = F.when(F.col("year") == y, label_by_edges(F.col("cltv"), edges[f"cltv_{y}"])).otherwise(segment)
-    out = scored.select("year", "customer_id", "total_transaction", "total_price", "cltv", segment.alias("segment"))
+    scored = written(historical.group_values(rollup, "year", profit), "yearly_values")
+    out = group_quartile_segments(scored, "cltv", "year", check=True).select(
+        "year", "customer_id", "total_transaction", "total_price", "cltv", "segment"
+    )
     out.write.partitionBy("year").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     return spark.read.schema(out.schema).parquet(path).select(out.columns)
 
@@ -342,3 +348,59 @@ def run_historical_cltv_by_year(spark, tables_dir):
 
 def run_customer_value_by_country(spark, tables_dir):
     return historical.country_value_summary(_clean(spark, tables_dir))
+
+
+def country_value_segments(clean_lines: DataFrame, profit: float = historical.DEFAULT_PROFIT) -> DataFrame:
+    """Historical value and segment of every customer among those of the same invoice country.
+
+    A customer with lines from several countries has a row in each. Where percentiles of a
+    country coincide, some of its labels don't occur.
+    """
+    rollup = written(historical.customer_rollup(clean_lines, ["country"]), "country_rollup")
+    scored = written(historical.group_values(rollup, "country", profit), "country_values")
+    return group_quartile_segments(scored, "cltv", "country").select(
+        "country", "customer_id", "total_transaction", "total_price", "cltv", "segment"
+    )
+
+
+def run_country_value_segments(spark, tables_dir):
+    return country_value_segments(_clean(spark, tables_dir))
+
+
+def segment_history(clean_lines: DataFrame, profit: float = historical.DEFAULT_PROFIT) -> DataFrame:
+    """Value segment of every customer at each month end, as periods of unchanged segment.
+
+    A month end counts all lines up to it, with its customers as the population. ``valid_to`` is null for the
+    segment at the last month end. A customer adds one row a month to the search for the edges, which serves all months.
+    """
+    month = F.trunc("invoice_date", "month")
+    lines = clean_lines.withColumn("month", month)
+    spent = lines.groupBy("customer_id", "month").agg(F.sum(F.col("quantity").cast("double") * F.col("price")).alias("spend"))
+    # An invoice counts from its first month on.
+    invoices = lines.groupBy("customer_id", "invoice").agg(F.min("month").alias("month")).groupBy("customer_id", "month").count()
+    changes = written(spent.join(invoices, ["customer_id", "month"], "left").withColumnRenamed("count", "invoices"), "monthly_spend")
+    last = changes.agg(F.max("month")).first()[0]
+
+    by_month = Window.partitionBy("customer_id").orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(by_month), -1), F.lit(last).cast("date"))
+    standing = changes.select(
+        "customer_id",
+        F.sum(F.coalesce("invoices", F.lit(0))).over(by_month).alias("total_transaction"),
+        F.sum("spend").over(by_month).alias("total_price"),
+        F.col("month").alias("since"),
+        until.alias("until"),
+    )
+    months = F.explode(F.sequence("since", "until", F.expr("interval 1 month"))).alias("month")
+    monthly = written(standing.select("customer_id", "total_transaction", "total_price", months), "month_ends")
+    scored = written(historical.group_values(monthly, "month", profit), "monthly_values")
+    labelled = group_quartile_segments(scored, "cltv", "month").select("customer_id", "month", "segment")
+    before = F.lag(F.struct("segment")).over(by_month)
+    begun = labelled.withColumn("before", before).where("before IS NULL OR NOT before.segment <=> segment")
+    return begun.select(
+        "customer_id", F.col("month").alias("valid_from"), F.date_sub(F.lead("month").over(by_month), 1).alias("valid_to"), "segment"
+    )
+
+
+def run_segment_history(spark, tables_dir):
+    """The segment history, written as a table and read back."""
+    return write_customer_table(segment_history(_clean(spark, tables_dir)), f"{new_run_dir(spark, 'segment_history')}/periods")

@@ -9,7 +9,9 @@ value into quartile segments. The supporting jobs expose each step.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from patronage.operators import bgnbd, features, fitting, gamma_gamma, outliers, profiling, valuation
 from patronage.operators.cleaning import clean_invoice_lines
+from patronage.operators.estimators import BgNbd
 from patronage.operators.historical import customer_rollup, segment_summary
 from patronage.operators.segments import quartile_segments
 from patronage.plans.orders import OrderSummaryStore, dedup_order_feed, summary_from_export, summary_view
@@ -855,6 +858,46 @@ def run_holdout_evaluation(spark, tables_dir):
     return holdout_evaluation(calib, bgnbd.fit(calib)[0])
 
 
+def tune_purchase_penalty(
+    calibration: DataFrame, model_path: str, penalties: Sequence[float] = (0.0001, 0.001, 0.01, 0.1), weeks: float = 12.0
+) -> DataFrame:
+    """The purchase model fitted with each penalty, with the error of its forecasts against the orders that followed.
+
+    ``calibration`` has the features and ``holdout_orders``, the orders of the next ``weeks``. The model with the smallest
+    root mean squared error (among equals the smallest penalty) is saved in ``model_path`` as a
+    ``BgNbdModel``. No model is best where no customer can be scored.
+    """
+    x, tx, T, _ = _feature_cols()
+    usable = calibration.where(F.coalesce(bgnbd.valid_inputs(x, tx, T), F.lit(False)))
+    stage = BgNbd(weeks=[weeks], forecastPrefix="predicted_")
+    penalties = sorted(set(penalties))
+    models = stage.fit(usable, [{stage.penalty: penalty} for penalty in penalties])
+    predicted, actual = F.col(f"predicted_{weeks:g}"), F.col("holdout_orders")
+    errors = [
+        model.transform(usable).agg(
+            F.lit(k).alias("k"), F.avg(predicted), F.avg(actual.cast("double")), F.sqrt(F.avg(F.pow(predicted - actual, F.lit(2.0)))).alias("rmse")
+        )
+        for k, model in enumerate(models)
+    ]
+    # One row for each penalty.
+    found = sorted(reduce(DataFrame.union, errors).collect())
+    best = min((row for row in found if row["rmse"] is not None), key=lambda row: (row["rmse"], row["k"]), default=None)
+    if best is not None:
+        models[best["k"]].write().overwrite().save(model_path)
+    rows = []
+    for penalty, model, (k, *means) in zip(penalties, models, found):
+        at = model.params_
+        rows.append((float(penalty), at.r, at.alpha, at.a, at.b, *means, best is not None and k == best["k"]))
+    schema = "penalty double, r double, alpha double, a double, b double, predicted_mean double, actual_mean double, rmse double, best boolean"
+    return calibration.sparkSession.createDataFrame(rows, schema)
+
+
+def run_tune_purchase_penalty(spark, tables_dir):
+    calib, _ = calibration_holdout_features(_channels(spark, tables_dir), read_channel_orders(spark, tables_dir))
+    model_path = f"{new_run_dir(spark, 'tune_purchase_penalty')}/model"
+    return tune_purchase_penalty(written(calib, "calibration"), model_path)
+
+
 def segment_holdout_value(segmented: DataFrame, holdout: DataFrame) -> DataFrame:
     """Forecast against real spend of each value segment in the weeks after the analysis date.
 

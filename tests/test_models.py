@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import close
-from patronage.functions.special import log_gamma, log_gamma_array
-from patronage.operators import bgnbd, gamma_gamma, valuation
+from patronage.functions.special import digamma, log_gamma, trigamma
+from patronage.operators import bgnbd, fitting, gamma_gamma, valuation
 
 BG = bgnbd.BgNbdParams(0.243, 4.414, 0.793, 2.426)
 GG = gamma_gamma.GammaGammaParams(6.25, 3.74, 15.44)
@@ -122,25 +122,48 @@ def test_log_gamma(spark):
     got = [r[0] for r in spark.createDataFrame([(z,) for z in zs], "z double").select(log_gamma(F.col("z"))).collect()]
     for g, z in zip(got, zs):
         assert abs(g - math.lgamma(z)) < 1e-12 * max(1, abs(math.lgamma(z)))
-    assert np.allclose(log_gamma_array(np.array(zs)), [math.lgamma(z) for z in zs], rtol=1e-12, atol=1e-12)
 
 
-def test_fit_likelihood_matches_scoring_likelihood(spark):
-    """The per-partition NumPy likelihood used by the fit equals the column expression."""
-    rows = [(2.0, 30.0, 38.0, 22.35), (7.0, 29.0, 38.0, 73.74), (0.0, 0.0, 5.0, 10.0), (1.0, 3.0, 9.0, 4.0)]
-    points = np.array([[0.243, 4.414, 0.793, 2.426], [1.5, 80.0, 2.0, 0.7]])
-    arrays = {"x": np.array([r[0] for r in rows]), "tx_s": np.array([r[1] for r in rows]), "T_s": np.array([r[2] for r in rows])}
-    mine = bgnbd.batch_log_likelihood(arrays, points)
-    df = spark.createDataFrame(rows, "x double, tx double, age double, m double")
-    for j, p in enumerate(points):
-        col = bgnbd.log_likelihood(bgnbd.BgNbdParams(*p), F.col("x"), F.col("tx"), F.col("age"))
-        assert np.allclose([r[0] for r in df.select(col).collect()], mine[:, j], rtol=1e-12)
-    gg_points = np.array([[6.25, 3.74, 15.44], [0.5, 2.0, 100.0]])
-    gg = gamma_gamma.batch_log_likelihood({"x": arrays["x"][[0, 1, 3]], "m": np.array([22.35, 73.74, 4.0])}, gg_points)
-    pos = df.where("x > 0")
-    for j, p in enumerate(gg_points):
-        col = gamma_gamma.log_likelihood(gamma_gamma.GammaGammaParams(*p), F.col("x"), F.col("m"))
-        assert np.allclose([r[0] for r in pos.select(col).collect()], gg[:, j], rtol=1e-12)
+def test_derivatives_of_log_gamma(spark):
+    """Known values, and the recurrences that fix all others."""
+    gamma = 0.57721566490153286
+    assert close(digamma(1.0), -gamma, 1e-13) and close(digamma(0.5), -gamma - 2 * math.log(2), 1e-13)
+    assert close(trigamma(1.0), math.pi**2 / 6, 1e-13) and close(trigamma(0.5), math.pi**2 / 2, 1e-13)
+    z = np.array([0.01, 0.1, 2.5, 7.3, 30.2, 1000.5, 1e6])
+    assert np.allclose(digamma(z + 1), digamma(z) + 1 / z, rtol=1e-12)
+    assert np.allclose(trigamma(z + 1), trigamma(z) - 1 / z**2, rtol=1e-11)
+
+
+def check_derivatives(rows, problem, params, log_likelihood):
+    """The sums of a fit against the scoring likelihood, and its derivatives against small steps."""
+    k, h = len(params), 1e-4
+    steps = [np.zeros(k)] + [np.eye(k)[i] * s * h * params[i] for i in range(k) for s in (1, -1)]
+    points = [np.array(params) + step for step in steps]
+    names = problem.sums()
+    counts, weights = np.array([(r["x"], r[problem.weight]) for r in rows.collect() if r[problem.weight]]).T
+    found = []
+    for point, sums in zip(points, fitting.likelihood_sums(rows, [problem] * len(points), points)):
+        found.append(dict(zip(names, sums + fitting.count_sums(problem, counts, weights, point))))
+    want = rows.agg(F.sum(F.when(F.col(problem.weight) > 0, F.col(problem.weight) * log_likelihood))).first()[0]
+    assert close(found[0]["value"], want, 1e-11)
+    for i, a in enumerate(problem.names):
+        up, down, width = found[1 + 2 * i], found[2 + 2 * i], 2 * h * params[i]
+        assert close(found[0][f"d_{a}"], (up["value"] - down["value"]) / width, 1e-5, 1e-6)
+        for b in problem.names[i:]:
+            assert close(found[0][f"d_{a}_{b}"], (up[f"d_{b}"] - down[f"d_{b}"]) / width, 1e-5, 1e-6), (a, b)
+
+
+@pytest.mark.parametrize("params", [(0.243, 4.414, 0.793, 2.426), (1.5, 80.0, 2.0, 0.7)])
+def test_purchase_likelihood_derivatives(spark, params):
+    rows = [(2.0, 30.0, 38.0, 1.0), (7.0, 29.0, 38.0, 2.0), (0.0, 0.0, 5.0, 1.0), (1.0, 3.0, 9.0, 1.0), (2.5, None, 1.0, 0.0)]
+    df = spark.createDataFrame(rows, "x double, tx_s double, T_s double, _w double")
+    check_derivatives(df, bgnbd.problem(), params, bgnbd.log_likelihood(bgnbd.BgNbdParams(*params), F.col("x"), F.col("tx_s"), F.col("T_s")))
+
+
+@pytest.mark.parametrize("params", [(6.25, 3.74, 15.44), (0.5, 2.0, 100.0)])
+def test_spend_likelihood_derivatives(spark, params):
+    df = spark.createDataFrame([(2.0, 22.35, 1.0), (7.0, 73.74, 3.0), (1.0, 4.0, 1.0), (0.0, None, 0.0)], "x double, m double, _w double")
+    check_derivatives(df, gamma_gamma.problem(), params, gamma_gamma.log_likelihood(gamma_gamma.GammaGammaParams(*params), F.col("x"), F.col("m")))
 
 
 def test_pair_table_forecasts_equal_per_row_forecasts(spark):

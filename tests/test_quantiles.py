@@ -1,7 +1,8 @@
 import numpy as np
 import pytest
 
-from patronage.functions.quantiles import approx_quantiles, exact_quantiles
+from patronage.functions.quantiles import approx_quantiles, exact_quantiles, group_quantiles
+from patronage.functions.running import in_ranges, running_totals
 from patronage.operators.segments import DuplicateEdgesError, check_edges, label_by_edges, quartile_edges
 from pyspark.sql import functions as F
 
@@ -67,3 +68,34 @@ def test_several_columns_against_numpy(spark, accuracy, collect_limit):
     for name, column in (("a", ties), ("b", spread), ("c", skewed)):
         want = np.percentile(column, [p * 100 for p in probs], method="linear")
         assert np.allclose(got[name], want, rtol=1e-12, atol=1e-9), name
+
+
+def test_running_totals_of_one_large_key(spark):
+    rows = spark.range(5000).select(F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(F.lit(1500)).alias("k"), F.col("id").alias("at"))
+    small_ranges = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(small_ranges, "false")
+    try:
+        ranges = in_ranges(rows, "k", "at")
+    finally:
+        spark.conf.unset(small_ranges)
+    assert ranges.where("k = 1500").select("_part").distinct().count() > 1
+    got = running_totals(ranges, "k", ["at"], {"n": F.lit(1), "sum": F.col("at")}).where("k = 1500").orderBy("at").collect()
+    total = 0
+    for n, r in enumerate(got, 1):
+        total += r["at"]
+        assert (r["n"], r["sum"]) == (n, total)
+
+
+def test_quantiles_of_many_groups(spark):
+    rng = np.random.default_rng(8)
+    groups = {g: rng.lognormal(2, 1, int(rng.integers(1, 40))).round(1).tolist() for g in range(60)}
+    groups |= {100: rng.normal(size=4000).tolist(), 101: [5.0] * 3000 + [7.0] * 3001, 102: [1.0, None, float("nan"), 2.0], 103: [None]}
+    rows = [(g, v) for g, values in groups.items() for v in values] + [(None, 1.0)]
+    out = group_quantiles(spark.createDataFrame(rows, "g int, v double").repartition(4), "g", "v", PROBS)
+    got = {r.g: r.edges for r in out.collect()}
+    assert set(got) == set(groups) - {103}
+    for g, edges in got.items():
+        alone = exact_quantiles(frame(spark, groups[g]), {"v": PROBS})["v"] if g >= 100 else None
+        values = [v for v in groups[g] if v is not None and v == v]
+        assert np.allclose(edges, np.percentile(values, [p * 100 for p in PROBS]), rtol=1e-12)
+        assert alone is None or edges == alone

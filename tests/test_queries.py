@@ -44,6 +44,8 @@ CASES = [
     (O.run_dedup_order_feed, O.DEDUP_ORDER_FEED_SQL),
     (H.run_segment_summary, H.SEGMENT_SUMMARY_SQL),
     (H.run_historical_cltv_by_year, H.HISTORICAL_CLTV_BY_YEAR_SQL),
+    (H.run_country_value_segments, H.COUNTRY_VALUE_SEGMENTS_SQL),
+    (H.run_segment_history, H.SEGMENT_HISTORY_SQL),
     (H.run_customer_value_by_country, H.CUSTOMER_VALUE_BY_COUNTRY_SQL),
     (H.run_describe_invoice_numeric, H.DESCRIBE_INVOICE_NUMERIC_SQL),
     (P.run_describe_customer_numeric, P.DESCRIBE_CUSTOMER_NUMERIC_SQL),
