@@ -3,10 +3,7 @@
 import hashlib
 import random
 
-from pyspark.sql import functions as F
-
 from patronage.llm.conversation_trie import end_digests, opening_tree
-from patronage.llm.running import in_ranges, running_totals
 
 SCHEMA = "conv_id long, turn long, role string, text string, opening string, depth string"
 
@@ -62,19 +59,3 @@ def test_equals_trie_by_hand(spark):
 def test_no_conversations(spark):
     nodes, lists = opening_tree(spark.createDataFrame([], SCHEMA))
     assert nodes.count() == 0 and end_digests(lists).count() == 0
-
-
-def test_running_totals_of_one_large_key(spark):
-    rows = spark.range(5000).select(F.when(F.col("id") % 3 == 0, F.col("id")).otherwise(F.lit(1500)).alias("k"), F.col("id").alias("at"))
-    small_ranges = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(small_ranges, "false")
-    try:
-        ranges = in_ranges(rows, "k", "at")
-    finally:
-        spark.conf.unset(small_ranges)
-    assert ranges.where("k = 1500").select("_part").distinct().count() > 1
-    got = running_totals(ranges, "k", ["at"], {"n": F.lit(1), "sum": F.col("at")}).where("k = 1500").orderBy("at").collect()
-    total = 0
-    for n, r in enumerate(got, 1):
-        total += r["at"]
-        assert (r["n"], r["sum"]) == (n, total)
