@@ -2,8 +2,10 @@ import datetime as dt
 import os
 import zipfile
 
+from pyspark.sql import functions as F
+
 from helpers import rows_by
-from patronage.sources.customers_csv import read_customers_csv
+from patronage.sources.customers_csv import parse_customers_csv, read_customers_csv
 from patronage.sources.workbooks import read_workbooks
 
 HEADER = (
@@ -34,6 +36,26 @@ def test_customers_csv(spark, scratch):
     assert spark.read.parquet(f"{scratch}/quarantine").count() == 1
 
 
+def test_large_csv_files_are_split(spark, scratch):
+    folder = f"{scratch}/csv [1]"
+    os.makedirs(folder)
+    row = '{k},{n},"a ""b"", c",2021-01-01,2021-02-01,,,1.5,0,0,1,"[]"\n'
+    with open(f"{folder}/plain {{a}}.csv", "w", encoding="utf-8") as f:
+        f.write(HEADER + "".join(row.format(k="p", n=f" {n} ") for n in range(3000)))
+    with open(f"{folder}/broken.csv", "w", encoding="utf-8") as f:
+        f.write(HEADER + "".join(row.format(k="b", n=f'"{n}\n"') for n in range(3000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        parsed = parse_customers_csv(spark, f"{scratch}/csv*")
+        tasks = parsed.select("master_id", F.spark_partition_id().alias("task")).distinct().groupBy("master_id").count().collect()
+        got = parsed.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert {r["master_id"]: r["count"] > 5 for r in tasks} == {"p": True, "b": False}
+    assert len(got) == 6000 and {r["last_order_channel"] for r in got} == {'a "b", c'} and not any(r["_corrupt_record"] for r in got)
+    assert {r["order_channel"] for r in got} == {f" {n} " for n in range(3000)} | {f"{n}\n" for n in range(3000)}
+
+
 def _workbook(path, sheets, shared):
     ns = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
     with zipfile.ZipFile(path, "w") as z:
