@@ -121,29 +121,25 @@ def summary_from_export(channels: DataFrame) -> DataFrame:
     """One row per customer key from the exported summary.
 
     Where a key was exported more than once, the row with the most orders
-    (nulls as 0) wins, ties going to the later valid last order date and then
-    the higher spend; counts and spend become 0 when missing and date texts
+    (nulls as 0) wins, ties going to the later valid last order date, then
+    the higher spend, then the higher values in the order of the columns; counts and spend become 0 when missing and date texts
     count only when they are real ``YYYY-MM-DD`` dates.
     """
-    cols = CUSTOMER_CHANNELS.fieldNames()
-    orders = F.coalesce(F.col("order_num_total_ever_online"), F.lit(0.0)) + F.coalesce(
-        F.col("order_num_total_ever_offline"), F.lit(0.0)
+    dates = ["first_order_date", "last_order_date", "last_order_date_online", "last_order_date_offline"]
+    rows = channels.select(
+        "master_id", *[iso_date(F.col(c)).alias(c) for c in dates], *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in _COUNT_SPEND]
     )
-    spend = F.coalesce(F.col("customer_value_total_ever_offline"), F.lit(0.0)) + F.coalesce(
-        F.col("customer_value_total_ever_online"), F.lit(0.0)
-    )
-    # Ties on the order count go to the more recent last order, then the higher spend.
-    rank = F.struct(orders, iso_date(F.col("last_order_date")), spend, *[F.col(c) for c in cols])
-    best = channels.groupBy("master_id").agg(F.max_by(F.struct(*[F.col(c) for c in cols]), rank).alias("s"))
-    s = best.select("s.*")
-    return s.select(
+    orders = F.col("order_num_total_ever_online") + F.col("order_num_total_ever_offline")
+    spend = F.col("customer_value_total_ever_offline") + F.col("customer_value_total_ever_online")
+    values = [*dates, *_COUNT_SPEND]
+    rank = F.struct(orders, "last_order_date", spend, *values)
+    best = rows.groupBy("master_id").agg(F.max_by(F.struct(*values), rank).alias("s")).select("master_id", "s.*")
+    return best.select(
         "master_id",
-        iso_date(F.col("first_order_date")).alias("base_first_order_date"),
+        F.col("first_order_date").alias("base_first_order_date"),
         F.lit(None).cast("date").alias("orders_first_date"),
-        iso_date(F.col("last_order_date")).alias("last_order_date"),
-        iso_date(F.col("last_order_date_online")).alias("last_order_date_online"),
-        iso_date(F.col("last_order_date_offline")).alias("last_order_date_offline"),
-        *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in _COUNT_SPEND],
+        *dates[1:],
+        *_COUNT_SPEND,
     )
 
 

@@ -71,6 +71,11 @@ class KeyedUpsertSink:
             return self.spark.createDataFrame([], self.schema)
         return self.rows.read(latest[1]["rows"])
 
+    def before(self, batch_id: int) -> DataFrame:
+        """The table as it was before a batch."""
+        version = self.state.latest(before=batch_id)
+        return self.rows.read([] if version is None else version[1]["rows"])
+
     def published_table(self) -> DataFrame | None:
         latest = self.published.latest()
         return None if latest is None else self.state.read(latest[1]["rows"])

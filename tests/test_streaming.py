@@ -82,6 +82,26 @@ def test_stream_order_totals_count_each_order_once(spark, scratch):
     assert got["b"]["online_spend"] == 0.0 and got["b"]["first_order_ts"] == t - dt.timedelta(days=3)
 
 
+@pytest.mark.parametrize("sizes", [[1, 1, 1, 1, 1, 1], [2, 4]])
+@pytest.mark.parametrize("backwards", [False, True])
+def test_earliest_delivery_counts_in_any_order(spark, scratch, sizes, backwards):
+    """Re-deliveries carry another amount, day, channel or even customer."""
+    t = dt.datetime(2021, 6, 1, 12)
+    later = [t + dt.timedelta(days=d) for d in range(9)]
+    rows = [
+        (1, "a", "Android", t, 10.0, ["MEN"], later[1]),
+        (1, "b", "Offline", later[5], 99.0, ["MEN"], later[2]),
+        (2, "b", "iOS", later[1], 5.0, ["MEN"], later[3]),
+        (2, "b", "iOS", later[7], None, ["MEN"], later[4]),
+        (3, "c", "Offline", later[2], 7.0, ["MEN"], later[6]),
+        (3, "a", "Offline", later[3], 8.0, ["MEN"], later[5]),
+    ]
+    src = f"{scratch}/orders"
+    write_batches(spark, rows[::-1] if backwards else rows, CHANNEL_ORDERS, src, sizes)
+    sink = order_stream.stream_order_totals(spark, src, f"{scratch}/totals", "batch*.parquet", max_files_per_trigger=1)
+    assert sorted(tuple(r) for r in sink.current().collect()) == [("a", 1, 1, 10.0, 8.0, t, later[3]), ("b", 1, 0, 5.0, 0.0, later[1], later[1])]
+
+
 @pytest.mark.parametrize("files", [1, 3])
 def test_streams_read_tables_of_one_file_and_of_many(spark, scratch, files):
     rows = invoice_rows()
