@@ -7,6 +7,7 @@ from patronage.functions.columns import iso_date
 from patronage.functions.quantiles import exact_quantiles
 from patronage.operators import features
 from patronage.operators.cleaning import clean_invoice_lines
+from patronage.plans.historical import CLEAN_LINES_SQL, HISTORICAL_CLTV_RUN_SQL, historical_cltv_run
 from patronage.plans.workspace import written
 from patronage.sources.tables import read_customer_channels, read_invoice_lines
 
@@ -29,6 +30,18 @@ SELECT master_id, CAST(recency_days AS BIGINT) AS recency_days, frequency, monet
        CAST(rs AS VARCHAR) || CAST(fs AS VARCHAR) || CAST(ms AS VARCHAR) AS rfm_score FROM s
 """
 
+# What the customers of each value segment buy.
+SEGMENT_PRODUCT_PROFILE_SQL = f"""
+WITH c AS (SELECT customer_id, segment FROM ({HISTORICAL_CLTV_RUN_SQL}) WHERE segment IS NOT NULL),
+l AS (SELECT l.*, c.segment FROM ({CLEAN_LINES_SQL}) l JOIN c USING (customer_id)),
+p AS (SELECT segment, stock_code, count(DISTINCT customer_id) AS customers, CAST(sum(quantity) AS BIGINT) AS units,
+             sum(CAST(quantity AS DOUBLE) * price) AS revenue FROM l GROUP BY ALL),
+n AS (SELECT segment, count(*) AS n FROM c GROUP BY segment)
+SELECT segment, stock_code, customers, units, revenue, customers / n AS customer_share,
+       (customers / n) / (sum(customers) OVER (PARTITION BY stock_code) / (SELECT count(*) FROM c)) AS lift
+FROM p JOIN n USING (segment)
+"""
+
 
 def rfm_scores(channels: DataFrame) -> DataFrame:
     """Each customer row with scores from 1 to 5 for last order, number of orders and spend.
@@ -101,3 +114,31 @@ def run_rfm_scores(spark, tables_dir):
 
 def run_cohort_retention(spark, tables_dir):
     return cohort_retention(clean_invoice_lines(read_invoice_lines(spark, tables_dir)))
+
+
+def segment_product_profile(lines: DataFrame) -> DataFrame:
+    """Products by value segment: buyers, units, revenue, share of the segment's customers, and lift.
+
+    A lift above 1 means that the segment buys the product more often than all customers do. Customers without
+    a segment are left out. Lines are summed per customer and product before they meet the segments.
+    """
+    segments = written(historical_cltv_run(lines).where("segment IS NOT NULL").select("customer_id", "segment"), "customer_segments")
+    sizes = segments.groupBy("segment").agg(F.count("*").alias("size"))
+    sizes = sizes.withColumn("everyone", F.sum("size").over(Window.partitionBy()))
+    bought = clean_invoice_lines(lines).groupBy("customer_id", "stock_code").agg(
+        F.sum("quantity").alias("units"), F.sum(F.col("quantity").cast("double") * F.col("price")).alias("revenue")
+    )
+    products = bought.join(segments, "customer_id").groupBy("segment", "stock_code").agg(
+        F.count("*").alias("customers"), F.sum("units").cast("bigint").alias("units"), F.sum("revenue").alias("revenue")
+    )
+    buyers = F.sum("customers").over(Window.partitionBy("stock_code"))
+    share = F.col("customers") / F.col("size")
+    # Four segments at most.
+    return products.withColumn("buyers", buyers).join(F.broadcast(sizes), "segment").select(
+        "segment", "stock_code", "customers", "units", "revenue", share.alias("customer_share"),
+        (share / (F.col("buyers") / F.col("everyone"))).alias("lift"),
+    )
+
+
+def run_segment_product_profile(spark, tables_dir):
+    return segment_product_profile(read_invoice_lines(spark, tables_dir))

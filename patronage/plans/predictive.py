@@ -599,6 +599,11 @@ def run_score_with_fixed_params(spark, tables_dir):
     return score_with_stored_params(_channels(spark, tables_dir), f"{run}/model", f"{run}/scores")
 
 
+def export_rows(summary: DataFrame) -> DataFrame:
+    """A customer summary with its dates as text, as exports have them."""
+    return summary.withColumns({c: F.col(c).cast("string") for c, kind in summary.dtypes if kind == "date"})
+
+
 def refresh_customer_scores(
     channels: DataFrame, orders: DataFrame, store: OrderSummaryStore, params_path: str, out_path: str
 ) -> DataFrame:
@@ -611,8 +616,7 @@ def refresh_customer_scores(
     store.merge(orders)
     sides = []
     for name, summary in (("before", summary_view(summary_from_export(channels))), ("after", store.current())):
-        dates = {c: F.col(c).cast("string") for c, kind in summary.dtypes if kind == "date"}
-        scored = score_with_stored_params(summary.withColumns(dates), params_path, f"{out_path}/{name}")
+        scored = score_with_stored_params(export_rows(summary), params_path, f"{out_path}/{name}")
         sides.append(
             scored.select(
                 F.col("customer_id").alias("master_id"), F.col("cltv").alias(f"cltv_{name}"), F.col("cltv_segment").alias(f"segment_{name}")
@@ -858,6 +862,48 @@ def run_holdout_evaluation(spark, tables_dir):
     return holdout_evaluation(calib, bgnbd.fit(calib)[0])
 
 
+def sales_forecast_by_week(run: PredictiveRun, orders: DataFrame, weeks: int = 24) -> DataFrame:
+    """Expected orders and revenue of the scored customers for each week from the analysis date on, beside the real ones.
+
+    A week's forecast is what the expected purchases grow by in it. Customers without a predicted value are
+    left out, of the real orders too. The real figures are null for weeks that end after the latest order.
+    """
+    customers = run.scored.where(F.col("cltv").isNotNull())
+    horizons = {f"_y{w}": float(w) for w in range(1, weeks + 1)}
+    forecast = bgnbd.purchase_forecasts(customers, run.bgnbd, horizons)
+    grown = {w: F.col(f"_y{w}") - (F.col(f"_y{w - 1}") if w > 1 else F.lit(0.0)) for w in range(1, weeks + 1)}
+    per_week = [
+        F.struct(F.lit(w).alias("week"), F.sum(g).alias("expected_orders"), F.sum(g * F.col("exp_average_value")).alias("expected_revenue"))
+        for w, g in grown.items()
+    ]
+    expected = forecast.agg(F.array(*per_week).alias("weeks")).select(F.inline("weeks"))
+    start = F.lit(run.analysis_date).cast("date")
+    once = dedup_order_feed(orders).select(F.col("master_id").alias("customer_id"), "order_ts", "amount")
+    week = (F.floor(F.datediff(F.col("order_ts"), start) / 7) + 1).cast("int").alias("week")
+    bought = once.join(customers.select("customer_id").distinct(), "customer_id", "left_semi").groupBy(week)
+    actual = bought.agg(F.count("*").alias("orders"), F.coalesce(F.sum("amount"), F.lit(0.0)).alias("revenue"))
+    latest = orders.agg(F.max("order_ts")).first()[0]
+    known = F.date_add(start, F.col("week") * 7).cast("timestamp_ntz") <= F.lit(latest).cast("timestamp_ntz")
+    # One row a week on either side.
+    return expected.join(F.broadcast(actual), "week", "left").select(
+        "week",
+        F.date_add(start, (F.col("week") - 1) * 7).alias("week_start"),
+        "expected_orders",
+        "expected_revenue",
+        F.when(known, F.coalesce("orders", F.lit(0))).cast("bigint").alias("actual_orders"),
+        F.when(known, F.coalesce("revenue", F.lit(0.0))).alias("actual_revenue"),
+    )
+
+
+def run_sales_forecast_by_week(spark, tables_dir):
+    """The forecast for all customers of the summary, one row each; written as a table with the models' parameters beside it."""
+    out_path = new_run_dir(spark, "sales_forecast_by_week")
+    summary = written(export_rows(summary_view(summary_from_export(_channels(spark, tables_dir)))), "customer_summary")
+    forecast = sales_forecast_by_week(predictive_cltv_run(summary, out_path), read_channel_orders(spark, tables_dir))
+    forecast.write.parquet(f"{out_path}/weeks")
+    return spark.read.parquet(f"{out_path}/weeks")
+
+
 def tune_purchase_penalty(
     calibration: DataFrame, model_path: str, penalties: Sequence[float] = (0.0001, 0.001, 0.01, 0.1), weeks: float = 12.0
 ) -> DataFrame:

@@ -3,12 +3,15 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from helpers import CHANNEL_SCHEMA, channel, rows_by
+from helpers import CHANNEL_SCHEMA, channel, close, rows_by
 from patronage.operators import features
 from patronage.plans import historical as H
 from patronage.plans import predictive as P
+from patronage.plans.orders import summary_from_export, summary_view
+from patronage.sources.tables import read_channel_orders, read_customer_channels
 
 BG, GG = P.EXAMPLE_BGNBD, P.EXAMPLE_GAMMA_GAMMA
 
@@ -197,3 +200,20 @@ def test_refreshed_scores(spark, tables, scratch):
     skip = {r.master_id for r in repeated.collect()}
     same = [c for c in single if single[c] is not None and c not in skip and c in got and got[c]["cltv_before"] is not None]
     assert sum(near(single[c], got[c]["cltv_before"], 1e-3) for c in same) > 0.9 * len(same)
+
+
+def test_weekly_forecast_adds_up(spark, tables, scratch):
+    """Expected orders add up to the six-month forecast, and real ones to the customers' orders."""
+    weeks = sorted(P.run_sales_forecast_by_week(spark, tables).collect())
+    assert [r.week for r in weeks] == list(range(1, 25)) and (weeks[1].week_start - weeks[0].week_start).days == 7
+    known = [r for r in weeks if r.actual_orders is not None]
+    assert known == weeks[: len(known)] and 0 < len(known) < 24
+    summary = P.export_rows(summary_view(summary_from_export(read_customer_channels(spark, tables))))
+    run = P.predictive_cltv_run(summary, scratch)
+    scored = run.scored.where("cltv IS NOT NULL").toPandas()
+    assert close(sum(r.expected_orders for r in weeks), scored.exp_sales_6_month.sum(), 1e-6)
+    assert close(sum(r.expected_revenue for r in weeks), (scored.exp_sales_6_month * scored.exp_average_value).sum(), 1e-6)
+    orders = read_channel_orders(spark, tables).toPandas().sort_values("arrived_at").drop_duplicates("order_id")
+    days = (orders.order_ts - pd.Timestamp(run.analysis_date)).dt.days
+    mine = orders[orders.master_id.isin(scored.customer_id) & (days >= 0) & (days < 7 * len(known)) & (orders.order_ts >= pd.Timestamp(run.analysis_date))]
+    assert sum(r.actual_orders for r in known) == len(mine) and close(sum(r.actual_revenue for r in known), mine.amount.sum(), 1e-9)

@@ -59,6 +59,7 @@ CASES = [
     (O.run_table_shape, O.TABLE_SHAPE_SQL),
     (O.run_null_counts, O.NULL_COUNTS_SQL),
     (O.run_merge_new_orders, O.MERGE_NEW_ORDERS_SQL),
+    (M.run_segment_product_profile, M.SEGMENT_PRODUCT_PROFILE_SQL),
     (M.run_rfm_scores, M.RFM_SCORES_SQL),
     (order_stream.run_stream_order_totals, order_stream.STREAM_ORDER_TOTALS_SQL),
 ]
