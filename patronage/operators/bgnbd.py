@@ -79,17 +79,19 @@ def _series_terms(p: BgNbdParams, z: Column) -> Column:
     return (F.ceil((F.lit(39.2 + extra)) / (-F.log(z))) + 20).cast("int")
 
 
-def unconditional_purchases(p: BgNbdParams, t: float, x: Column, T: Column) -> Column:
+def unconditional_purchases(p: BgNbdParams, t: float | Column, x: Column, T: Column) -> Column:
     """Expected purchases in the next t weeks before weighting by P(alive).
 
     It depends on the frequency and the age only, not on the recency.
     """
-    if t <= 0:
-        return F.lit(0.0)
+    if not isinstance(t, Column):
+        if t <= 0:
+            return F.lit(0.0)
+        t = F.lit(float(t))
     a1 = p.a - 1.0
     A = p.a + p.b - 1.0 - p.r
     alpha = F.lit(float(p.alpha))
-    z = F.lit(float(t)) / (alpha + T + t)
+    z = t / (alpha + T + t)
     L = F.log(alpha + T) - F.log(alpha + T + t)
     C = F.lit(p.a + p.b - 1.0) + x
     growth = F.exp(F.lit(a1) * L)
@@ -139,6 +141,8 @@ def purchase_forecasts(
     pairs = df.select(F.col(x).alias("_px"), F.col(T).alias("_pT")).where(
         F.col("_px").isNotNull() & F.col("_pT").isNotNull()
     ).distinct()
+    # Pairs are small rows with long series: left alone, adaptive execution would put them into one task.
+    pairs = pairs.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_px", "_pT")
     names = list(horizons)
     parts = pairs.select(
         "_px",

@@ -869,14 +869,20 @@ def sales_forecast_by_week(run: PredictiveRun, orders: DataFrame, weeks: int = 2
     left out, of the real orders too. The real figures are null for weeks that end after the latest order.
     """
     customers = run.scored.where(F.col("cltv").isNotNull())
-    horizons = {f"_y{w}": float(w) for w in range(1, weeks + 1)}
-    forecast = bgnbd.purchase_forecasts(customers, run.bgnbd, horizons)
-    grown = {w: F.col(f"_y{w}") - (F.col(f"_y{w - 1}") if w > 1 else F.lit(0.0)) for w in range(1, weeks + 1)}
-    per_week = [
-        F.struct(F.lit(w).alias("week"), F.sum(g).alias("expected_orders"), F.sum(g * F.col("exp_average_value")).alias("expected_revenue"))
-        for w, g in grown.items()
-    ]
-    expected = forecast.agg(F.array(*per_week).alias("weeks")).select(F.inline("weeks"))
+    x, tx, T, _ = _feature_cols()
+    alive = bgnbd.probability_alive(run.bgnbd, x, tx, T)
+    # Purchases of those still buying depend on frequency and age alone, so equal customers are added up first.
+    alike = customers.groupBy(x.alias("x"), T.alias("T")).agg(
+        F.sum(alive).alias("alive"), F.sum(alive * F.col("exp_average_value")).alias("value")
+    )
+    tasks = int(customers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_week = alike.repartition(tasks, "x", "T").withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
+    bought = by_week.withColumn("each", bgnbd.unconditional_purchases(run.bgnbd, F.col("week").cast("double"), F.col("x"), F.col("T")))
+    so_far = bought.groupBy("week").agg(F.sum(F.col("each") * F.col("alive")).alias("orders"), F.sum(F.col("each") * F.col("value")).alias("revenue"))
+    in_order = Window.orderBy("week")  # one row a week
+    expected = so_far.select(
+        "week", *[(F.col(c) - F.lag(c, 1, 0.0).over(in_order)).alias(f"expected_{c}") for c in ("orders", "revenue")]
+    )
     start = F.lit(run.analysis_date).cast("date")
     once = dedup_order_feed(orders).select(F.col("master_id").alias("customer_id"), "order_ts", "amount")
     week = (F.floor(F.datediff(F.col("order_ts"), start) / 7) + 1).cast("int").alias("week")
