@@ -34,12 +34,11 @@ def remove_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text"
     """
     lines = _lines(df, key, text)
     dropped = _repeated(lines, min_words)
-    numbers = written(dropped.groupBy("_key").agg(F.collect_list("_line").alias("_gone")), "repeated-lines")
+    numbers = written(dropped.groupBy("_key").agg(F.sort_array(F.collect_set("_line")).alias("_gone")), "repeated-lines")
     out = joined(df.withColumn("_key", F.col(key)), numbers, "_key", "left", entries=F.size("_gone"))
-    kept = F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("_gone", i))
     return out.select(
         *(
-            F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join(kept, "\n")).alias(text) if c == text else F.col(f"`{c}`")
+            F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.array_join(_without(F.split(text, "\n"), F.col("_gone")), "\n")).alias(text) if c == text else F.col(f"`{c}`")
             for c in df.columns
             if c.lower() != "removed_lines"
         ),
@@ -47,6 +46,18 @@ def remove_repeated_lines(df: DataFrame, key: str = "doc_id", text: str = "text"
     )
 
 
+def _without(lines: Column, gone: Column) -> Column:
+    """``lines`` less those at the ascending places ``gone``, put together from the runs between them."""
+    before = F.concat(F.array(F.lit(-1)), gone)
+
+    def runs(every: Column) -> Column:
+        after = F.concat(gone, F.array(F.size(every)))
+        return F.flatten(F.zip_with(before, after, lambda i, j: F.slice(every, i + 2, j - i - 1)))
+
+    # A one-element array binds the lines, so the text is split once and not for every run.
+    return F.flatten(F.transform(F.array(lines), runs))
+
+
 def _lines(df: DataFrame, key: str, text: str) -> DataFrame:
     rows = df.where(F.col(key).isNotNull() & F.col(text).isNotNull())
     every = rows.select(F.col(key).alias("_key"), F.posexplode(F.split(text, "\n")).alias("_line", "_text"))
@@ -104,10 +115,10 @@ def _near(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     replaced = written(replaced, "line-variants")
     earliest = replaced.groupBy("hash").agg(F.min("_place").alias("_other"), F.count("*").alias("_n")).where("_n > 1").drop("_n")
     pairs = replaced.join(earliest, "hash").where(F.col("_other") < F.col("_place")).select("_place", "_other")
-    # A line with one word more meets the shorter line itself.
-    shorter = F.array_distinct(_less_each(plain, lambda rest, i: F.xxhash64(n - 1, rest)))
-    longer = found.select(F.col("_place").alias("_long"), F.explode(shorter).alias("hash"))
-    whole = found.select(F.col("_place").alias("_short"), F.xxhash64(n, _total(plain)).alias("hash"))
+    # A line with one word more meets the shorter line itself. The half without that word is equal word for word, so
+    # lines that have the same words in another order don't meet.
+    longer = found.select(F.col("_place").alias("_long"), F.explode(F.array_distinct(_one_word_shorter(plain))).alias("hash"))
+    whole = found.select(F.col("_place").alias("_short"), F.explode(_itself(plain)).alias("hash"))
     inserted = longer.join(whole, "hash").select(
         F.greatest("_long", "_short").alias("_place"), F.least("_long", "_short").alias("_other")
     )
@@ -120,6 +131,29 @@ def _near(lines: DataFrame, distinct: DataFrame) -> DataFrame:
     return checked.where(_within_one_edit(F.col("_words"), F.col("_others"))).select("_a", "_b").distinct()
 
 
+def _halves_of(values: Column, size: Column) -> tuple[Column, Column]:
+    """Hashes of the first and the last half of a line, which has ``size`` words but for one more, perhaps, between them."""
+    first, last = F.floor(size / 2).cast("int"), F.ceil(size / 2).cast("int")
+    return F.xxhash64(F.lit(0), F.slice(values, F.lit(1), first)), F.xxhash64(F.lit(1), F.slice(values, F.size(values) - last + 1, last))
+
+
+def _itself(values: Column) -> Column:
+    """Two keys of a line: either half word for word, and the sum of all words."""
+    return F.transform(F.array(*_halves_of(values, F.size(values))), lambda half: F.xxhash64(half, _total(values)))
+
+
+def _one_word_shorter(values: Column) -> Column:
+    """For each word, a key that ``_itself`` gives to the line without it: that with the half the word isn't in."""
+    size = F.size(values) - 1
+    first, last = _halves_of(values, size)
+    # A one-element array binds what all words share, so it is worked out once.
+    shared = F.array(F.struct(_total(values).alias("sum"), first.alias("first"), last.alias("last")))
+    half = F.floor(size / 2).cast("int")
+    return F.flatten(
+        F.transform(shared, lambda s: F.transform(values, lambda v, i: F.xxhash64(F.when(i >= half, s["first"]).otherwise(s["last"]), s["sum"] - v)))
+    )
+
+
 def _total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda a, b: a + b)
 

@@ -75,3 +75,17 @@ def test_odd_rows(spark):
 
 def test_empty_table(spark):
     assert remove_repeated_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_one_word_more_in_either_half(spark):
+    words = [f"w{i}" for i in range(11)]
+    rows = [(k, " ".join(words[:k] + ["more"] + words[k:])) for k in range(12)] + [(-1, " ".join(words))]
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == _expected(rows, 8)
+
+
+def test_many_equal_lines_take_linear_time(spark):
+    count = 200_000
+    df = spark.createDataFrame([(1, "a line\n" * count + "another"), (2, "new\na line\nlast")], "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.removed_lines) for r in remove_repeated_lines(df).collect()}
+    assert got == {1: ("a line\nanother", count - 1), 2: ("new\nlast", 1)}
