@@ -36,7 +36,7 @@ def fit_language_dictionaries(
 
     The fit reads a bounded sample: from each language the ``samples`` rows whose
     keys hash lowest, and of each the first ``sample_chars`` characters from its
-    first quarter on. Rows without text or language don't count.
+    first quarter on. Rows without text, language or key don't count; without any other row there are no dictionaries.
     """
     labelled = df.where(F.col(language).isNotNull() & F.col(text).isNotNull())
     counts = labelled.groupBy(language).count().orderBy(F.desc("count"), language).collect()
@@ -65,7 +65,7 @@ def fit_language_dictionaries(
     pieces: dict[str, list[str]] = {}
     for name, sample in rows:
         pieces.setdefault(name, []).append(sample)
-    return {name: "\n".join(pieces[name]).encode() for name, _ in counts}
+    return {name: "\n".join(pieces[name]).encode() for name, _ in counts if name in pieces}
 
 
 @lru_cache(maxsize=4)
@@ -87,17 +87,15 @@ def identify_language(
     as for texts of a word or two, the first in ``dictionaries``. ``language_margin`` is the share by which the runner-up
     is larger, 0 to 1. A margin under ``min_margin`` is too narrow to trust:
     ``language_accepted`` is then false. Null texts and texts without a letter
-    get language ``und``, margin 0, not accepted.
+    get language ``und``, margin 0, not accepted; so do all texts if there are no dictionaries.
     """
-    if not dictionaries:
-        raise ValueError("no language to choose from")
     shared = df.sparkSession.sparkContext.broadcast(tuple(dictionaries.items()))
 
     def identify(rows: pa.RecordBatch) -> list[pa.Array]:
         compressors = _compressors(shared.value, level)
         names, margins = [], []
         for value in rows.column(text).to_pylist():
-            if not value or not _LETTER.search(value):
+            if not compressors or not value or not _LETTER.search(value):
                 names.append(UNDETERMINED)
                 margins.append(0.0)
                 continue

@@ -81,6 +81,8 @@ def fit_severity(
 ) -> SeverityModel:
     """Fit the model to at most ``max_rows`` labelled rows, those whose keys hash lowest.
 
+    The model has at most ``max_words`` features: those whose share among toxic rows leads by most standard errors.
+
     ``label`` holds grades from 0 on. If it only says 0 or 1, the rows with 1 are
     spread over the grades 1 to ``grades`` - 1 in equal parts, by how much of their
     text is telling features. Rows without label or text are left

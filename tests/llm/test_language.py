@@ -34,5 +34,14 @@ def test_odd_texts(spark):
     assert got[4].language == "en" and 0 < got[4].language_margin <= 1
 
 
-def test_no_labels(spark):
-    assert fit_language_dictionaries(spark.createDataFrame([(1, "x", None)], "doc_id long, text string, lang string")) == {}
+def test_nothing_to_learn_from(spark):
+    rows = spark.createDataFrame([(1, "some words", None), (None, "le mot", "fr")], "doc_id long, text string, lang string")
+    for df in (rows, rows.limit(0)):
+        assert fit_language_dictionaries(df) == {}
+        got = identify_language(df, {}).collect()
+        assert [(r.language, r.language_margin, r.language_accepted) for r in got] == [("und", 0, False)] * df.count()
+
+
+def test_language_whose_rows_have_no_key(spark):
+    rows = spark.createDataFrame([(1, "some words", "en"), (None, "le mot", "fr")], "doc_id long, text string, lang string")
+    assert set(fit_language_dictionaries(rows)) == {"en"}
