@@ -33,6 +33,9 @@ NOTICES = [
     "This work is licensed under the {}.",
     "This project is licensed under the terms of the {}.",
     "Distributed under the {}.",
+    "License: {}",
+    "{} licensed",
+    "{}-licensed",
 ]
 
 _WARRANTY = (
@@ -46,6 +49,9 @@ _GNU = (
     "Free Software Foundation, either version {} of the License, or (at your option) any later version."
 )
 
+#: How the title pages of the GNU licences begin.
+_TITLE = "GNU {} LICENSE Version {}"
+
 _MIT = (
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
     'documentation files (the "Software"), to deal in the Software without restriction, including without limitation the '
@@ -86,18 +92,26 @@ TEXTS = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
         "distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."
     ],
-    "GPL-2.0": [_GNU.format("GNU General Public License", 2)],
-    "GPL-3.0": [_GNU.format("GNU General Public License", 3)],
-    "LGPL-3.0": [_GNU.format("GNU Lesser General Public License", 3)],
-    "AGPL-3.0": [_GNU.format("GNU Affero General Public License", 3)],
+    "GPL-2.0": [_GNU.format("GNU General Public License", 2), _TITLE.format("GENERAL PUBLIC", "2, June 1991")],
+    "GPL-3.0": [_GNU.format("GNU General Public License", 3), _TITLE.format("GENERAL PUBLIC", "3, 29 June 2007")],
+    "LGPL-2.1": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) "
+        "any later version.",
+        _TITLE.format("LESSER GENERAL PUBLIC", "2.1, February 1999"),
+    ],
+    "LGPL-3.0": [_GNU.format("GNU Lesser General Public License", 3), _TITLE.format("LESSER GENERAL PUBLIC", "3, 29 June 2007")],
+    "AGPL-3.0": [_GNU.format("GNU Affero General Public License", 3), _TITLE.format("AFFERO GENERAL PUBLIC", "3, 19 November 2007")],
 }
 
 
 def wordings() -> dict[str, list[str]]:
-    """All wordings of each licence: notices with each of its names, SPDX tags, and longer texts."""
+    """All wordings of each licence: notices with each of its names and its SPDX identifier, SPDX tags, and longer texts."""
     return {
         licence: [f"SPDX-License-Identifier: {licence}"]
         + [notice.format(name) for name in names for notice in NOTICES]
+        # An identifier alone doesn't say that it is a licence.
+        + [notice.format(licence) for notice in NOTICES if "licensed" in notice.lower() or "License:" in notice]
         + TEXTS.get(licence, [])
         for licence, names in NAMES.items()
     }

@@ -34,6 +34,12 @@ GAP = 2
 WRAPPED = 100
 #: Words up to which a wording is a notice that names its licence, not a text that is the licence.
 SHORT = 20
+#: Wordings of so few words must stand together, word for word.
+BRIEF = 3
+#: Licences, by size reduction, whose wordings are compared word by word.
+WINNERS = 5
+#: Lower levels of compression often miss the longest match, and so the right licence.
+LEVEL = 7
 
 
 def scan_licenses(
@@ -87,13 +93,15 @@ class LicenseScanner:
     """Finds and names the licence notices of a text."""
 
     def __init__(self, known: tuple[tuple[str, tuple[str, ...]], ...]):
-        self.plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
+        self.plain = zstandard.ZstdCompressor(level=LEVEL, write_content_size=False)
         self.with_wordings = {}
         self.words = {}
         for name, texts in known:
             sample = zstandard.ZstdCompressionDict("\n".join(texts).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            self.with_wordings[name] = zstandard.ZstdCompressor(level=3, dict_data=sample, write_content_size=False)
+            sample.precompute_compress(level=LEVEL)
+            self.with_wordings[name] = zstandard.ZstdCompressor(level=LEVEL, dict_data=sample, write_content_size=False)
             self.words[name] = [_WORD.findall(t) for t in texts]
+        self.lower = {name: [[w.lower() for w in t] for t in texts] for name, texts in self.words.items()}
         counts: dict[str, int] = {}
         for texts in self.words.values():
             for word in {w.lower() for t in texts if len(t) <= SHORT for w in t}:
@@ -112,9 +120,16 @@ class LicenseScanner:
             if len(block) > 1 and (found := self._named(text[slice(*whole)], min_saving, min_wording)):
                 yield (found[0], *whole, *found[1:])
                 continue
-            for start, end in block:
-                if _SIGN.search(text, start, end) and (found := self._named(text[start:end], min_saving, min_wording)):
-                    yield (found[0], start, end, *found[1:])
+            done = 0
+            for (start, end), (_, after) in zip(block, [*block[1:], block[-1]]):
+                if start < done or not _SIGN.search(text, start, end):
+                    continue
+                # A title may go on in the next line.
+                for stop in (end, after) if after - start <= 2 * WRAPPED else (end,):
+                    if found := self._named(text[start:stop], min_saving, min_wording):
+                        yield (found[0], start, stop, *found[1:])
+                        done = stop
+                        break
 
     def _blocks(self, text: str) -> Iterator[list[tuple[int, int]]]:
         """Runs of neighbouring sentences that speak of licences."""
@@ -149,18 +164,27 @@ class LicenseScanner:
         savings = sorted(((1 - len(c.compress(data)) / alone, name) for name, c in self.with_wordings.items()), key=lambda s: (-s[0], s[1]))
         said = _WORD.findall(notice)
         lower = [w.lower() for w in said]
+        present = set(lower)
         closest = None
-        for saving, name in savings:
+        for saving, name in savings[:WINNERS]:
             best = None
-            for wording in self.words[name]:
-                match = SequenceMatcher(None, [w.lower() for w in wording], lower, autojunk=False)
-                missing, more, common = [], [], 0
+            foreign = present & self.others[name]
+            for wording, plain in zip(self.words[name], self.lower[name]):
+                # What is missing altogether already rules out most wordings.
+                absent = [w for w in plain if w not in present]
+                if len(plain) - len(absent) < min_wording * len(plain) or not self.telling.isdisjoint(absent) or not foreign.issubset(plain):
+                    continue
+                match = SequenceMatcher(None, plain, lower, autojunk=False)
+                missing, more, common, runs = [], [], 0, 0
                 for kind, i, j, k, m in match.get_opcodes():
                     if kind == "equal":
                         common += j - i
+                        runs += 1
                     else:
                         missing += wording[i:j]
                         more += said[k:m]
+                if len(wording) <= BRIEF and (missing or runs > 1):
+                    continue
                 if any(w.lower() in self.telling for w in missing) or any(w.lower() in self.others[name] for w in more):
                     continue
                 share = common / len(wording)
