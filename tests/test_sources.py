@@ -5,6 +5,7 @@ import zipfile
 from pyspark.sql import functions as F
 
 from helpers import rows_by
+from patronage.sources import workbooks
 from patronage.sources.customers_csv import parse_customers_csv, read_customers_csv
 from patronage.sources.workbooks import read_workbooks
 
@@ -87,3 +88,31 @@ def test_workbooks(spark, scratch):
     assert first["invoice_date"] == dt.datetime(2023, 1, 2, 7, 30) and first["price"] == 2.55 and first["customer_id"] == 17850
     second = [r for r in rows if r["invoice"] == "C536379"][0]
     assert second["description"] is None and second["customer_id"] is None and second["quantity"] == -1
+
+
+def test_plain_cells_are_converted_as_columns(scratch, monkeypatch):
+    names = ["Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID", "Country"]
+    header = '<row r="1">' + "".join(f'<c r="{c}1" t="s"><v>{i}</v></c>' for i, c in enumerate("ABCDEFGH")) + "</row>"
+    # Made-up lines: escaped text, edge blanks, an empty text, a missing cell, whole and other numbers.
+    cells = ['<c r="A{n}"><v>{n}</v></c>', '<c r="B{n}" s="3"><v>7.0</v></c>', '<c r="C{n}" t="inlineStr"><is><t xml:space="preserve"> a &amp;lt; É > </t></is></c>',
+             '<c r="D{n}"><v>-2</v></c>', '<c r="E{n}" s="1"><v>44928.3125</v></c>', '<c r="F{n}"><v>2.55</v></c>', '<c r="H{n}" t="s"><v>8</v></c>']
+    odd = {0: '<c r="A{n}" t="b"><v>1</v></c>', 2: '<c r="C{n}" t="inlineStr"><is><t></t></is></c>', 3: '<c r="D{n}"><v>1E3</v></c>',
+           4: '<c r="E{n}" t="d"><v>2023-01-02T07:30:00</v></c>', 5: '<c r="F{n}"/>'}
+    rows = "".join(
+        f'<row r="{n}">' + "".join(odd.get(k, c) if n % 50 == 0 else c for k, c in enumerate(cells)).format(n=n).replace(" > ", " &gt; ") + "</row>"
+        for n in range(2, 3000)
+    )
+    parsed = []
+    element_value = workbooks._cell_value
+    monkeypatch.setattr(workbooks, "_cell_value", lambda *cell: parsed.append(1) or element_value(*cell))
+    read = {}
+    for kind, extra in (("plain", ""), ("elements", "<!-- made-up remark -->")):
+        path = f"{scratch}/{kind}.xlsx"
+        _workbook(path, {"Year 2023": extra + header + rows}, names + ["UK"])
+        with open(path, "rb") as f:
+            read[kind] = [row for batch in workbooks.workbook_rows(f.read(), "^Year") for row in batch.to_pylist()]
+        if kind == "plain":
+            assert len(parsed) == 8  # the header's cells
+    assert read["plain"] == read["elements"] and len(read["plain"]) == 2998
+    assert list(read["plain"][0].values()) == ["2", "7", " a &lt; É > ", -2, dt.datetime(2023, 1, 2, 7, 30), 2.55, None, "UK"]
+    assert list(read["plain"][48].values()) == ["TRUE", "7", "", 1000, dt.datetime(2023, 1, 2, 7, 30), None, None, "UK"]
