@@ -68,3 +68,22 @@ def test_one_of_three_copies_is_left(spark, quoted, edited):
     assert max(map(len, found.values())) == 2
     print("recall", quoted, edited, sum(map(len, found.values())) / 600)
     assert sum(map(len, found.values())) >= 0.9 * 600
+
+
+@pytest.mark.parametrize("edited", [False, True])
+def test_repeat_among_many_partial_quotes(spark, edited):
+    """The only whole copy is neither the first nor the last of many documents that quote a part of the passage."""
+    rnd = random.Random(4)
+    text = lambda n: [f"w{rnd.randrange(9000)}" for _ in range(n)]
+    rows, repeats = [], {}
+    for k in range(60):
+        passage = text(58)
+        for n in range(12):
+            said = passage if n in (5, 11) else passage[5:50]
+            if edited and n == 11:
+                said = said[:52] + ["edited"] + said[53:]
+            rows.append((100 * n + k, " ".join(text(30) + said + text(30))))
+        repeats[1100 + k] = 500 + k
+    rnd.shuffle(rows)
+    found = shared_passages(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert {(r.doc_id, r.first_doc_id) for r in found} == set(repeats.items())
