@@ -2,7 +2,9 @@
 
 import random
 
+from patronage.llm import lines
 from patronage.llm.lines import remove_repeated_lines
+from patronage.plans.workspace import written
 
 
 def _near(a: list[str], b: list[str]) -> bool:
@@ -89,3 +91,17 @@ def test_many_equal_lines_take_linear_time(spark):
     df = spark.createDataFrame([(1, "a line\n" * count + "another"), (2, "new\na line\nlast")], "doc_id long, text string")
     got = {r.doc_id: (r.text, r.removed_lines) for r in remove_repeated_lines(df).collect()}
     assert got == {1: ("a line\nanother", count - 1), 2: ("new\nlast", 1)}
+
+
+def test_each_line_is_split_once(spark, monkeypatch):
+    """Hashing both halves of a line must not cut it into words again for each of them."""
+    plans = {}
+
+    def noted(df, job):
+        plans[job] = df._jdf.queryExecution().optimizedPlan().toString()
+        return written(df, job)
+
+    monkeypatch.setattr(lines, "written", noted)
+    text = "one two three four five six seven eight nine"
+    remove_repeated_lines(spark.createDataFrame([(1, text), (2, text + " ten")], "doc_id long, text string"))
+    assert plans["distinct-lines"].count("split(_text") == 1
